@@ -1,0 +1,3 @@
+-- include: common
+result AS (SELECT avg_emp_length FROM emp_fill)
+SELECT * FROM result
