@@ -80,16 +80,11 @@ def floor_mean(df: DataFrame, col: str, alias: str = "avg_emp_length") -> DataFr
 def impute_floor_mean(df: DataFrame, col: str = "emp_length") -> DataFrame:
     """Fill NULLs in ``col`` with the floor of its mean, kept lazy.
 
-    The mean is a one-row aggregate joined back to every row, so no value travels
-    through the driver and the fill stays part of one plan. An all-NULL column
-    stays NULL.
+    The mean is a scalar subquery: Spark computes it once and uses the value in
+    the same plan, with no collect in this code. An all-NULL column stays NULL.
     """
-    mean = floor_mean(df, col, "__fill")
-    return (
-        df.crossJoin(F.broadcast(mean))
-        .withColumn(col, F.coalesce(F.col(col), F.col("__fill").cast("int")))
-        .drop("__fill")
-    )
+    mean = floor_mean(df, col, "__fill").scalar()
+    return df.withColumn(col, F.coalesce(F.col(col), mean.cast("int")))
 
 
 def clean_customers(keyed: DataFrame, as_of=None) -> DataFrame:
@@ -240,3 +235,74 @@ def record_details(keyed: DataFrame) -> DataFrame:
         trunc_count("pub_rec_bankruptcies", null_as=0).alias("pub_rec_bankruptcies"),
         trunc_count("inq_last_6mths", null_as=0).alias("inq_last_6mths"),
     )
+
+
+# ------------------------------------------------------------ rule counts
+
+CLEANING_RULES = (
+    "customer_repeats_removed",
+    "customer_no_income",
+    "emp_length_imputed",
+    "state_masked",
+    "loan_missing_field",
+    "term_unparsed",
+    "purpose_to_other",
+    "payment_missing_amount",
+    "payment_zero_total",
+    "total_repaired",
+    "last_date_nulled",
+    "next_date_nulled",
+)
+
+
+def _n(cond: Column) -> Column:
+    return F.count(F.when(cond, 1))
+
+
+def cleaning_rule_counts(keyed: DataFrame) -> DataFrame:
+    """Rows each cleaning rule touched, one row per rule (0 where none).
+
+    Row-level rules are counted in one pass over the extract; the customer rules,
+    which act on distinct rows, in one aggregation over the distinct customers.
+    """
+    loan_kept = loan_missing_field().isNull()
+    reason = repayment_reject_reason()
+    pay_kept = reason.isNull()
+    rows = keyed.agg(
+        _n(~loan_kept).alias("loan_missing_field"),
+        _n(loan_kept & term_to_years("term").isNull()).alias("term_unparsed"),
+        _n(loan_kept & ~F.col("purpose").isin(list(ALLOWED_PURPOSES))).alias("purpose_to_other"),
+        _n(reason.isNotNull() & (reason != "zero_total")).alias("payment_missing_amount"),
+        _n(reason == "zero_total").alias("payment_zero_total"),
+        _n(pay_kept & needs_repair()).alias("total_repaired"),
+        _n(pay_kept & F.col("last_pymnt_d").isNotNull() & is_numeric_zero("last_pymnt_d")).alias(
+            "last_date_nulled"
+        ),
+        _n(pay_kept & F.col("next_pymnt_d").isNotNull() & is_numeric_zero("next_pymnt_d")).alias(
+            "next_date_nulled"
+        ),
+    )
+    distinct = customer_rows(keyed).distinct().withColumn("__emp", digits_to_int("emp_length"))
+    with_income = F.col("annual_income").isNotNull()
+    fill = floor_mean(distinct.where(with_income).withColumn("emp_length", F.col("__emp")), "emp_length")
+    customers = distinct.agg(
+        F.count(F.lit(1)).alias("__distinct"),
+        _n(~with_income).alias("customer_no_income"),
+        _n(with_income & F.col("__emp").isNull() & fill.scalar().isNotNull()).alias("emp_length_imputed"),
+        _n(with_income & (F.length("address_state") > 2)).alias("state_masked"),
+    )
+    total_rows = keyed.agg(F.count(F.lit(1))).scalar()
+    customers = customers.withColumn("customer_repeats_removed", total_rows - F.col("__distinct"))
+    stacked = _stack(rows, [c for c in CLEANING_RULES if c in rows.columns]).unionByName(
+        _stack(customers, [c for c in CLEANING_RULES if c in customers.columns])
+    )
+    order = F.array_position(F.array(*[F.lit(c) for c in CLEANING_RULES]), F.col("rule"))
+    return stacked.orderBy(order)
+
+
+def _stack(one_row: DataFrame, names) -> DataFrame:
+    """Turn the named columns of a one-row frame into (rule, rows_affected) rows."""
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("rule"), F.col(c).cast("bigint").alias("rows_affected")) for c in names]
+    )
+    return one_row.select(F.inline(pairs))

@@ -53,14 +53,10 @@ def heavy_keys(counts: DataFrame, key: str = KEY, limit: int = HEAVY_KEY_SHARE_L
     """Keys whose count is at least ``1/limit`` of the total; at most ``limit`` rows.
 
     ``counts`` has one row per key with its count in ``rows``. The total is a
-    one-row aggregate joined back, so the result stays lazy.
+    scalar subquery, so the result stays lazy.
     """
-    total = counts.agg(F.sum("rows").alias("__total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("rows") * F.lit(limit) >= F.col("__total"))
-        .select(key)
-    )
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.where(F.col("rows") * F.lit(limit) >= total).select(key)
 
 
 def exclude_keys(df: DataFrame, bad: DataFrame, key: str = KEY, heavy: DataFrame | None = None) -> DataFrame:

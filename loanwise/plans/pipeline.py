@@ -20,7 +20,7 @@ from loanwise.operators import entities, joins, quality
 from loanwise.operators.policy import STANDARD, ScoringPolicy
 from loanwise.plans.context import DEFAULT_DATABASE, JobContext
 from loanwise.plans.frames import LoanFrames, use_stored
-from loanwise.plans.publish import publish_dual, publish_parquet
+from loanwise.plans.publish import prepare_catalog, publish_dual, publish_parquet
 from loanwise.sources import catalog, files
 from loanwise.sources.tables import read_extract
 
@@ -77,6 +77,7 @@ def publish_overview(ctx: JobContext) -> None:
     """The customer overview as a persistent view over the catalog tables and as a
     managed snapshot table; only the snapshot table is replaced."""
     spark = ctx.spark
+    prepare_catalog(ctx)
     query = joins.overview_sql(ctx.database)
     catalog.publish_view(spark, ctx.table(S.OVERVIEW_VIEW), query)
     catalog.materialize_table(spark.table(ctx.table(S.OVERVIEW_VIEW)), ctx.table(S.OVERVIEW_TABLE))
@@ -93,7 +94,7 @@ def run_pipeline(
     """Run the whole job over the extract in ``input_path`` (a folder holding
     ``loan_extract.parquet``) into ``root``; return the stored member scores."""
     ctx = JobContext(spark, input_path, root.rstrip("/"), database, as_of, _as_of_resolved=True)
-    catalog.create_database(spark, database)
+    prepare_catalog(ctx)
     frames = LoanFrames(read_extract(spark, input_path), as_of)
     write_raw_zone(ctx, frames.keyed)
     write_cleaned_zone(ctx, frames)

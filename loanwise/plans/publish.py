@@ -8,11 +8,28 @@ from loanwise.plans.context import JobContext
 from loanwise.sources import catalog, files
 
 
+def prepare_catalog(ctx: JobContext) -> None:
+    """Create the job's database if absent.
+
+    An in-memory catalog forgets its tables when the application ends while their
+    managed folders stay behind, and Spark refuses to create a managed table over
+    a leftover folder. With such a catalog the database is therefore placed in a
+    folder of this application under the output root; with a persistent
+    metastore the database keeps its own location.
+    """
+    spark = ctx.spark
+    location = None
+    if catalog.catalog_is_transient(spark):
+        location = f"{ctx.root}/catalog/{spark.sparkContext.applicationId}/{ctx.database}.db"
+    catalog.create_database(spark, ctx.database, location)
+
+
 def publish_dual(ctx: JobContext, df: DataFrame, dataset: str, table: str | None = None, schema=None) -> DataFrame:
     """Write ``df`` as Parquet and CSV, register it if ``table`` is given, and
     return the stored Parquet copy."""
     stored = files.write_dual_format(df, ctx.path(dataset))
     if table is not None:
+        prepare_catalog(ctx)
         catalog.register_external_table(ctx.spark, ctx.table(table), schema, ctx.path(dataset) + "_parquet")
     return stored
 
@@ -23,5 +40,6 @@ def publish_parquet(ctx: JobContext, df: DataFrame, dataset: str, table: str | N
     path = ctx.path(dataset)
     files.write_parquet(df, path)
     if table is not None:
+        prepare_catalog(ctx)
         catalog.register_external_table(ctx.spark, ctx.table(table), schema, path)
     return ctx.spark.read.parquet(path)

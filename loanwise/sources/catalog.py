@@ -19,8 +19,18 @@ def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def create_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
+def catalog_is_transient(spark: SparkSession) -> bool:
+    """True when the session catalog lives in memory and ends with the application."""
+    return spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
+
+
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create ``database`` if absent, at ``location`` when one is given.
+
+    An existing database is used as it is.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{where}")
 
 
 def _table_location(spark: SparkSession, name: str) -> str | None:

@@ -179,8 +179,9 @@ dh AS (
   JOIN record_details_final r ON r.member_id = p.member_id
   JOIN delinquencies_final d ON d.member_id = p.member_id
 ),
-fh AS (
-  SELECT h.member_id, h.last_payment_pts, h.total_payment_pts, h.delinq_pts, h.public_records_pts,
+fh_full AS (
+  SELECT l.funded_amount AS x_funded, c.total_high_credit_limit AS x_limit, h.delinq_2yrs AS x_delinq,
+    h.member_id, h.last_payment_pts, h.total_payment_pts, h.delinq_pts, h.public_records_pts,
     h.public_bankruptcies_pts, h.enq_pts,
     CASE
       WHEN lower(l.loan_status) LIKE '%fully paid%' THEN 800
@@ -213,6 +214,7 @@ fh AS (
   JOIN loans_clean l ON l.member_id = h.member_id
   JOIN customers_final c ON c.member_id = h.member_id
 ),
+fh AS (SELECT * EXCLUDE (x_funded, x_limit, x_delinq) FROM fh_full),
 scores AS (
   SELECT member_id,
     CAST(last_payment_pts + total_payment_pts AS DECIMAL(18,4)) * 0.20 AS pay,
