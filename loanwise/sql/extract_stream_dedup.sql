@@ -1,0 +1 @@
+SELECT DISTINCT * FROM loan_extract
