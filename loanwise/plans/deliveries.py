@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanwise.operators import deliveries as merge
 from loanwise.plans.context import JobContext
 from loanwise.plans.publish import publish_parquet
 from loanwise.sources import delivered_csv
-from loanwise.sources.tables import read_extract_lines
+from loanwise.sources.tables import read_extract, read_extract_lines
 
 VALIDATED = "deliveries/validated_lines"
 REJECTED = "deliveries/rejected_lines"
@@ -34,3 +35,16 @@ def extract_lines_validated(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = delivered_csv.validated_lines(parsed)
     schema = [(f.name, f.dataType.simpleString()) for f in valid.schema.fields]
     return publish_parquet(ctx, valid, VALIDATED, "delivered_loans", schema)
+
+
+def extract_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the extract's weekly batches, in order, as upserts into the loan
+    table ``loan_extract_current`` kept under the output root; a rerun applies
+    only batches that are not applied yet. Returns the table after all batches."""
+    ctx = JobContext.from_session(spark, source_dir)
+    extract = read_extract(spark, source_dir)
+    target = ctx.path("deliveries/extract_by_id")
+    merge.apply_batches(spark, extract, target)
+    current = merge.current_table(spark, target, extract.columns)
+    schema = [(f.name, f.dataType.simpleString()) for f in current.schema.fields]
+    return publish_parquet(ctx, current, "deliveries/extract_current", "loan_extract_current", schema)
