@@ -159,3 +159,12 @@ def approx_score_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_top_emp_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.top_titles(read_extract(spark, source_dir))
+
+
+def borrower_link_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans grouped into components of plausibly the same applicant."""
+    from loanwise.operators import linking
+    from loanwise.plans.context import JobContext
+
+    ctx = JobContext.from_session(spark, source_dir)
+    return linking.borrower_components(read_extract(spark, source_dir), ctx.path("work/link_components"))
