@@ -236,6 +236,46 @@ def scoring_inputs(
     return pairs.join(details, "member_id").join(delinq, "member_id").join(customers, "member_id")
 
 
+def single_row_inputs(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, heavy=None) -> DataFrame:
+    """The same rows as :func:`scoring_inputs`, planned from the keyed extract.
+
+    A borrower that passes quarantine has exactly one extract row (record details
+    hold one row per extract row, so a second row would make it repeat). Its loan,
+    record details, delinquency and customer rows are therefore all cleaned
+    forms of that one row, and it scores only if that row passes loan cleaning,
+    has a delinquency, and has an income. The only rows from elsewhere are the
+    repayments of its loan id. So one anti join removes the quarantined
+    borrowers, row filters replace three joins on ``member_id``, and a single
+    join on ``loan_id`` pairs each loan with its repayments.
+    """
+    from loanwise.operators import cleaning
+
+    rows = exclude_keys(keyed, bad, heavy=heavy)
+    delinquent = (cleaning.trunc_count("delinq_2yrs", null_as=0) > 0) | (F.col("mths_since_last_delinq") > 0)
+    scored = rows.where(cleaning.loan_missing_field().isNull() & delinquent & F.col("annual_inc").isNotNull())
+    loans = scored.select(
+        F.col("id").alias("loan_id"),
+        "member_id",
+        cleaning.to_money("funded_amnt").alias("funded_amount"),
+        cleaning.to_money("installment").alias("monthly_installment"),
+        "loan_status",
+        cleaning.trunc_count("pub_rec", null_as=0).alias("pub_rec"),
+        cleaning.trunc_count("pub_rec_bankruptcies", null_as=0).alias("pub_rec_bankruptcies"),
+        cleaning.trunc_count("inq_last_6mths", null_as=0).alias("inq_last_6mths"),
+        cleaning.trunc_count("delinq_2yrs", null_as=0).alias("delinq_2yrs"),
+        "home_ownership",
+        cleaning.to_money("tot_hi_cred_lim").alias("total_high_credit_limit"),
+        "grade",
+        "sub_grade",
+    )
+    pay = repayments.select("loan_id", "total_payment_received", "last_payment_amount")
+    return pay.join(loans, "loan_id").select(
+        "member_id", "loan_id", "funded_amount", "monthly_installment", "total_payment_received",
+        "last_payment_amount", "loan_status", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths",
+        "delinq_2yrs", "home_ownership", "total_high_credit_limit", "grade", "sub_grade",
+    )
+
+
 def with_points(inputs: DataFrame, policy: ScoringPolicy = STANDARD, points=ALL_POINTS) -> DataFrame:
     """Add the named point columns under ``policy``."""
     return inputs.withColumns({name: POINT_RULES[name](policy) for name in points})

@@ -106,11 +106,24 @@ class LoanFrames:
         return self.record_counts.where("rows > 1").select("member_id")
 
     @cached_property
-    def bad_members(self) -> DataFrame:
+    def bad_members_union(self) -> DataFrame:
+        """Distinct union of the three duplicate-key lists, as published."""
         return quality.union_keys(
             self.customer_duplicates, self.delinquency_duplicates, self.record_duplicates
         ).distinct()
 
+    @cached_property
+    def bad_members(self) -> DataFrame:
+        """Quarantined borrowers.
+
+        Every customer and delinquency row comes from an extract row of the same
+        borrower and the record details hold one row per extract row, so a key
+        that repeats in the customers or the delinquencies also repeats in the
+        record details: the union of the three lists is the record-detail list,
+        which one partial aggregation over the keys computes.
+        """
+        return self.record_duplicates
+
     @cached_property
     def heavy_members(self) -> DataFrame:
         """Bounded set of the most frequent keys; all of them are bad."""
@@ -140,8 +153,8 @@ class LoanFrames:
 
     @cached_property
     def scoring_inputs(self) -> DataFrame:
-        return scoring.scoring_inputs(
-            self.payment_pairs, self.record_details_final, self.delinquencies_final, self.customers_final
+        return scoring.single_row_inputs(
+            self.keyed, self.repayments_clean, self.bad_members, heavy=self.heavy_members
         )
 
     def points(self, policy: ScoringPolicy = STANDARD) -> DataFrame:

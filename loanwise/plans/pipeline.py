@@ -56,7 +56,7 @@ def write_bad_zone(ctx: JobContext, frames: LoanFrames) -> DataFrame:
     files.write_csv(frames.customer_duplicates, ctx.path(S.BAD_CUSTOMERS))
     files.write_csv(frames.delinquency_duplicates, ctx.path(S.BAD_DELINQUENCIES))
     files.write_csv(frames.record_duplicates, ctx.path(S.BAD_RECORD_DETAILS))
-    bad = publish_parquet(ctx, frames.bad_members, S.BAD_MEMBERS)
+    bad = publish_parquet(ctx, frames.bad_members_union, S.BAD_MEMBERS)
     files.write_single_csv(bad, ctx.path(S.BAD_MEMBERS_CSV))
     return use_stored(frames, "bad_members", bad)
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanwise import schemas as S
-from loanwise.operators import servicing, versions
+from loanwise.operators import scoring, servicing, versions
 from loanwise.operators.policy import STANDARD
 from loanwise.plans.context import JobContext
-from loanwise.plans.frames import LoanFrames, use_stored
+from loanwise.plans.frames import LoanFrames
 from loanwise.plans.publish import publish_dual, publish_parquet
 from loanwise.sources.tables import read_extract, read_status_updates
 
@@ -102,10 +102,13 @@ def _rescored(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFram
     updates = read_status_updates(spark, source_dir)
     merged_loans = merge_loan_status(ctx, loans, updates).drop("status_updated_ts")
     merged_repayments = merge_repayment_figures(ctx, repayments, updates).drop("updated_ts")
-    after = LoanFrames(frames.extract, ctx.as_of)
-    use_stored(after, "loans_clean", merged_loans)
-    use_stored(after, "repayments_clean", merged_repayments)
-    return old, after.scores(STANDARD)
+    pairs = scoring.loan_payment_pairs(
+        merged_repayments, merged_loans, frames.bad_members, heavy=frames.heavy_members
+    )
+    inputs = scoring.scoring_inputs(
+        pairs, frames.record_details_final, frames.delinquencies_final, frames.customers_final
+    )
+    return old, scoring.score_members(inputs, STANDARD)
 
 
 def rescore_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
