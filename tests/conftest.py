@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(sf: str) -> str:
-    """Folder of the test tables at scale ``sf``; TEST_DATA_DIR names their parent."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+def data_dir(name: str) -> str:
+    """Folder of one test data set (``sf0.001``, ``sf0.01``, ``odd`` ...);
+    TEST_DATA_DIR names the folder that holds them."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -22,9 +23,9 @@ def spark(scratch):
         .appName("loanwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -33,3 +34,12 @@ def spark(scratch):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
+
+
+@pytest.fixture()
+def fresh_root(spark, scratch):
+    """A new output root for one test."""
+    root = tempfile.mkdtemp(prefix="root-", dir=scratch)
+    spark.conf.set("spark.loanwise.outputRoot", root)
+    yield root
+    spark.conf.unset("spark.loanwise.outputRoot")
