@@ -115,6 +115,19 @@ def _normalized(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge ``(a, b)`` joins a leaf to its only centre: no node is
+    both a leaf and a centre, and no leaf has two edges. Each star is then one
+    component with its smallest node at the centre, and further rounds change
+    nothing. One aggregation answers both questions."""
+    roles = edges.select(F.col("a").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("b").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    per_node = roles.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre"))
+    broken = per_node.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    return broken.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, work: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, label)`` with the smallest node of each component as its label.
 
@@ -127,10 +140,8 @@ def connected_components(edges: DataFrame, work: str, max_rounds: int = MAX_ROUN
     for k in range(1, max_rounds + 1):
         nxt = _normalized(small_star(large_star(current)))
         nxt.write.mode("overwrite").parquet(f"{work}/round={k}")
-        nxt = spark.read.parquet(f"{work}/round={k}")
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = spark.read.parquet(f"{work}/round={k}")
+        if is_star_forest(current):
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

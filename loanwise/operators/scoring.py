@@ -164,16 +164,22 @@ def credit_limit_pts(policy: ScoringPolicy = STANDARD) -> Column:
 
 def grade_pts(policy: ScoringPolicy = STANDARD) -> Column:
     """Base points of grades A to E times the sub-grade factor; F and G earn the
-    lowest level; anything else, including a sub-grade of another letter, is NULL."""
+    lowest level; anything else, including a sub-grade of another letter, is NULL.
+
+    The base and the factor are looked up in two small literal maps, so the rule
+    compiles to two lookups instead of one branch per sub-grade.
+    """
     g, sg = F.col("grade"), F.col("sub_grade")
-    rules = []
-    for letter, level in GRADE_BASE_LEVELS:
-        base = getattr(policy, level)
-        for digit, factor in enumerate(SUB_GRADE_FACTORS, start=1):
-            value = F.lit(base) * F.lit(factor)
-            rules.append(((g == letter) & (sg == f"{letter}{digit}"), value))
-    rules.append((g.isin(list(LOWEST_GRADES)), F.lit(policy.unacceptable_rated_pts) * F.lit(Decimal("1"))))
-    return first_match(rules)
+    bases = F.create_map(*[x for letter, level in GRADE_BASE_LEVELS
+                           for x in (F.lit(letter), F.lit(getattr(policy, level)))])
+    factors = F.create_map(*[x for digit, factor in enumerate(SUB_GRADE_FACTORS, start=1)
+                             for x in (F.lit(str(digit)), F.lit(factor))])
+    letter, digit = F.substring(sg, 1, 1), F.substring(sg, 2, 1)
+    valid = (F.length(sg) == 2) & (letter == g)
+    base, factor = F.element_at(bases, g), F.element_at(factors, digit)
+    scored = F.when(valid & base.isNotNull() & factor.isNotNull(), base * factor)
+    lowest = F.lit(policy.unacceptable_rated_pts) * F.lit(Decimal("1"))
+    return F.when(g.isin(list(LOWEST_GRADES)), lowest).otherwise(scored)
 
 
 POINT_RULES = {

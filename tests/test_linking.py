@@ -77,3 +77,36 @@ def test_hand_made_chain_and_blocks(spark, scratch):
 def test_components_on_odd_rows(spark, scratch):
     rows = pq.read_table(f"{data_dir('sf0.001')}/loan_extract.parquet", columns=["id", *KEY_ATTRIBUTES]).to_pylist()
     assert _run(spark, rows, scratch) == brute_force(rows)
+
+
+def test_components_of_random_graphs(spark, scratch):
+    import random
+
+    from loanwise.operators.linking import connected_components, is_star_forest
+
+    def edges(pairs):
+        return spark.createDataFrame(pairs, "a string, b string")
+
+    assert not is_star_forest(edges([("5", "1"), ("5", "2")]))
+    assert is_star_forest(edges([("5", "1"), ("6", "1")]))
+    assert not is_star_forest(edges([("5", "2"), ("2", "1")]))
+    rng = random.Random(11)
+    for size in (50, 400):
+        nodes = [f"{i:04d}" for i in range(size)]
+        pairs = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(size)]
+        pairs = [(a, b) for a, b in pairs if a != b]
+        parent = {}
+
+        def find(x):
+            parent.setdefault(x, x)
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for a, b in pairs:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        got = {r.node: r.label for r in connected_components(edges(pairs), tempfile.mkdtemp(dir=scratch)).collect()}
+        assert got == {n: find(n) for n in parent}
