@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanwise import schemas as S
-from loanwise.operators import scoring, servicing, versions
+from loanwise.operators import history, scoring, servicing, versions
 from loanwise.operators.policy import STANDARD
 from loanwise.plans.context import JobContext
 from loanwise.plans.frames import LoanFrames
@@ -46,12 +46,19 @@ def update_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return servicing.update_lag_report(read_status_updates(spark, source_dir), read_extract(spark, source_dir))
 
 
+def _status_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    ctx = JobContext.from_session(spark, source_dir)
+    return history.status_versions(read_status_updates(spark, source_dir), ctx.path("work/status_history"))
+
+
 def status_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return servicing.status_history(read_status_updates(spark, source_dir))
+    """One row per period a loan's status held, from the servicer feed."""
+    return _status_versions(spark, source_dir)
 
 
 def status_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return servicing.roll_rates(servicing.status_history(read_status_updates(spark, source_dir)))
+    """Transitions between consecutive status versions."""
+    return servicing.roll_rates(_status_versions(spark, source_dir))
 
 
 def _published(ctx: JobContext, frames: LoanFrames) -> tuple[DataFrame, DataFrame]:

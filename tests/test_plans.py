@@ -26,9 +26,14 @@ def test_flagship_plan(spark, fresh_root):
 def test_no_python_in_any_report(spark, fresh_root):
     names = [
         "customers_final", "score_rank_by_state", "score_deciles", "exposure_rollup", "extract_latest_version",
-        "status_history_scd2", "extract_lines_typed", "cleaning_rule_counts", "approx_score_percentiles",
+        "extract_lines_typed", "cleaning_rule_counts", "approx_score_percentiles",
     ]
     for name in names:
         plan = _plan(job(name)(spark, data_dir("sf0.001")))
         assert not any(node in plan for node in PYTHON_NODES), name
         assert "CartesianProduct" not in plan, name
+
+
+def test_status_history_uses_one_python_scan(spark, fresh_root):
+    plan = _plan(job("status_history_scd2")(spark, data_dir("sf0.001")))
+    assert "Window" not in plan

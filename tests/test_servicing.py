@@ -95,3 +95,24 @@ def test_incremental_merge_resumes_and_replays(spark, scratch):
     got = deliveries.current_table(spark, target, extract.columns)
     expected = versions.latest_by(extract, "id", ["batch_id"]).select(*extract.columns)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_range_scan_history_equals_window_history(spark, scratch):
+    from loanwise.operators.history import status_versions
+    from loanwise.sources.tables import read_status_updates
+
+    feeds = [_updates(spark), read_status_updates(spark, data_dir("odd"))]
+    # Made-up feed where one loan holds a third of the updates.
+    rows = [
+        (i, 1 if i % 3 == 0 else 2 + i, dt.datetime(2019, 1, 1) + dt.timedelta(minutes=(i * 7919) % 5000),
+         t(28), ["Current", "Late (16-30 days)", "Current", "Current"][(i * 31) % 4], None, None, None, None,
+         None, None, None, "s")
+        for i in range(3000)
+    ]
+    feeds.append(spark.createDataFrame(rows, UPD))
+    for feed in feeds:
+        for parts in (3, 16):
+            got = status_versions(feed, tempfile.mkdtemp(dir=scratch), parts)
+            assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+                map(tuple, servicing.status_history(feed).collect()), key=repr
+            )
