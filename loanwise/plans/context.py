@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def source_tag(source_dir: str) -> str:
     """Folder name for one input: its base name plus a hash of its full path."""
-    full = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
+    full = source_dir if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", source_dir) else os.path.abspath(source_dir)
     digest = hashlib.sha256(full.encode("utf-8")).hexdigest()[:10]
     return f"{os.path.basename(full.rstrip('/')) or 'input'}-{digest}"
 

@@ -8,6 +8,7 @@ working directory, and they are refreshed after their files are rewritten.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -56,6 +57,11 @@ def _plain_path(path: str) -> str:
     return path.replace("file:", "").rstrip("/")
 
 
+def qualified(path: str) -> str:
+    """``path`` with a scheme kept as it is, a plain local path made absolute."""
+    return path if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
+
+
 def validate_columns(spark: SparkSession, schema, path: str) -> None:
     """Fail if a declared column is missing from the Parquet data at ``path``.
 
@@ -74,7 +80,7 @@ def register_external_table(spark: SparkSession, name: str, schema, path: str) -
     is refreshed so it shows rewritten files; if it points elsewhere it is
     re-created. Dropping an external table never deletes its files.
     """
-    path = os.path.abspath(path) if "://" not in path else path
+    path = qualified(path)
     validate_columns(spark, schema, path)
     if "." in name:
         create_database(spark, name.split(".")[0])
