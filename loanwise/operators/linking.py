@@ -73,15 +73,17 @@ def link_edges(extract: DataFrame, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_F
     projected = F.array(
         *[F.when(common.bitwiseAND(F.lit(1 << i)) != 0, F.col(a)) for i, a in enumerate(attrs)]
     )
-    block = F.sha2(
-        F.to_json(F.struct(F.least("mask", "other").alias("lo"), F.greatest("mask", "other").alias("hi"),
-                           projected.alias("v"))),
-        256,
+    block = F.struct(
+        F.least("mask", "other").alias("lo"), F.greatest("mask", "other").alias("hi"), projected.alias("v")
     )
     sides = paired.select("member_id", "mask", block.alias("block"))
-    live = sides.groupBy("block").agg(F.count_distinct("mask").alias("n")).where(F.col("n") == 2)
+    # A block links tuples only when both of its masks are present.
+    live = sides.groupBy("block").agg(F.min("mask").alias("m0"), F.max("mask").alias("m1")).where(
+        F.col("m0") != F.col("m1")
+    )
     block_edges = sides.join(live.select("block"), "block").select(
-        _hub_node(F.col("member_id")).alias("a"), _hub_node(F.concat(F.lit("b"), F.col("block"))).alias("b")
+        _hub_node(F.col("member_id")).alias("a"),
+        _hub_node(F.concat(F.lit("b"), F.sha2(F.to_json("block"), 256))).alias("b"),
     )
     return member_edges.unionByName(block_edges).distinct()
 
