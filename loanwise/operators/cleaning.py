@@ -19,9 +19,10 @@ from loanwise.functions import (
     to_money,
     trunc_count,
 )
+from loanwise.operators.entities import split_customers, split_loans, split_repayments
 from loanwise.schemas import (
     ALLOWED_PURPOSES,
-    CUSTOMER_COUNTRY,
+    MONEY,
     REQUIRED_LOAN_INPUTS,
     REQUIRED_REPAYMENT_INPUTS,
 )
@@ -34,28 +35,111 @@ def ingest_stamp(as_of) -> Column:
     return F.lit(str(as_of))
 
 
+# ------------------------------------------------------------- row steps
+#
+# Each step is a ``DataFrame -> DataFrame`` function; the cleaning of an entity
+# is a ``DataFrame.transform`` chain of them. Catalyst merges the projections
+# and pushes the filters down, so the chain costs one pass.
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns; an unknown source name is an error rather than a no-op."""
+    missing = [c for c in mapping if c not in df.columns]
+    if missing:
+        raise ValueError(f"cannot rename missing columns {missing}")
+    return df.withColumnsRenamed(mapping)
+
+
+def to_money_columns(df: DataFrame, cols) -> DataFrame:
+    return df.withColumns({c: to_money(c) for c in cols})
+
+
+def add_ingest_date(df: DataFrame, as_of=None) -> DataFrame:
+    """Stamp every row with the run's as-of time as text."""
+    return df.withColumn("ingest_date", ingest_stamp(as_of))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Remove whole-row repeats."""
+    return df.distinct()
+
+
+def require_not_null(df: DataFrame, col: str) -> DataFrame:
+    return df.where(F.col(col).isNotNull())
+
+
+def drop_incomplete(df: DataFrame, cols) -> DataFrame:
+    """Drop rows with a NULL in any of ``cols``."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def digits_column_to_int(df: DataFrame, col: str = "emp_length") -> DataFrame:
+    return df.withColumn(col, digits_to_int(col))
+
+
+def mask_overlong_column(df: DataFrame, col: str = "address_state", max_len: int = 2, fill: str = "NA") -> DataFrame:
+    return df.withColumn(col, mask_overlong(col, max_len, fill))
+
+
+def term_in_years(df: DataFrame, col: str = "loan_term_months", name: str = "loan_term_years") -> DataFrame:
+    """Replace the term text with whole years, keeping the column's position."""
+    return df.withColumn(col, term_to_years(col)).withColumnRenamed(col, name)
+
+
+def restrict_category_column(df: DataFrame, col: str, allowed, fallback: str = "other") -> DataFrame:
+    return df.withColumn(col, restrict_category(col, allowed, fallback))
+
+
+def repair_total_payment(df: DataFrame) -> DataFrame:
+    """A zero total with some principal becomes principal + interest + late fee."""
+    total, principal = F.col("total_payment_received"), F.col("total_principal_received")
+    parts = (principal + F.col("total_interest_received") + F.col("total_late_fee_received")).cast(MONEY)
+    return df.withColumn(
+        "total_payment_received", F.when((total == 0) & (principal != 0), parts).otherwise(total)
+    )
+
+
+def drop_zero_payments(df: DataFrame) -> DataFrame:
+    """Drop rows whose total is zero; negative totals stay."""
+    return df.where(F.col("total_payment_received") != 0)
+
+
+def null_zero_date(df: DataFrame, col: str, target: str | None = None) -> DataFrame:
+    """Set ``target`` (default ``col``) to NULL where ``col`` reads as numeric zero,
+    else to ``col``."""
+    return df.withColumn(target or col, _null_if_zero(col))
+
+
+def counts_to_int(df: DataFrame, cols, null_as=0) -> DataFrame:
+    """Truncate fractional counts toward zero; NULL becomes ``null_as``."""
+    return df.withColumns({c: trunc_count(c, null_as=null_as) for c in cols})
+
+
+def _null_if_zero(c: str) -> Column:
+    return F.when(is_numeric_zero(c), F.lit(None).cast("string")).otherwise(F.col(c))
+
+
 # ---------------------------------------------------------------- customers
 
+# Source and cleaned names of the renamed borrower columns.
+CUSTOMER_RENAMES = {
+    "annual_inc": "annual_income",
+    "addr_state": "address_state",
+    "zip_code": "address_zipcode",
+    "country": "address_country",
+    "tot_hi_cred_lim": "total_high_credit_limit",
+    "annual_inc_joint": "join_annual_income",
+}
+
 
 def customer_rows(keyed: DataFrame) -> DataFrame:
     """Renamed, typed borrower rows, before any row is dropped."""
-    return keyed.select(
-        "member_id",
-        "emp_title",
-        "emp_length",
-        "home_ownership",
-        to_money("annual_inc").alias("annual_income"),
-        F.col("addr_state").alias("address_state"),
-        F.col("zip_code").alias("address_zipcode"),
-        F.lit(CUSTOMER_COUNTRY).alias("address_country"),
-        "grade",
-        "sub_grade",
-        "verification_status",
-        to_money("tot_hi_cred_lim").alias("total_high_credit_limit"),
-        "application_type",
-        to_money("annual_inc_joint").alias("join_annual_income"),
-        "verification_status_joint",
-    )
+    raw = split_customers(keyed)
+    return rename_columns(to_money_columns(raw, ["annual_inc", "tot_hi_cred_lim", "annual_inc_joint"]),
+                          CUSTOMER_RENAMES)
 
 
 def customers_before_imputation(keyed: DataFrame) -> DataFrame:
@@ -66,9 +150,9 @@ def customers_before_imputation(keyed: DataFrame) -> DataFrame:
     """
     return (
         customer_rows(keyed)
-        .distinct()
-        .where(F.col("annual_income").isNotNull())
-        .withColumn("emp_length", digits_to_int("emp_length"))
+        .transform(distinct_rows)
+        .transform(require_not_null, "annual_income")
+        .transform(digits_column_to_int, "emp_length")
     )
 
 
@@ -91,14 +175,28 @@ def clean_customers(keyed: DataFrame, as_of=None) -> DataFrame:
     """Cleaned borrowers: distinct rows with an income, numeric employment length
     with gaps filled by the floor of the mean, and states longer than two
     characters masked as ``NA``. A borrower keeps several rows if they differ."""
-    df = impute_floor_mean(customers_before_imputation(keyed))
-    return df.withColumn("address_state", mask_overlong("address_state")).withColumn(
-        "ingest_date", ingest_stamp(as_of)
+    return (
+        customers_before_imputation(keyed)
+        .transform(impute_floor_mean, "emp_length")
+        .transform(mask_overlong_column, "address_state")
+        .transform(add_ingest_date, as_of)
     )
 
 
 # -------------------------------------------------------------------- loans
 
+# Source and cleaned names of the renamed loan columns.
+LOAN_RENAMES = {
+    "loan_amnt": "loan_amount",
+    "funded_amnt": "funded_amount",
+    "term": "loan_term_months",
+    "int_rate": "interest_rate",
+    "installment": "monthly_installment",
+    "issue_d": "issue_date",
+    "purpose": "loan_purpose",
+    "title": "loan_title",
+}
+
 
 def _first_null(cols) -> Column:
     return first_match([(F.col(c).isNull(), c) for c in cols])
@@ -112,19 +210,14 @@ def loan_missing_field() -> Column:
 def clean_loans(keyed: DataFrame, as_of=None) -> DataFrame:
     """Cleaned loans: all required fields present, term in whole years, purpose
     restricted to the allowed list. Repeated rows and loan ids stay."""
-    return keyed.where(loan_missing_field().isNull()).select(
-        F.col("id").alias("loan_id"),
-        "member_id",
-        to_money("loan_amnt").alias("loan_amount"),
-        to_money("funded_amnt").alias("funded_amount"),
-        term_to_years("term").alias("loan_term_years"),
-        to_money("int_rate").alias("interest_rate"),
-        to_money("installment").alias("monthly_installment"),
-        F.col("issue_d").alias("issue_date"),
-        "loan_status",
-        restrict_category("purpose", ALLOWED_PURPOSES).alias("loan_purpose"),
-        F.col("title").alias("loan_title"),
-        ingest_stamp(as_of).alias("ingest_date"),
+    return (
+        split_loans(keyed)
+        .transform(drop_incomplete, REQUIRED_LOAN_INPUTS)
+        .transform(to_money_columns, ["loan_amnt", "funded_amnt", "int_rate", "installment"])
+        .transform(rename_columns, LOAN_RENAMES)
+        .transform(term_in_years)
+        .transform(restrict_category_column, "loan_purpose", ALLOWED_PURPOSES)
+        .transform(add_ingest_date, as_of)
     )
 
 
@@ -137,13 +230,24 @@ def loans_rejects(extract: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- repayments
 
+# Source and cleaned names of the repayment columns.
+REPAYMENT_RENAMES = {
+    "total_rec_prncp": "total_principal_received",
+    "total_rec_int": "total_interest_received",
+    "total_rec_late_fee": "total_late_fee_received",
+    "total_pymnt": "total_payment_received",
+    "last_pymnt_amnt": "last_payment_amount",
+    "last_pymnt_d": "last_payment_date",
+    "next_pymnt_d": "next_payment_date",
+}
+
 
 def _missing_amount() -> Column:
     return _first_null(REQUIRED_REPAYMENT_INPUTS)
 
 
 def needs_repair() -> Column:
-    """A zero total with some principal is rebuilt from its parts."""
+    """A zero total with some principal is rebuilt from its parts (raw columns)."""
     return (to_money("total_pymnt") == 0) & (to_money("total_rec_prncp") != 0)
 
 
@@ -163,25 +267,21 @@ def repayment_reject_reason() -> Column:
     return F.coalesce(_missing_amount(), F.when(cleaned_total() == 0, F.lit("zero_total")))
 
 
-def _null_if_zero(c: str) -> Column:
-    return F.when(is_numeric_zero(c), F.lit(None).cast("string")).otherwise(F.col(c))
-
-
 def clean_repayments(keyed: DataFrame, as_of=None) -> DataFrame:
     """Cleaned repayments: all five amounts present, a zero total rebuilt from
     principal, interest and late fee when there is principal, rows whose total is
     still zero dropped (negative totals stay), and each zero date set to NULL in
     its own column."""
-    return keyed.where(repayment_reject_reason().isNull()).select(
-        F.col("id").alias("loan_id"),
-        to_money("total_rec_prncp").alias("total_principal_received"),
-        to_money("total_rec_int").alias("total_interest_received"),
-        to_money("total_rec_late_fee").alias("total_late_fee_received"),
-        cleaned_total().alias("total_payment_received"),
-        to_money("last_pymnt_amnt").alias("last_payment_amount"),
-        _null_if_zero("last_pymnt_d").alias("last_payment_date"),
-        _null_if_zero("next_pymnt_d").alias("next_payment_date"),
-        ingest_stamp(as_of).alias("ingest_date"),
+    return (
+        split_repayments(keyed)
+        .transform(drop_incomplete, REQUIRED_REPAYMENT_INPUTS)
+        .transform(to_money_columns, list(REQUIRED_REPAYMENT_INPUTS))
+        .transform(rename_columns, REPAYMENT_RENAMES)
+        .transform(repair_total_payment)
+        .transform(drop_zero_payments)
+        .transform(null_zero_date, "last_payment_date")
+        .transform(null_zero_date, "next_payment_date")
+        .transform(add_ingest_date, as_of)
     )
 
 
@@ -229,12 +329,8 @@ def flagged_members(keyed: DataFrame) -> DataFrame:
 
 def record_details(keyed: DataFrame) -> DataFrame:
     """Public records, bankruptcies and inquiries of every row as integers."""
-    return keyed.select(
-        "member_id",
-        trunc_count("pub_rec", null_as=0).alias("pub_rec"),
-        trunc_count("pub_rec_bankruptcies", null_as=0).alias("pub_rec_bankruptcies"),
-        trunc_count("inq_last_6mths", null_as=0).alias("inq_last_6mths"),
-    )
+    counts = ["pub_rec", "pub_rec_bankruptcies", "inq_last_6mths"]
+    return keyed.select("member_id", *counts).transform(counts_to_int, counts)
 
 
 # ------------------------------------------------------------ rule counts

@@ -223,6 +223,22 @@ def loan_payment_pairs(repayments: DataFrame, loans: DataFrame, bad: DataFrame,
     )
 
 
+def join_credit_history(pairs: DataFrame, details_final: DataFrame, delinq_final: DataFrame) -> DataFrame:
+    """Add each borrower's record details and delinquency count; a borrower
+    missing from either table drops out (inner joins on ``member_id``)."""
+    details = details_final.select("member_id", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths")
+    delinq = delinq_final.select("member_id", "delinq_2yrs")
+    return pairs.join(details, "member_id").join(delinq, "member_id")
+
+
+def join_financials(history: DataFrame, customers_final: DataFrame) -> DataFrame:
+    """Add the borrower attributes the financial-health points read."""
+    customers = customers_final.select(
+        "member_id", "home_ownership", "total_high_credit_limit", "grade", "sub_grade"
+    )
+    return history.join(customers, "member_id")
+
+
 def scoring_inputs(
     pairs: DataFrame, details_final: DataFrame, delinq_final: DataFrame, customers_final: DataFrame
 ) -> DataFrame:
@@ -234,12 +250,7 @@ def scoring_inputs(
     loan row, so joining the loans again on ``member_id`` would return the same
     row. Spark plans the three joins over one hash partitioning of ``member_id``.
     """
-    details = details_final.select("member_id", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths")
-    delinq = delinq_final.select("member_id", "delinq_2yrs")
-    customers = customers_final.select(
-        "member_id", "home_ownership", "total_high_credit_limit", "grade", "sub_grade"
-    )
-    return pairs.join(details, "member_id").join(delinq, "member_id").join(customers, "member_id")
+    return join_financials(join_credit_history(pairs, details_final, delinq_final), customers_final)
 
 
 def single_row_inputs(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, heavy=None) -> DataFrame:

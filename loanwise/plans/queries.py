@@ -163,9 +163,7 @@ def payment_history_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def default_history_points(spark: SparkSession, source_dir: str) -> DataFrame:
     f = _frames(spark, source_dir)
-    details = f.record_details_final
-    delinq = f.delinquencies_final.select("member_id", "delinq_2yrs")
-    joined = f.payment_pairs.join(details, "member_id").join(delinq, "member_id")
+    joined = scoring.join_credit_history(f.payment_pairs, f.record_details_final, f.delinquencies_final)
     points = scoring.PAYMENT_POINTS + scoring.DEFAULT_POINTS
     return scoring.with_points(joined, STANDARD, points).select("member_id", *points)
 
