@@ -26,6 +26,7 @@ JOB_NAMES = (
     "loan_payment_pairs", "payment_history_points", "default_history_points", "member_points",
     "loan_scores", "corrected_policy_scores", "policy_rescore", "policy_table_check",
     "grade_distribution", "policy_grade_shift", "unscored_members", "null_score_causes",
+    "score_reason_codes",
     # publishing and the whole job
     "customer_loan_overview", "catalog_publish", "loan_scoring_run", "scoring_restart",
     # profiles and reports

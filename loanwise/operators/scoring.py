@@ -387,3 +387,62 @@ def null_point_columns(points: DataFrame) -> DataFrame:
         F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in ALL_POINTS])
     )
     return points.select("member_id", names.alias("null_columns")).where(F.size("null_columns") > 0)
+
+
+def max_points(policy: ScoringPolicy = STANDARD) -> dict[str, int]:
+    """The most each point column can earn under ``policy``."""
+    p = policy
+    levels = [p.unacceptable_rated_pts, p.very_bad_rated_pts, p.bad_rated_pts, p.good_rated_pts,
+              p.very_good_rated_pts, p.excellent_rated_pts]
+    top = max(levels)
+    return {
+        "last_payment_pts": max(p.very_bad_rated_pts, p.good_rated_pts, p.very_good_rated_pts,
+                                p.excellent_rated_pts, p.unacceptable_rated_pts),
+        "total_payment_pts": max(p.very_good_rated_pts, p.good_rated_pts, p.unacceptable_rated_pts),
+        "delinq_pts": max(p.excellent_rated_pts, p.bad_rated_pts, p.very_bad_rated_pts, p.heavy_delinquency_pts),
+        "public_records_pts": max(p.excellent_rated_pts, p.bad_rated_pts, p.very_bad_rated_pts),
+        "public_bankruptcies_pts": max(p.excellent_rated_pts, p.bad_rated_pts, p.very_bad_rated_pts),
+        "enq_pts": max(p.excellent_rated_pts, p.bad_rated_pts, p.very_bad_rated_pts, p.unacceptable_rated_pts),
+        "loan_status_pts": top,
+        "home_pts": max(p.excellent_rated_pts, p.good_rated_pts, p.bad_rated_pts, p.very_bad_rated_pts),
+        "credit_limit_pts": max(p.excellent_rated_pts, p.very_good_rated_pts, p.good_rated_pts,
+                                p.mid_credit_band_pts, p.very_bad_rated_pts, p.unacceptable_rated_pts),
+        "grade_pts": max(max(getattr(p, level) for _, level in GRADE_BASE_LEVELS), p.unacceptable_rated_pts),
+    }
+
+
+def reason_columns(policy: ScoringPolicy = STANDARD, n: int = 3) -> list[Column]:
+    """``reason_1`` .. ``reason_n``: the point columns where a borrower lost the
+    most, as reasons for its grade, over a frame holding the point columns.
+
+    A column's loss is the group-weighted shortfall from the most it can earn
+    (a point in financial health weighs 0.35, in default history 0.45). A NULL
+    point ranks first, as an input that could not be scored. Ties keep the point
+    column order; columns with no loss are not reasons. Computed per row with
+    array functions, so it adds no shuffle.
+    """
+    top = max_points(policy)
+    weight = {**{c: PAYMENT_WEIGHT for c in PAYMENT_POINTS}, **{c: DEFAULT_WEIGHT for c in DEFAULT_POINTS},
+              **{c: FINANCIAL_WEIGHT for c in FINANCIAL_POINTS}}
+    entries = F.array(*[
+        F.struct(
+            F.col(c).isNull().alias("missing"),
+            ((F.lit(top[c]) - F.col(c)) * F.lit(weight[c])).cast("double").alias("loss"),
+            F.lit(-i).alias("order"),
+            F.lit(c).alias("name"),
+        )
+        for i, c in enumerate(ALL_POINTS)
+    ])
+    losing = F.filter(entries, lambda e: e["missing"] | (e["loss"] > 0))
+    ranked = F.reverse(F.array_sort(losing))
+    names = F.transform(F.slice(ranked, 1, n), lambda e: e["name"])
+    return [F.get(names, i).alias(f"reason_{i + 1}") for i in range(n)]
+
+
+def score_column(policy: ScoringPolicy = STANDARD) -> Column:
+    """The exact weighted score over a frame holding the point columns."""
+    return (
+        _group(PAYMENT_POINTS, PAYMENT_WEIGHT)
+        + _group(DEFAULT_POINTS, DEFAULT_WEIGHT)
+        + _group(FINANCIAL_POINTS, FINANCIAL_WEIGHT)
+    )

@@ -231,6 +231,18 @@ def unscored_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("member_id", reason.alias("reason"))
 
 
+def score_reason_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score, grade and the three point rules that cost each borrower the most."""
+    points = scoring.with_points(_frames(spark, source_dir).scoring_inputs, STANDARD)
+    score = scoring.score_column(STANDARD)
+    return points.select(
+        "member_id",
+        score.cast("double").alias("loan_score"),
+        scoring.final_grade(score, STANDARD).alias("loan_final_grade"),
+        *scoring.reason_columns(STANDARD),
+    )
+
+
 def null_score_causes(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.null_point_columns(_frames(spark, source_dir).points(STANDARD))
 

@@ -162,3 +162,24 @@ def test_policy_table_check_and_load(spark):
     assert load_policies(spark.createDataFrame(good, schema)) == {"p": STANDARD}
     with pytest.raises(ValueError):
         load_policies(table)
+
+
+def test_reason_codes_rank_weighted_losses(spark):
+    from pyspark.sql import functions as F
+
+    rows = [
+        row(member_id="best"),
+        row(member_id="weak", last_payment_amount=D("10.00"), inq_last_6mths=4, home_ownership="MORTGAGE"),
+        row(member_id="null", home_ownership="OTHER", delinq_2yrs=1),
+    ]
+    pts = scoring.with_points(spark.createDataFrame(rows, INPUT_SCHEMA))
+    got = {r.member_id: (r.reason_1, r.reason_2, r.reason_3)
+           for r in pts.select("member_id", *scoring.reason_columns()).collect()}
+    # best: status and home both lose 300 * 0.35 = 105 (ties keep column order),
+    # last payment loses 300 * 0.20 = 60; total paid, counts, credit and grade lose nothing.
+    assert got["best"] == ("loan_status_pts", "home_pts", "last_payment_pts")
+    # weak: inquiries lose 700 * 0.45 = 315, last payment 700 * 0.20 = 140,
+    # home 550 * 0.35 = 192.5, status 300 * 0.35 = 105.
+    assert got["weak"] == ("enq_pts", "home_pts", "last_payment_pts")
+    assert got["null"][0] == "home_pts" and got["null"][1] == "delinq_pts"
+    assert pts.select(scoring.score_column().alias("s")).where(F.col("s").isNull()).count() == 1
