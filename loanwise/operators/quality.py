@@ -108,11 +108,20 @@ def quarantine_reasons(customers: DataFrame, delinq: DataFrame, details: DataFra
 
 def row_conflicts(df: DataFrame, compare, key: str = KEY) -> DataFrame:
     """For keys with several rows, the columns of ``compare`` that take more than
-    one value among them (NULL counted as a value of its own)."""
+    one value among them, NULL counted as a value of its own.
+
+    A column differs when its smallest and largest non-NULL values differ, or
+    when some rows have a value and others have NULL. That is one aggregation
+    with min, max and count per column, instead of one distinct count per
+    column (which Spark would plan by copying every row once per column).
+    """
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in compare:
-        # Wrapping in a struct makes NULL a countable value.
-        aggs.append(F.count_distinct(F.struct(F.col(c).alias("v"))).alias(f"__n_{c}"))
+    for i, c in enumerate(compare):
+        aggs += [F.min(c).alias(f"__lo{i}"), F.max(c).alias(f"__hi{i}"), F.count(c).alias(f"__n{i}")]
     counted = df.groupBy(key).agg(*aggs).where(F.col("rows") > 1)
-    names = F.array_compact(F.array(*[F.when(F.col(f"__n_{c}") > 1, F.lit(c)) for c in compare]))
+    differs = [
+        (F.col(f"__lo{i}") != F.col(f"__hi{i}")) | ((F.col(f"__n{i}") > 0) & (F.col(f"__n{i}") < F.col("rows")))
+        for i in range(len(compare))
+    ]
+    names = F.array_compact(F.array(*[F.when(d, F.lit(c)) for d, c in zip(differs, compare)]))
     return counted.select(key, "rows", names.alias("differing_columns"))

@@ -1,11 +1,12 @@
 """Named streaming jobs, each a function of ``(spark, source_dir)``: the input
 table is read as a file stream and the sink lives under the output root in
-``streams/<job>``. A rerun resumes from the job's checkpoint."""
+``streams/<job>-v<library version>``. A rerun resumes from the job's checkpoint."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanwise import __version__
 from loanwise.plans.context import JobContext
 from loanwise.plans.frames import LoanFrames
 from loanwise.sources.tables import EXTRACT, STATUS_UPDATES, read_extract, read_status_updates, table_path
@@ -18,7 +19,10 @@ def _setup(spark: SparkSession, source_dir: str, table: str, name: str):
     reader = read_extract if table == EXTRACT else read_status_updates
     schema = reader(spark, source_dir).schema
     stream = parquet_stream(spark, table_path(source_dir, table), schema)
-    return ctx, stream, ctx.path(f"streams/{name}")
+    # A checkpoint belongs to one definition of its query, so the folder carries
+    # the library version: a new version starts its own checkpoint instead of
+    # resuming one whose state it cannot read.
+    return ctx, stream, ctx.path(f"streams/{name}-v{__version__}")
 
 
 def extract_stream_clean_loans(spark: SparkSession, source_dir: str) -> DataFrame:
