@@ -293,6 +293,29 @@ def single_row_inputs(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, h
     )
 
 
+def unscored_reasons(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, heavy=None) -> DataFrame:
+    """Borrowers that pass quarantine but get no score, with the first missing
+    input: ``no_payment`` (no loan and repayment pair), ``no_delinquency`` (no
+    delinquency row) or ``no_customer`` (no cleaned customer row).
+
+    As in :func:`single_row_inputs`, such a borrower has exactly one extract row,
+    so each reason is a test on that row, plus one lookup of the repayments of
+    its loan id.
+    """
+    from loanwise.operators import cleaning
+
+    rows = exclude_keys(keyed, bad, heavy=heavy)
+    paid = repayments.select(F.col("loan_id").alias("id")).distinct().withColumn("__paid", F.lit(True))
+    flagged = rows.join(paid, "id", "left")
+    delinquent = (cleaning.trunc_count("delinq_2yrs", null_as=0) > 0) | (F.col("mths_since_last_delinq") > 0)
+    reason = (
+        F.when(cleaning.loan_missing_field().isNotNull() | F.col("__paid").isNull(), "no_payment")
+        .when(~F.coalesce(delinquent, F.lit(False)), "no_delinquency")
+        .when(F.col("annual_inc").isNull(), "no_customer")
+    )
+    return flagged.select("member_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def with_points(inputs: DataFrame, policy: ScoringPolicy = STANDARD, points=ALL_POINTS) -> DataFrame:
     """Add the named point columns under ``policy``."""
     return inputs.withColumns({name: POINT_RULES[name](policy) for name in points})

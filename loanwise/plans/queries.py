@@ -208,27 +208,10 @@ def policy_grade_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return both.groupBy("standard_grade", "corrected_grade").agg(F.count(F.lit(1)).alias("members"))
 
 
-def _presence(df: DataFrame, name: str) -> DataFrame:
-    return df.select("member_id").distinct().withColumn(name, F.lit(True))
-
-
 def unscored_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Borrowers that pass quarantine but get no score, with the first missing input."""
     f = _frames(spark, source_dir)
-    members = f.exclude_bad(f.keyed.select("member_id")).distinct()
-    scored = f.scoring_inputs.select("member_id")
-    universe = members.join(scored, "member_id", "left_anti")
-    out = (
-        universe.join(_presence(f.payment_pairs, "has_pair"), "member_id", "left")
-        .join(_presence(f.delinquencies_final, "has_delinq"), "member_id", "left")
-        .join(_presence(f.customers_final, "has_customer"), "member_id", "left")
-    )
-    reason = (
-        F.when(F.col("has_pair").isNull(), "no_payment")
-        .when(F.col("has_delinq").isNull(), "no_delinquency")
-        .when(F.col("has_customer").isNull(), "no_customer")
-    )
-    return out.select("member_id", reason.alias("reason"))
+    return scoring.unscored_reasons(f.keyed, f.repayments_clean, f.bad_members, heavy=f.heavy_members)
 
 
 def score_reason_codes(spark: SparkSession, source_dir: str) -> DataFrame:
