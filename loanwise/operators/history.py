@@ -135,3 +135,24 @@ def status_versions(updates: DataFrame, work: str, partitions: int | None = None
         F.col("valid_to").isNull().alias("is_current"),
         "updates",
     )
+
+
+# Largest number of updates of one loan that a single task sorts for the window
+# form; a busier loan switches the history to the range-partitioned scan.
+MAX_UPDATES_PER_TASK = 5_000_000
+
+
+def status_history(updates: DataFrame, work: str, max_per_task: int = MAX_UPDATES_PER_TASK) -> DataFrame:
+    """Status versions, choosing the plan from the data: the window form while no
+    loan has more than ``max_per_task`` updates, else :func:`status_versions`.
+
+    The busiest loan is found with one partial aggregation; both forms return
+    the same rows.
+    """
+    from loanwise.operators import servicing
+
+    rows = status_updates_dedup(updates).where(F.col("loan_status").isNotNull())
+    busiest = rows.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if busiest is None or busiest <= max_per_task:
+        return servicing.status_history(updates)
+    return status_versions(updates, work)

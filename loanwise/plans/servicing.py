@@ -48,7 +48,7 @@ def update_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _status_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = JobContext.from_session(spark, source_dir)
-    return history.status_versions(read_status_updates(spark, source_dir), ctx.path("work/status_history"))
+    return history.status_history(read_status_updates(spark, source_dir), ctx.path("work/status_history"))
 
 
 def status_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,6 +34,14 @@ def test_no_python_in_any_report(spark, fresh_root):
         assert "CartesianProduct" not in plan, name
 
 
-def test_status_history_uses_one_python_scan(spark, fresh_root):
-    plan = _plan(job("status_history_scd2")(spark, data_dir("sf0.001")))
-    assert "Window" not in plan
+def test_status_history_switches_to_the_scan_for_busy_loans(spark, scratch):
+    import tempfile
+
+    from loanwise.operators import history
+    from loanwise.sources.tables import read_status_updates
+
+    feed = read_status_updates(spark, data_dir("sf0.001"))
+    small = _plan(history.status_history(feed, tempfile.mkdtemp(dir=scratch)))
+    busy = _plan(history.status_history(feed, tempfile.mkdtemp(dir=scratch), max_per_task=1))
+    assert "Window" in small and "MapInPandas" not in small
+    assert "MapInPandas" not in busy and "Window" not in busy
