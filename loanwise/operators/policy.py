@@ -43,11 +43,11 @@ MAX_POLICIES = 1000
 class ScoringPolicy:
     """Point levels and grade cut-offs of one scoring run.
 
-    ``typo_fixes`` switches two rules that, as originally written, look like
-    typos: more than five (or unknown) delinquencies earn the lowest grade cut-off
-    (750) instead of the lowest point level, and a loan of 30% to 50% of the
-    credit limit falls through to the lowest point level instead of the "bad"
-    level. The standard policy keeps both as written.
+    ``typo_fixes`` changes two rules of the standard scoring that look like
+    typos: there, more than five (or unknown) delinquencies earn the lowest grade
+    cut-off (750) instead of the lowest point level, and a loan of 30% to 50% of
+    the credit limit falls through to the lowest point level instead of the
+    "bad" level. The standard policy keeps both rules unchanged.
     """
 
     unacceptable_rated_pts: int = 0

@@ -5,7 +5,7 @@ import os
 
 from loanwise import schemas as S
 from loanwise.plans import pipeline
-from loanwise.sql import oracle_queries
+from loanwise.plans.sql import oracle_queries
 from tests.conftest import data_dir
 from tests.oracle import compare
 

@@ -4,7 +4,7 @@ SQL over the same tables."""
 import pytest
 
 from loanwise.jobs import job
-from loanwise.sql import oracle_queries
+from loanwise.plans.sql import oracle_queries
 from tests.conftest import data_dir
 from tests.oracle import compare
 
