@@ -263,7 +263,8 @@ def single_row_inputs(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, h
     has a delinquency, and has an income. The only rows from elsewhere are the
     repayments of its loan id. So one anti join removes the quarantined
     borrowers, row filters replace three joins on ``member_id``, and a single
-    join on ``loan_id`` pairs each loan with its repayments.
+    join on ``loan_id`` pairs each loan with its repayments. The borrower's
+    state, as masked in the final customers, comes along for reports by state.
     """
     from loanwise.operators import cleaning
 
@@ -284,12 +285,13 @@ def single_row_inputs(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, h
         cleaning.to_money("tot_hi_cred_lim").alias("total_high_credit_limit"),
         "grade",
         "sub_grade",
+        cleaning.mask_overlong("addr_state").alias("address_state"),
     )
     pay = repayments.select("loan_id", "total_payment_received", "last_payment_amount")
     return pay.join(loans, "loan_id").select(
         "member_id", "loan_id", "funded_amount", "monthly_installment", "total_payment_received",
         "last_payment_amount", "loan_status", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths",
-        "delinq_2yrs", "home_ownership", "total_high_credit_limit", "grade", "sub_grade",
+        "delinq_2yrs", "home_ownership", "total_high_credit_limit", "grade", "sub_grade", "address_state",
     )
 
 
@@ -360,7 +362,7 @@ def final_grade(score: Column, policy: ScoringPolicy = STANDARD) -> Column:
     )
 
 
-def weighted_scores(points: DataFrame, policy: ScoringPolicy = STANDARD) -> DataFrame:
+def weighted_scores(points: DataFrame, policy: ScoringPolicy = STANDARD, keep=()) -> DataFrame:
     """Weighted group points, their exact sum and the final grade.
 
     Groups are weighted sums, not averages, and nothing is rounded; any NULL point
@@ -377,12 +379,14 @@ def weighted_scores(points: DataFrame, policy: ScoringPolicy = STANDARD) -> Data
         fin.cast("double").alias("financial_health_pts"),
         score.cast("double").alias("loan_score"),
         final_grade(score, policy).alias("loan_final_grade"),
+        *keep,
     )
 
 
-def score_members(inputs: DataFrame, policy: ScoringPolicy = STANDARD) -> DataFrame:
-    """Scores of every borrower in ``inputs`` (see :func:`scoring_inputs`)."""
-    return weighted_scores(with_points(inputs, policy), policy)
+def score_members(inputs: DataFrame, policy: ScoringPolicy = STANDARD, keep=()) -> DataFrame:
+    """Scores of every borrower in ``inputs`` (see :func:`scoring_inputs`), with
+    the input columns named in ``keep``."""
+    return weighted_scores(with_points(inputs, policy), policy, keep)
 
 
 def rescore_policies(inputs: DataFrame, policies: dict[str, ScoringPolicy]) -> DataFrame:

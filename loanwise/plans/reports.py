@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwise.functions import member_key
-from loanwise.operators import approx, cleaning, portfolio, profiling, quality, versions
-from loanwise.operators.policy import policy_check
+from loanwise.operators import approx, cleaning, portfolio, profiling, quality, scoring, versions
+from loanwise.operators.policy import STANDARD, policy_check
 from loanwise.plans.frames import LoanFrames
 from loanwise.schemas import KEY_ATTRIBUTES
 from loanwise.sources.tables import read_extract, read_policies
@@ -103,8 +103,10 @@ def borrowers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _scored_with_state(frames: LoanFrames) -> DataFrame:
-    state = frames.customers_final.select("member_id", "address_state")
-    return frames.loan_scores.join(state, "member_id")
+    """Scores with the borrower's state as masked in the final customers (a
+    scored borrower has exactly one final customer row, formed from the same
+    extract row as its scoring inputs)."""
+    return scoring.score_members(frames.scoring_inputs, STANDARD, keep=["address_state"])
 
 
 def score_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
