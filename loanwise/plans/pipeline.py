@@ -20,57 +20,90 @@ from loanwise.operators import entities, joins, quality
 from loanwise.operators.policy import STANDARD, ScoringPolicy
 from loanwise.plans.context import DEFAULT_DATABASE, JobContext
 from loanwise.plans.frames import LoanFrames, use_stored
-from loanwise.plans.publish import prepare_catalog, publish_dual, publish_parquet
+from loanwise.plans.publish import prepare_catalog, publish_parquet, run_all
 from loanwise.sources import catalog, files
 from loanwise.sources.tables import read_extract
 
 
 def write_raw_zone(ctx: JobContext, keyed: DataFrame) -> None:
-    """The four raw entity extracts as headered CSV."""
-    files.write_csv(entities.split_customers(keyed), ctx.path(S.RAW_CUSTOMERS))
-    files.write_csv(entities.split_loans(keyed), ctx.path(S.RAW_LOANS))
-    files.write_csv(entities.split_repayments(keyed), ctx.path(S.RAW_REPAYMENTS))
-    files.write_csv(entities.split_defaulters(keyed), ctx.path(S.RAW_DEFAULTERS))
+    """The four raw entity extracts as headered CSV, written concurrently."""
+    outputs = [
+        (entities.split_customers(keyed), S.RAW_CUSTOMERS),
+        (entities.split_loans(keyed), S.RAW_LOANS),
+        (entities.split_repayments(keyed), S.RAW_REPAYMENTS),
+        (entities.split_defaulters(keyed), S.RAW_DEFAULTERS),
+    ]
+    run_all([lambda df=df, ds=ds: files.write_csv(df, ctx.path(ds)) for df, ds in outputs])
+
+
+# Cleaned tables: (table of LoanFrames, dataset, catalog table or None, schema).
+CLEANED = (
+    ("customers_clean", S.CLEAN_CUSTOMERS, "customer", S.CUSTOMERS_CLEAN_SCHEMA),
+    ("loans_clean", S.CLEAN_LOANS, "loan", S.LOANS_CLEAN_SCHEMA),
+    ("repayments_clean", S.CLEAN_REPAYMENTS, "loan_repayment", S.REPAYMENTS_CLEAN_SCHEMA),
+    ("delinquencies_clean", S.CLEAN_DELINQUENCIES, "loan_defaulter_deling", S.DELINQUENCIES_SCHEMA),
+    ("record_details_clean", S.CLEAN_RECORD_DETAILS, "loan_defaulter_detail_records_enq",
+     S.RECORD_DETAILS_SCHEMA),
+    ("flagged_members", S.CLEAN_FLAGGED, None, None),
+)
+
+# Quarantined tables: (table of LoanFrames, dataset, catalog table, schema).
+FINAL = (
+    ("customers_final", S.FINAL_CUSTOMERS, "customer_new", S.CUSTOMERS_CLEAN_SCHEMA),
+    ("delinquencies_final", S.FINAL_DELINQUENCIES, "loan_defaulter_deling_new", S.DELINQUENCIES_SCHEMA),
+    ("record_details_final", S.FINAL_RECORD_DETAILS, "loan_defaulter_detail_records_enq_new",
+     S.RECORD_DETAILS_SCHEMA),
+)
+
+
+def _register(ctx: JobContext, table: str | None, schema, path: str) -> None:
+    if table is not None:
+        catalog.register_external_table(ctx.spark, ctx.table(table), schema, path)
 
 
 def write_cleaned_zone(ctx: JobContext, frames: LoanFrames) -> None:
-    """Each cleaned table as Parquet and CSV, registered in the catalog."""
-    use_stored(frames, "customers_clean", publish_dual(
-        ctx, frames.customers_clean, S.CLEAN_CUSTOMERS, "customer", S.CUSTOMERS_CLEAN_SCHEMA))
-    use_stored(frames, "loans_clean", publish_dual(
-        ctx, frames.loans_clean, S.CLEAN_LOANS, "loan", S.LOANS_CLEAN_SCHEMA))
-    use_stored(frames, "repayments_clean", publish_dual(
-        ctx, frames.repayments_clean, S.CLEAN_REPAYMENTS, "loan_repayment", S.REPAYMENTS_CLEAN_SCHEMA))
-    use_stored(frames, "delinquencies_clean", publish_dual(
-        ctx, frames.delinquencies_clean, S.CLEAN_DELINQUENCIES, "loan_defaulter_deling",
-        S.DELINQUENCIES_SCHEMA))
-    use_stored(frames, "record_details_clean", publish_dual(
-        ctx, frames.record_details_clean, S.CLEAN_RECORD_DETAILS, "loan_defaulter_detail_records_enq",
-        S.RECORD_DETAILS_SCHEMA))
-    use_stored(frames, "flagged_members", publish_dual(ctx, frames.flagged_members, S.CLEAN_FLAGGED))
+    """Each cleaned table as Parquet and CSV, written concurrently, then
+    registered in the catalog one after another."""
+    plans = [getattr(frames, name) for name, _, _, _ in CLEANED]
+    stored = run_all([
+        lambda df=df, ds=ds: files.write_dual_format(df, ctx.path(ds))
+        for df, (_, ds, _, _) in zip(plans, CLEANED)
+    ])
+    prepare_catalog(ctx)
+    for (name, ds, table, schema), df in zip(CLEANED, stored):
+        use_stored(frames, name, df)
+        _register(ctx, table, schema, ctx.path(ds) + "_parquet")
 
 
 def write_bad_zone(ctx: JobContext, frames: LoanFrames) -> DataFrame:
     """The three duplicate-key lists as CSV, and their distinct union once, as a
     Parquet copy that the exclusions read and as a single CSV file for people."""
-    files.write_csv(frames.customer_duplicates, ctx.path(S.BAD_CUSTOMERS))
-    files.write_csv(frames.delinquency_duplicates, ctx.path(S.BAD_DELINQUENCIES))
-    files.write_csv(frames.record_duplicates, ctx.path(S.BAD_RECORD_DETAILS))
-    bad = publish_parquet(ctx, frames.bad_members_union, S.BAD_MEMBERS)
+    lists = [
+        (frames.customer_duplicates, S.BAD_CUSTOMERS),
+        (frames.delinquency_duplicates, S.BAD_DELINQUENCIES),
+        (frames.record_duplicates, S.BAD_RECORD_DETAILS),
+    ]
+    union = frames.bad_members_union
+    results = run_all(
+        [lambda df=df, ds=ds: files.write_csv(df, ctx.path(ds)) for df, ds in lists]
+        + [lambda: publish_parquet(ctx, union, S.BAD_MEMBERS)]
+    )
+    bad = results[-1]
     files.write_single_csv(bad, ctx.path(S.BAD_MEMBERS_CSV))
     return use_stored(frames, "bad_members", bad)
 
 
 def write_final_zone(ctx: JobContext, frames: LoanFrames) -> None:
-    """Quarantined customers, delinquencies and record details as Parquet tables."""
-    use_stored(frames, "customers_final", publish_parquet(
-        ctx, frames.customers_final, S.FINAL_CUSTOMERS, "customer_new", S.CUSTOMERS_CLEAN_SCHEMA))
-    use_stored(frames, "delinquencies_final", publish_parquet(
-        ctx, frames.delinquencies_final, S.FINAL_DELINQUENCIES, "loan_defaulter_deling_new",
-        S.DELINQUENCIES_SCHEMA))
-    use_stored(frames, "record_details_final", publish_parquet(
-        ctx, frames.record_details_final, S.FINAL_RECORD_DETAILS, "loan_defaulter_detail_records_enq_new",
-        S.RECORD_DETAILS_SCHEMA))
+    """Quarantined customers, delinquencies and record details as Parquet
+    tables, written concurrently, then registered."""
+    plans = [getattr(frames, name) for name, _, _, _ in FINAL]
+    stored = run_all([
+        lambda df=df, ds=ds: publish_parquet(ctx, df, ds) for df, (_, ds, _, _) in zip(plans, FINAL)
+    ])
+    prepare_catalog(ctx)
+    for (name, ds, table, schema), df in zip(FINAL, stored):
+        use_stored(frames, name, df)
+        _register(ctx, table, schema, ctx.path(ds))
 
 
 def publish_overview(ctx: JobContext) -> None:

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from loanwise.plans.context import JobContext
 from loanwise.sources import catalog, files
 
 
+# Independent writes of one stage are submitted as concurrent Spark jobs, so a
+# small output does not wait for the others; Spark's scheduler shares the
+# executors between them.
+PARALLEL_WRITES = 4
+
+
+def run_all(tasks: Sequence[Callable[[], object]]) -> list:
+    """Run independent write steps concurrently; return their results in order.
+
+    The first failure is raised once every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def prepare_catalog(ctx: JobContext) -> None:
     """Create the job's database if absent.
 
