@@ -12,6 +12,7 @@ two inputs in one session never overwrite each other.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 import re
@@ -27,9 +28,6 @@ DATABASE = "spark.loanwise.database"
 AS_OF = "spark.loanwise.asOf"
 DEFAULT_DATABASE = "loanwise"
 
-# Text form of an as-of time, as Spark casts a timestamp to string.
-AS_OF_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def _setting(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
@@ -59,9 +57,13 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def latest_extract_time(extract: DataFrame) -> str | None:
-    """The latest extraction time as text: a deterministic default as-of."""
-    row = extract.agg(F.date_format(F.max("extract_ts"), AS_OF_FORMAT).alias("t")).first()
-    return row.t if row is not None else None
+    """The latest extraction time as UTC text, to the second: a deterministic
+    default as-of that does not depend on the session's time zone."""
+    micros = extract.agg(F.unix_micros(F.max("extract_ts")).alias("t")).first().t
+    if micros is None:
+        return None
+    moment = datetime.datetime.fromtimestamp(micros // 1_000_000, tz=datetime.timezone.utc)
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
 
 
 @dataclass
