@@ -13,6 +13,9 @@ edges linear in the number of distinct tuples. A block counts only when both of
 its masks are present. Masks have nine bits, so at most 256 of them can qualify;
 that bounds the list broadcast to every task.
 
+Loans are grouped under their borrower key before the rounds: only keys, block
+hubs and the few loans that appear under several keys form the graph, so a key
+shared by very many loans (all attributes withheld) is a single node there.
 Components are then found with the alternating large-star / small-star
 algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
 2014), which needs a logarithmic number of rounds. Every round is written to the
@@ -49,22 +52,25 @@ def _hub_node(key: Column) -> Column:
     return F.concat(F.lit("1:"), key)
 
 
-def link_edges(extract: DataFrame, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_FILLED) -> DataFrame:
-    """Undirected edges ``(a, b)`` between loan nodes and hub nodes."""
-    attrs = list(attrs)
-    rows = extract.select("id", *attrs).withColumn("member_id", member_key(*attrs))
-    member_edges = rows.select(_id_node(F.col("id")).alias("a"), _hub_node(F.col("member_id")).alias("b"))
-
+def _masked_tuples(rows: DataFrame, attrs, min_filled: int) -> DataFrame:
+    """Distinct attribute tuples with at least ``min_filled`` non-NULL values,
+    with their borrower key and non-NULL mask."""
     bits = [F.when(F.col(a).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, a in enumerate(attrs)]
     mask = bits[0]
     for b in bits[1:]:
         mask = mask + b
     filled = sum(F.col(a).isNotNull().cast("int") for a in attrs)
-    tuples = (
+    return (
         rows.where(filled >= min_filled)
         .select("member_id", *[F.col(a).cast("string").alias(a) for a in attrs], mask.alias("mask"))
         .distinct()
     )
+
+
+def block_edges(rows: DataFrame, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_FILLED) -> DataFrame:
+    """Edges ``(a, b)`` from borrower-key hubs to live block hubs."""
+    attrs = list(attrs)
+    tuples = _masked_tuples(rows, attrs, min_filled)
     # The qualifying masks present in the data, as one array (at most 256
     # entries) computed once by a scalar subquery.
     masks = tuples.agg(F.collect_set("mask")).scalar()
@@ -81,11 +87,19 @@ def link_edges(extract: DataFrame, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_F
     live = sides.groupBy("block").agg(F.min("mask").alias("m0"), F.max("mask").alias("m1")).where(
         F.col("m0") != F.col("m1")
     )
-    block_edges = sides.join(live.select("block"), "block").select(
+    return sides.join(live.select("block"), "block").select(
         _hub_node(F.col("member_id")).alias("a"),
         _hub_node(F.concat(F.lit("b"), F.sha2(F.to_json("block"), 256))).alias("b"),
     )
-    return member_edges.unionByName(block_edges).distinct()
+
+
+def link_edges(extract: DataFrame, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_FILLED) -> DataFrame:
+    """Undirected edges ``(a, b)`` between loan nodes and hub nodes: every loan to
+    its borrower key, and borrower keys to the blocks that link them."""
+    attrs = list(attrs)
+    rows = extract.select("id", *attrs).withColumn("member_id", member_key(*attrs))
+    member_edges = rows.select(_id_node(F.col("id")).alias("a"), _hub_node(F.col("member_id")).alias("b"))
+    return member_edges.unionByName(block_edges(rows, attrs, min_filled)).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -155,10 +169,27 @@ def connected_components(edges: DataFrame, work: str, max_rounds: int = MAX_ROUN
 
 def borrower_components(extract: DataFrame, work: str) -> DataFrame:
     """One row per distinct loan id: its component (smallest id in it) and the
-    component's number of ids."""
-    labels = connected_components(link_edges(extract), work)
-    loans = labels.where(F.col("node").startswith("0:")).select(
-        _node_id(F.col("node")).alias("id"), _node_id(F.col("label")).alias("component_id")
+    component's number of ids.
+
+    Loans are grouped under their borrower key first: a key's loans are always
+    in one component, so only keys and the links between them enter the rounds
+    (block hubs, and the few loan ids that appear under several keys). Each loan
+    then takes its key's component, and a partial aggregation per component
+    finds its smallest id and size.
+    """
+    attrs = list(KEY_ATTRIBUTES)
+    rows = extract.select("id", *attrs).withColumn("member_id", member_key(*attrs))
+    pairs = rows.select("id", _hub_node(F.col("member_id")).alias("key")).distinct()
+    multi = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
+    id_edges = pairs.join(multi, "id").select(_id_node(F.col("id")).alias("a"), F.col("key").alias("b"))
+    graph = block_edges(rows, attrs).unionByName(id_edges).distinct()
+    labels = connected_components(graph, work)
+    keyed = pairs.join(labels.withColumnRenamed("node", "key"), "key", "left").select(
+        "id", F.coalesce("label", "key").alias("component")
+    )
+    # Every key of one loan is in one component, so one row per (loan, component).
+    loans = keyed.distinct()
+    comps = loans.groupBy("component").agg(
+        F.min("id").alias("component_id"), F.count(F.lit(1)).alias("component_size")
     )
-    sizes = loans.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return loans.join(sizes, "component_id").select("id", "component_id", "component_size")
+    return loans.join(comps, "component").select("id", "component_id", "component_size")
