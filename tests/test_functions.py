@@ -4,7 +4,6 @@ import hashlib
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanwise.functions import (
     digits_to_int,
