@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from loanwise.operators import cleaning, entities, servicing
 from loanwise.streaming import changelog
@@ -163,17 +164,61 @@ def stream_late_alerts(spark: SparkSession, updates: DataFrame, folder: str) ->
     return spark.read.schema(alerts.schema).parquet(f"{folder}/data")
 
 
-def stream_repayment_upsert(spark: SparkSession, updates: DataFrame, repayments: DataFrame, folder: str) -> DataFrame:
-    """Keep the cleaned repayments current with the latest update per loan.
+# Buckets of the published repayment table; a micro-batch rewrites only the
+# buckets that hold the loans it changed.
+REPAYMENT_BUCKETS = 64
 
-    Each micro-batch records the loans whose latest update changed; the
-    published table is the cleaned repayments merged with the newest of those
-    records, as the snapshot merge does, and is rewritten after the stream
-    catches up.
+
+def _bucket(col: str = "loan_id", buckets: int = REPAYMENT_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def stream_repayment_upsert(spark: SparkSession, updates: DataFrame, repayments: DataFrame, folder: str,
+                            buckets: int = REPAYMENT_BUCKETS) -> DataFrame:
+    """Keep the cleaned repayments current with the latest update per loan,
+    merging into the published table after every micro-batch.
+
+    The published table is partitioned by a hash bucket of ``loan_id``. Before
+    the first micro-batch it is a copy of the cleaned repayments. Each
+    micro-batch records the loans whose latest update changed in the changelog,
+    then rewrites only the buckets holding those loans: their cleaned rows merged
+    with the newest records of the changelog, as the snapshot merge does. A
+    replayed micro-batch rewrites the same buckets with the same rows.
     """
+    table = f"{folder}/table"
+    log = f"{folder}/log"
+    base = repayments.withColumn("bucket", _bucket(buckets=buckets))
     latest = _latest_per_loan(updates)
-    _changelog(latest, folder, "repayment_upsert", "update")
-    current = changelog.current(spark, f"{folder}/log", ["loan_id"], latest.schema)
-    merged = servicing.merge_repayments(repayments, servicing.applicable_repayment_updates(current))
-    merged.write.mode("overwrite").parquet(f"{folder}/table")
-    return spark.read.parquet(f"{folder}/table")
+    try:
+        spark.read.parquet(table).limit(1).collect()
+    except AnalysisException:
+        seed = base.withColumn("updated_ts", F.lit(None).cast("timestamp"))
+        seed.write.mode("overwrite").partitionBy("bucket").parquet(table)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        changelog.epoch_writer(log)(batch, batch_id)
+        touched = [r.bucket for r in batch.select(_bucket(buckets=buckets).alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        current = changelog.current(spark, log, ["loan_id"], latest.schema)
+        current = current.where(_bucket(buckets=buckets).isin(touched))
+        part = servicing.merge_repayments(
+            base.where(F.col("bucket").isin(touched)), servicing.applicable_repayment_updates(current)
+        )
+        (
+            part.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(table)
+        )
+
+    query = (
+        latest.writeStream.foreachBatch(merge_batch)
+        .option("checkpointLocation", _checkpoint(folder))
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .queryName("repayment_upsert")
+        .start()
+    )
+    _run(query)
+    return spark.read.parquet(table).drop("bucket")
