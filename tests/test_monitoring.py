@@ -80,3 +80,12 @@ def test_top_titles_normalize_case_and_space(spark):
     for t, c in counts.items():
         if c > twentieth + 0.002 * n:
             assert t in titles
+
+
+def test_distinct_estimate_ignores_repeats_and_order(spark):
+    from loanwise.operators import approx
+
+    keyed = read_extract(spark, data_dir("odd")).select(member_key().alias("member_id"))
+    once = approx.approx_distinct_members(keyed).first()[0]
+    twice = approx.approx_distinct_members(keyed.unionByName(keyed).orderBy(F.rand(3))).first()[0]
+    assert once == twice
