@@ -56,3 +56,27 @@ def test_unscored_and_scored_members_partition_the_clean_borrowers(spark, fresh_
     every = {r.member_id for r in job("member_key")(spark, source).select("member_id").distinct().collect()}
     assert scored.isdisjoint(unscored) and scored.isdisjoint(bad) and unscored.isdisjoint(bad)
     assert scored | unscored | bad == every
+
+
+def test_reason_codes_match_plain_ranking(spark, fresh_root, source):
+    from loanwise.operators import scoring
+
+    top = scoring.max_points()
+    weight = {**{c: 0.20 for c in scoring.PAYMENT_POINTS}, **{c: 0.45 for c in scoring.DEFAULT_POINTS},
+              **{c: 0.35 for c in scoring.FINANCIAL_POINTS}}
+    points = {}
+    for r in job("member_points")(spark, source).collect():
+        points.setdefault(r.member_id, []).append(r)
+    for r in job("score_reason_codes")(spark, source).collect():
+        candidates = []
+        for p in points[r.member_id]:
+            entries = []
+            for i, c in enumerate(scoring.ALL_POINTS):
+                v = getattr(p, c)
+                if v is None:
+                    entries.append((1, 0.0, -i, c))
+                elif (top[c] - float(v)) * weight[c] > 0:
+                    entries.append((0, (top[c] - float(v)) * weight[c], -i, c))
+            names = [e[3] for e in sorted(entries, reverse=True)[:3]]
+            candidates.append(names + [None] * (3 - len(names)))
+        assert [r.reason_1, r.reason_2, r.reason_3] in candidates
