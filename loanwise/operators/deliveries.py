@@ -62,9 +62,14 @@ def apply_batches(spark: SparkSession, extract: DataFrame, target: str) -> list[
     return pending
 
 
-def current_table(spark: SparkSession, target: str, columns) -> DataFrame:
+def current_table(spark: SparkSession, target: str, columns, schema=None) -> DataFrame:
     """The target after all applied batches: per id, its row of the greatest
-    applied batch."""
-    applied = spark.read.option("basePath", f"{target}/applied").parquet(f"{target}/applied")
+    applied batch. Empty (with ``schema``) when no batch has been applied."""
+    try:
+        applied = spark.read.option("basePath", f"{target}/applied").parquet(f"{target}/applied")
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).select(*columns)
     applied = applied.withColumn("batch_id", F.col("batch_id").cast("string"))
     return latest_by(applied, "id", ["batch_id"], list(columns)).select(*columns)

@@ -45,6 +45,6 @@ def extract_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame
     extract = read_extract(spark, source_dir)
     target = ctx.path("deliveries/extract_by_id")
     merge.apply_batches(spark, extract, target)
-    current = merge.current_table(spark, target, extract.columns)
+    current = merge.current_table(spark, target, extract.columns, extract.schema)
     schema = [(f.name, f.dataType.simpleString()) for f in current.schema.fields]
     return publish_parquet(ctx, current, "deliveries/extract_current", "loan_extract_current", schema)

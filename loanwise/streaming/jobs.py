@@ -189,10 +189,11 @@ def stream_repayment_upsert(spark: SparkSession, updates: DataFrame, repayments:
     log = f"{folder}/log"
     base = repayments.withColumn("bucket", _bucket(buckets=buckets))
     latest = _latest_per_loan(updates)
+    seed = base.withColumn("updated_ts", F.lit(None).cast("timestamp"))
+    schema = seed.schema
     try:
         spark.read.parquet(table).limit(1).collect()
     except AnalysisException:
-        seed = base.withColumn("updated_ts", F.lit(None).cast("timestamp"))
         seed.write.mode("overwrite").partitionBy("bucket").parquet(table)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -221,4 +222,4 @@ def stream_repayment_upsert(spark: SparkSession, updates: DataFrame, repayments:
         .start()
     )
     _run(query)
-    return spark.read.parquet(table).drop("bucket")
+    return spark.read.schema(schema).parquet(table).select(*[c for c in schema.names if c != "bucket"])
