@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanwise.llm import bpe
 from loanwise.llm.passages import remove_repeated_passages
 from loanwise.sources.tables import read_table
 
@@ -24,3 +25,15 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     and a digest of the words that stay."""
     cut = remove_repeated_passages(documents(spark, source_dir).select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", _words_digest(F.col("kept_text")).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the number of its byte-level BPE tokens and digests of the ids and of the text that
+    decoding them gives."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode(documents(spark, source_dir).select("doc_id", "text"), ranks).drop("text")
+    return bpe.decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

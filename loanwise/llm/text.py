@@ -137,14 +137,16 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(from_right[:n], from_left[size - 1 : size - 1 + n])
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about STEP_BYTES of text, so that memory does not depend on how
+def steps(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = STEP_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that memory does not depend on how
     many rows Spark sends at once."""
     for batch in batches:
         ends = np.cumsum(np.diff(column_bytes(batch.column(column))[1]))
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + STEP_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
