@@ -207,6 +207,11 @@ class Codec:
         return self.bytes[source], ends
 
 
+def read_tokens(ranks: bytes) -> list[bytes]:
+    """The tokens of a rank file."""
+    return [base64.b64decode(line.split()[0]) for line in ranks.splitlines()]
+
+
 @cache
 def _codec(ranks: bytes, pattern: str) -> Codec:
     return Codec(ranks, pattern)

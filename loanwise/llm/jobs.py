@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import bpe
+from loanwise.llm import bpe, language, quality_rules, sharding
 from loanwise.llm.passages import remove_repeated_passages
+from loanwise.llm.url_filter import Rule, judge_urls
 from loanwise.sources.tables import read_table
 
+URL_RULES = (
+    Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"),
+)
+SHARDS = 8
+
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents")
@@ -37,3 +43,38 @@ def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the counts behind the quality rules, whether the two basic rules reject it, and whether
+    it passes all rules."""
+    judged = quality_rules.judge_quality(documents(spark, source_dir).select("doc_id", "text"), measures=True)
+    failed = (F.col("n_words") < quality_rules.MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", *quality_rules.MEASURES, failed.alias("base_failed"), "kept")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, source_dir).select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 4, 2))
+    pieces = language.vocabulary(bpe.read_tokens(bpe.read_ranks()))
+    model = language.learn(docs.where(~F.col("held_out")), pieces)
+    return language.predict(docs.drop("lang"), model)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard of every document among eight, its place there, and its shard once a ninth is added."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = documents(spark, source_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    tree = sharding.even_tree(SHARDS)
+    rows = sharding.with_shard(sharding.with_shard(rows, tree), sharding.grown(tree), to="grown_shard")
+    return sharding.with_slots(rows).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
