@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanwise.llm import bpe, language, quality_rules, sharding
 from loanwise.llm.passages import remove_repeated_passages
+from loanwise.llm.similar_sets import similar_groups
 from loanwise.llm.url_filter import Rule, judge_urls
 from loanwise.sources.tables import read_table
 
@@ -78,3 +79,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     tree = sharding.even_tree(SHARDS)
     rows = sharding.with_shard(sharding.with_shard(rows, tree), sharding.grown(tree), to="grown_shard")
     return sharding.with_slots(rows).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return similar_groups(documents(spark, source_dir)).select("doc_id", "n_shingles", "component_id")
