@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwise.llm import bpe, language, quality_rules, sharding
+from loanwise.llm.decontamination import with_leaks
 from loanwise.llm.passages import remove_repeated_passages
 from loanwise.llm.similar_sets import similar_groups
 from loanwise.llm.url_filter import Rule, judge_urls
@@ -84,3 +85,9 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return similar_groups(documents(spark, source_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document that has a benchmark item, with the item, its place and the number of edits."""
+    found = with_leaks(documents(spark, source_dir).select("doc_id", "text"), read_table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
