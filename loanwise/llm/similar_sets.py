@@ -176,7 +176,7 @@ def _blocks(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def similar_groups(docs: DataFrame, work: str | None = None) -> DataFrame:
     """For each row of ``docs`` (``doc_id`` and ``text`` are read): ``doc_id``, ``row_key`` (a hash of id and
-    text), ``n_shingles`` and ``component_id``, the smallest id in the row's group.
+    text), ``n_shingles``, ``group`` (a number for the row's group) and ``component_id``, the smallest id in it.
 
     A NULL text or one without words has no shingles and is alone. Rows without an id never name a group
     that has a row with one. Repeated rows come out as often as they go in.
@@ -213,5 +213,5 @@ def similar_groups(docs: DataFrame, work: str | None = None) -> DataFrame:
     smallest = stored(grouped.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest")), f"{work}/smallest")
     component = F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return grouped.join(smallest, "group", "left").select(
-        "doc_id", "row_key", F.col("n").cast("long").alias("n_shingles"), component.alias("component_id")
+        "doc_id", "row_key", F.col("n").cast("long").alias("n_shingles"), "group", component.alias("component_id")
     )
