@@ -28,7 +28,7 @@ WINDOW, STRIDE = 32, 24
 #: Windows scored in one numpy step.
 SCORED = 2_048
 #: Labelled texts of either kind used for training.
-SAMPLE = 1_500
+SAMPLE = 1_000
 WORD_VECTORS, CHAR_VECTORS, SIZE, HIDDEN = 1 << 15, 1 << 15, 8, 8
 #: Lengths of the character substrings, in bytes; a word's start is marked.
 GRAMS = (4, 6)
@@ -77,7 +77,7 @@ class Vocabulary:
             chars.append(mix(hashed + (place == 0).astype(np.uint64)) % np.uint64(CHAR_VECTORS))
             owner.append(word)
         order = np.argsort(np.concatenate(owner), kind="stable")
-        self.chars = np.concatenate(chars)[order].astype(np.int64)
+        self.chars = np.concatenate(chars)[order].astype(np.int32)
         self.first = np.searchsorted(np.concatenate(owner)[order], np.arange(len(start) + 1))
 
     def inputs(self, w: Weights) -> np.ndarray:
@@ -171,26 +171,21 @@ class Training:
         words = split_words(pa.array(texts, pa.large_string()))
         self.toxic, self.vocabulary = toxic, Vocabulary(words)
         at, self.row = windows(words)
-        self.at = np.where(at < 0, len(self.vocabulary.word), np.r_[self.vocabulary.which, 0][at])
+        self.at = np.where(at < 0, len(self.vocabulary.word), np.r_[self.vocabulary.which, 0][at]).astype(np.int32)
         self.weights, self.moments = new_weights(), {}
-        self.typical = self._typical(words.rows())
+        self.typical = self._typical(words)
 
-    def _typical(self, rows: np.ndarray) -> np.ndarray:
+    def _typical(self, words: Words) -> np.ndarray:
         """For each word, by how much it or the most telling of its substrings favours toxic texts."""
-        v, sides = self.vocabulary, [max(1, (self.toxic == k).sum()) for k in (0, 1)]
-
-        def lean(features: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-            pairs = np.unique(features * len(self.toxic) + rows)
-            feature, label = pairs // len(self.toxic), self.toxic[pairs % len(self.toxic)]
-            have = [np.bincount(feature[label == k], minlength=size) for k in (0, 1)]
-            return np.log((have[1] + 0.5) / sides[1]) - np.log((have[0] + 0.5) / sides[0])
-
-        lengths = np.diff(v.first)[v.which]
-        chars = v.chars[ranges(v.first[v.which], lengths)]
-        by_char = lean(chars, np.repeat(rows, lengths), CHAR_VECTORS)[v.chars]
-        by_word = lean(v.which, rows, len(v.word))
-        best = np.maximum(by_word, np.maximum.reduceat(by_char, v.first[:-1])) if len(v.word) else by_word
-        return np.r_[best, -9.0]
+        v, sides = self.vocabulary, np.bincount(self.toxic, minlength=2)
+        by_word, by_char = np.zeros((2, len(v.word))), np.zeros((2, CHAR_VECTORS))
+        for row, label in enumerate(self.toxic):
+            own = np.unique(v.which[words.first[row] : words.first[row + 1]])
+            by_word[label, own] += 1
+            by_char[label, np.unique(v.chars[ranges(v.first[own], np.diff(v.first)[own])])] += 1
+        lean = lambda have: np.log((have[1] + 0.5) / sides[1]) - np.log((have[0] + 0.5) / sides[0])
+        best = np.maximum.reduceat(lean(by_char)[v.chars], v.first[:-1]) if len(v.word) else np.zeros(0)
+        return np.r_[np.maximum(lean(by_word), best), -9.0]
 
     def _step(self, batch: np.ndarray, labels: np.ndarray, count: int, rate: float = 0.01) -> None:
         """One step of Adam."""
