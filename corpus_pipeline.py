@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanwise.llm import bpe, toxicity
 from loanwise.llm.decontamination import with_leaks
-from loanwise.llm.jobs import documents, with_label
+from loanwise.llm.jobs import documents
 from loanwise.llm.passages import remove_repeated_passages
 from loanwise.llm.similar_sets import similar_groups
 from loanwise.llm.storage import stored, work_folder
@@ -21,9 +21,8 @@ from loanwise.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    weights = toxicity.train(with_label(spark, source_dir, docs, "toxic"))
-    columns = docs.columns
-    return toxicity.score(docs, weights).where("score < 0.5").select(*columns)
+    weights = toxicity.train(docs, read_table(spark, source_dir, "labels"))
+    return toxicity.score(docs, weights).where("score < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     own = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("row_key"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     kept = groups.groupBy(own.alias("group")).agg(F.min_by("row_key", order).alias("__row")).select("__row")
-    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(kept, "__row", "left_semi")
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(kept.hint("merge"), "__row", "left_semi")
     once = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
     return keyed.withColumn("__copy", once).where("__copy = 1").select(*docs.columns)
 

@@ -93,16 +93,11 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
-def with_label(spark: SparkSession, source_dir: str, docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` with their label; of several labels of one document the highest holds."""
-    labels = read_table(spark, source_dir, "labels").groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.join(labels, "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labelled ones."""
     docs = documents(spark, source_dir).select("doc_id", "text").withColumn("held_out", language.held_out(F.col("doc_id"), 5, 0))
-    weights = toxicity.train(with_label(spark, source_dir, docs.where(~F.col("held_out")), "toxic"))
+    labels = read_table(spark, source_dir, "labels").where(~language.held_out(F.col("doc_id"), 5, 0))
+    weights = toxicity.train(docs, labels)
     scored = toxicity.score(docs, weights)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -110,7 +105,6 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely every document is of good quality, learned from four fifths of the labelled ones."""
     docs = documents(spark, source_dir).withColumn("held_out", language.held_out(F.col("doc_id"), 5, 0))
-    labels = read_table(spark, source_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    model = quality_model.train(docs.where(~F.col("held_out")).join(labels, "doc_id", "left"))
+    model = quality_model.train(docs.where(~F.col("held_out")), read_table(spark, source_dir, "labels"))
     scored = quality_model.score(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).alias("kept"))

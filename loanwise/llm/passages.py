@@ -12,6 +12,7 @@ window. Equal windows have equal anchors, hence:
 3. Only the first copies of runs that share an anchor but differ are taken apart into single windows,
    and these are counted one by one.
 
+Texts meet their passages in merge joins at every size, so that small inputs run the plan of large ones.
 The result is that of counting every window; about one row in twenty words is shuffled. Repeated
 windows then merge into maximal intervals, which are cut from the text.
 """
@@ -160,12 +161,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, work: str |
         F.collect_set(F.struct("start", "n")).alias("runs")
     )
     apart = stored(apart, f"{work}/apart")
-    single = stored(texts.join(apart, "row_key").mapInArrow(partial(find_windows, window=window), WINDOWS), f"{work}/windows")
+    single = stored(texts.join(apart.hint("merge"), "row_key").mapInArrow(partial(find_windows, window=window), WINDOWS), f"{work}/windows")
     owners = _first_owners(single, ["anchor", "hash"], f"{work}/window_owners")
     repeated = single.join(owners, ["anchor", "hash"]).where("doc_id > owner").select("row_key", "start", "n")
 
     spans = whole.unionByName(repeated).groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
-    cut = keyed.join(stored(spans, f"{work}/spans"), "row_key", "left").select("record", "text", "spans")
+    cut = keyed.join(stored(spans, f"{work}/spans").hint("merge"), "row_key", "left").select("record", "text", "spans")
     schema = cut.select("record").schema
     for field in DataType.fromDDL("n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string"):
         schema.add(field)

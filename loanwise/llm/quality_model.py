@@ -99,16 +99,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
         rows = lambda x: pa.array(x.tolist(), pa.list_(pa.float64()))
         yield pa.RecordBatch.from_pydict({
-            "text": rows(text_features(batch.column("text"))), "page": rows(page_features(batch)), "label": batch.column("label"),
+            "doc_id": batch.column("doc_id").cast(pa.int64()), "text": rows(text_features(batch.column("text"))), "page": rows(page_features(batch)), "label": batch.column("label"),
         })
 
 
-def train(docs: DataFrame) -> Model | None:
-    """A model from ``text``, ``source``, ``lang``, ``n_chars`` and ``label`` (0, 1 or NULL). None if a label
-    is missing."""
-    docs = _prepared(docs.where("text is not null")).select("text", "source", "lang", "size", F.col("label").cast("int").alias("label"))
-    picked = [docs.where(which).orderBy(F.xxhash64("text")).limit(n) for which, n in (("label is not null", LABELLED), ("label is null", UNLABELLED))]
-    rows = picked[0].unionByName(picked[1]).mapInArrow(_features, "text array<double>, page array<double>, label int").collect()
+def train(docs: DataFrame, labels: DataFrame) -> Model | None:
+    """A model from ``text``, ``source``, ``lang`` and ``n_chars`` of ``docs`` and the ``quality`` (0 or 1) of
+    ``labels``, joined by ``doc_id``. None if a label is missing."""
+    # Both samples are picked by id, so texts are neither shuffled nor sorted.
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    other = docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("int"))
+    picked = [ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for ids, n in ((known, LABELLED), (other.distinct(), UNLABELLED))]
+    chosen = _prepared(docs.where("text is not null")).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    found = chosen.select("doc_id", "text", "source", "lang", "size", "label").mapInArrow(
+        _features, "doc_id long, text array<double>, page array<double>, label int")
+    rows = sorted(found.dropDuplicates(["doc_id"]).collect(), key=lambda r: r.doc_id)
     labels = np.array([-1 if r.label is None else r.label for r in rows])
     if not {0, 1} <= set(labels.tolist()):
         return None

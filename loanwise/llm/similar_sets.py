@@ -203,7 +203,7 @@ def similar_groups(docs: DataFrame, work: str | None = None) -> DataFrame:
     blocks = stored(_blocks(candidates, clusters), f"{work}/blocks")
     one_row = sets.groupBy("set_key").agg(F.min("row_key").alias("row_key"))
     members = blocks.join(one_row, "set_key").groupBy("row_key", "set_key").agg(F.collect_set("block").alias("blocks"))
-    members = texts.select("row_key", "text").join(stored(members, f"{work}/members"), "row_key")
+    members = texts.select("row_key", "text").join(stored(members, f"{work}/members").hint("merge"), "row_key")
     members = members.select("set_key", "text", F.explode("blocks").alias("block"))
     links = members.groupBy("block").applyInArrow(_join_block, "a long, b long")
     groups = connected_components(links, f"{work}/groups").toDF("set_key", "group")

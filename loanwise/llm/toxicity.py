@@ -167,8 +167,8 @@ def backward(w: Weights, inputs: np.ndarray, at: np.ndarray, keep: list, d_logit
 class Training:
     """Fits the network to labelled texts."""
 
-    def __init__(self, texts: list[str], toxic: np.ndarray):
-        words = split_words(pa.array(texts, pa.large_string()))
+    def __init__(self, texts: pa.Array, toxic: np.ndarray):
+        words = split_words(texts)
         self.toxic, self.vocabulary = toxic, Vocabulary(words)
         at, self.row = windows(words)
         self.at = np.where(at < 0, len(self.vocabulary.word), np.r_[self.vocabulary.which, 0][at]).astype(np.int32)
@@ -249,26 +249,30 @@ def calibrated(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(theta[0]), float(theta[1])
 
 
-def train(labelled: DataFrame) -> Weights | None:
-    """Weights learned from ``text`` and ``toxic`` (0 or 1) of at most ``SAMPLE`` rows of each label, picked
-    by a hash of the text; a fifth of them only calibrates. None if a label is missing."""
-    rows = labelled.where("text is not null and toxic is not null").withColumn("pick", F.xxhash64("text"))
-    sample = [r for k in (0, 1) for r in rows.where(F.col("toxic") == k).orderBy("pick").limit(SAMPLE).select("text", "toxic", "pick").collect()]
-    toxic = np.array([r.toxic for r in sample], np.int64)
+def train(docs: DataFrame, labels: DataFrame) -> Weights | None:
+    """Weights learned from the ``text`` of ``docs`` and the ``toxic`` (0 or 1) of ``labels``, joined by
+    ``doc_id``. At most ``SAMPLE`` labels of each kind are used, picked by a hash of the id; a fifth of them
+    only calibrates. None if a kind is missing."""
+    # The sample is picked from the labels alone, so texts are neither shuffled nor sorted.
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for k in (0, 1)]
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    sample = texts.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    text, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return None
-    aside = np.array([r.pick // 7 % 5 == 0 for r in sample])
-    aside = aside if 0 < toxic[aside].sum() < aside.sum() and 0 < toxic[~aside].sum() < (~aside).sum() else None
-    fit = np.arange(len(sample)) if aside is None else np.flatnonzero(~aside)
-    weights = Training([sample[k].text for k in fit], toxic[fit]).fit()
-    test = fit if aside is None else np.flatnonzero(aside)
-    logits = np.concatenate([rate(weights, pa.array([sample[k].text for k in part])) for part in np.array_split(test, -(-len(test) // 200))])
+    place = np.arange(len(toxic))
+    fit, test = place[place % 5 > 0], place[place % 5 == 0]
+    if not all(0 < toxic[part].sum() < len(part) for part in (fit, test)):
+        fit = test = place  # too few to keep some apart
+    weights = Training(text.take(pa.array(fit)), toxic[fit]).fit()
+    logits = np.concatenate([rate(weights, text.take(pa.array(part))) for part in np.array_split(test, -(-len(test) // 100))])
     weights["scale"] = np.array(calibrated(logits, toxic[test]))
     return weights
 
 
 def _score(batches: Iterator[pa.RecordBatch], weights: Weights) -> Iterator[pa.RecordBatch]:
-    for batch in steps(batches, size=8 << 20):
+    for batch in steps(batches, size=4 << 20):
         scale, shift = weights["scale"]
         scores = sigmoid(scale * rate(weights, batch.column("text")).astype(float) + shift)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "score"])

@@ -31,9 +31,10 @@ def test_odd_rows_and_missing_labels(spark):
         [(k, f"words of {k} in a line " * 9 if k % 2 else "# # | | " * k, None, "en", k, k % 2) for k in range(30)]
         + [(50, None, None, None, None, None), (51, "", "s", "xx", -5, None), (52, "y " * 30_000, "s", "en", 1, None)],
         "doc_id int, text string, source string, lang string, n_chars int, label int")
-    model = quality_model.train(docs)
+    labels = docs.withColumnRenamed("label", "quality")
+    model = quality_model.train(docs.drop("label"), labels)
     rows = quality_model.score(docs, model).collect()
     assert len(rows) == 33 and all(0 <= r.score <= 1 for r in rows) and rows[0].lang == "en"
-    assert quality_model.train(docs.where("label = 1")) is None
+    assert quality_model.train(docs.drop("label"), labels.where("quality = 1")) is None
     assert quality_model.score(docs, None).where("score = 0.5").count() == 33
     assert quality_model.score(docs.limit(0), model).count() == 0

@@ -48,9 +48,9 @@ def test_held_out_documents(spark):
 def test_odd_rows_and_missing_labels(spark):
     rows = [(k, "you are an awful lout " * (k % 3 + 1) if k % 2 else "a fine and quiet day " * (k % 4 + 1), k % 2) for k in range(40)]
     docs = spark.createDataFrame(rows + [(90, None, 1), (91, "", 0), (92, "x" * 50_000, None)], "doc_id int, text string, toxic int")
-    scored = toxicity.score(docs.withColumn("score", F.lit("old")), toxicity.train(docs)).collect()
+    scored = toxicity.score(docs.withColumn("score", F.lit("old")), toxicity.train(docs, docs)).collect()
     assert len(scored) == 43 and all(0 <= r.score <= 1 for r in scored)
     assert all((r.score > 0.5) == bool(r.toxic) for r in scored if r.doc_id < 40)
-    assert toxicity.train(docs.where("toxic = 0")) is None
+    assert toxicity.train(docs, docs.where("toxic = 0")) is None
     assert toxicity.score(docs, None).where("score = 0").count() == 43
-    assert toxicity.score(docs.limit(0), toxicity.train(docs)).count() == 0
+    assert toxicity.score(docs.limit(0), toxicity.train(docs, docs)).count() == 0
