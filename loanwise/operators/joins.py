@@ -45,6 +45,16 @@ OVERVIEW_REPAYMENT_COLUMNS = (
 OVERVIEW_DELINQUENCY_COLUMNS = ("delinq_2yrs", "delinq_amnt", "mths_since_last_delinq")
 OVERVIEW_RECORD_COLUMNS = ("pub_rec", "pub_rec_bankruptcies", "inq_last_6mths")
 
+#: The published tables in the order they are joined: name, the key that joins a table to those before
+#: it, and the columns it adds. Loans also bring the key of their repayments.
+OVERVIEW_TABLES = (
+    ("customer", "member_id", OVERVIEW_CUSTOMER_COLUMNS[1:]),
+    ("loan", "member_id", ("loan_id", *OVERVIEW_LOAN_COLUMNS)),
+    ("loan_repayment", "loan_id", OVERVIEW_REPAYMENT_COLUMNS),
+    ("loan_defaulter_deling", "member_id", OVERVIEW_DELINQUENCY_COLUMNS),
+    ("loan_defaulter_detail_records_enq", "member_id", OVERVIEW_RECORD_COLUMNS),
+)
+
 OVERVIEW_COLUMNS = (
     "loan_id",
     *OVERVIEW_CUSTOMER_COLUMNS,
@@ -64,32 +74,21 @@ def customer_loan_overview(
     One row per combination of matching rows, so repeated keys multiply rows; a
     customer without a match keeps one row with NULLs on that side.
     """
-    c = customers.select(*OVERVIEW_CUSTOMER_COLUMNS)
-    l = loans.select("loan_id", "member_id", *OVERVIEW_LOAN_COLUMNS)
-    r = repayments.select("loan_id", *OVERVIEW_REPAYMENT_COLUMNS)
-    d = delinq.select("member_id", *OVERVIEW_DELINQUENCY_COLUMNS)
-    e = details.select("member_id", *OVERVIEW_RECORD_COLUMNS)
-    out = c.join(l, "member_id", "left").join(r, "loan_id", "left")
-    out = out.join(d, "member_id", "left").join(e, "member_id", "left")
+    tables = [
+        table.select(key, *columns)
+        for table, (_, key, columns) in zip((customers, loans, repayments, delinq, details), OVERVIEW_TABLES)
+    ]
+    out = tables[0]
+    for table, (_, key, _) in zip(tables[1:], OVERVIEW_TABLES[1:]):
+        out = out.join(table, key, "left")
     return out.select(*OVERVIEW_COLUMNS)
 
 
 def overview_sql(database: str) -> str:
     """The same overview in SQL over the published catalog tables, for the
     persistent view that is recomputed on every read."""
-    db = f"`{database}`"
-    cols = ", ".join(
-        ["l.loan_id"]
-        + [f"c.{x}" for x in OVERVIEW_CUSTOMER_COLUMNS]
-        + [f"l.{x}" for x in OVERVIEW_LOAN_COLUMNS]
-        + [f"r.{x}" for x in OVERVIEW_REPAYMENT_COLUMNS]
-        + [f"d.{x}" for x in OVERVIEW_DELINQUENCY_COLUMNS]
-        + [f"e.{x}" for x in OVERVIEW_RECORD_COLUMNS]
-    )
-    return (
-        f"SELECT {cols} FROM {db}.customer c "
-        f"LEFT JOIN {db}.loan l ON c.member_id = l.member_id "
-        f"LEFT JOIN {db}.loan_repayment r ON l.loan_id = r.loan_id "
-        f"LEFT JOIN {db}.loan_defaulter_deling d ON c.member_id = d.member_id "
-        f"LEFT JOIN {db}.loan_defaulter_detail_records_enq e ON c.member_id = e.member_id"
-    )
+    parts = [
+        (f"(SELECT {', '.join((key, *columns))} FROM `{database}`.{name})", key) for name, key, columns in OVERVIEW_TABLES
+    ]
+    joins = "".join(f" LEFT JOIN {table} USING ({key})" for table, key in parts[1:])
+    return f"SELECT {', '.join(OVERVIEW_COLUMNS)} FROM {parts[0][0]}{joins}"

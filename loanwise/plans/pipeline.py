@@ -155,15 +155,3 @@ def catalog_row_counts(spark: SparkSession, database: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def quarantine_tables(frames: LoanFrames) -> dict[str, DataFrame]:
-    return quality.quarantine(
-        {
-            "customers": frames.customers_clean,
-            "delinquencies": frames.delinquencies_clean,
-            "record_details": frames.record_details_clean,
-        },
-        frames.bad_members,
-        heavy=frames.heavy_members,
-    )

@@ -25,39 +25,6 @@ KEY_ATTRIBUTES = (
 # Separator placed between the non-NULL key attributes before hashing.
 KEY_SEPARATOR = "||"
 
-# Raw customer extract: (output name, input column or None for derived values).
-RAW_CUSTOMER_COLUMNS = (
-    "member_id",
-    "emp_title",
-    "emp_length",
-    "home_ownership",
-    "annual_inc",
-    "addr_state",
-    "zip_code",
-    "country",
-    "grade",
-    "sub_grade",
-    "verification_status",
-    "tot_hi_cred_lim",
-    "application_type",
-    "annual_inc_joint",
-    "verification_status_joint",
-)
-
-RAW_LOAN_COLUMNS = (
-    "loan_id",
-    "member_id",
-    "loan_amnt",
-    "funded_amnt",
-    "term",
-    "int_rate",
-    "installment",
-    "issue_d",
-    "loan_status",
-    "purpose",
-    "title",
-)
-
 RAW_REPAYMENT_COLUMNS = (
     "loan_id",
     "total_rec_prncp",
@@ -81,52 +48,8 @@ RAW_DEFAULTER_COLUMNS = (
     "mths_since_last_record",
 )
 
-# Cleaned customers: (cleaned name, source column in the wide extract, type).
-CUSTOMER_FIELDS = (
-    ("member_id", "member_id", "string"),
-    ("emp_title", "emp_title", "string"),
-    ("emp_length", "emp_length", "string"),
-    ("home_ownership", "home_ownership", "string"),
-    ("annual_income", "annual_inc", MONEY),
-    ("address_state", "addr_state", "string"),
-    ("address_zipcode", "zip_code", "string"),
-    ("address_country", None, "string"),
-    ("grade", "grade", "string"),
-    ("sub_grade", "sub_grade", "string"),
-    ("verification_status", "verification_status", "string"),
-    ("total_high_credit_limit", "tot_hi_cred_lim", MONEY),
-    ("application_type", "application_type", "string"),
-    ("join_annual_income", "annual_inc_joint", MONEY),
-    ("verification_status_joint", "verification_status_joint", "string"),
-)
-
 CUSTOMER_COUNTRY = "USA"
 
-LOAN_FIELDS = (
-    ("loan_id", "id", "bigint"),
-    ("member_id", "member_id", "string"),
-    ("loan_amount", "loan_amnt", MONEY),
-    ("funded_amount", "funded_amnt", MONEY),
-    ("loan_term_months", "term", "string"),
-    ("interest_rate", "int_rate", MONEY),
-    ("monthly_installment", "installment", MONEY),
-    ("issue_date", "issue_d", "string"),
-    ("loan_status", "loan_status", "string"),
-    ("loan_purpose", "purpose", "string"),
-    ("loan_title", "title", "string"),
-)
-
-REPAYMENT_FIELDS = (
-    ("loan_id", "id", "bigint"),
-    ("total_principal_received", "total_rec_prncp", MONEY),
-    ("total_interest_received", "total_rec_int", MONEY),
-    ("total_late_fee_received", "total_rec_late_fee", MONEY),
-    ("total_payment_received", "total_pymnt", MONEY),
-    ("last_payment_amount", "last_pymnt_amnt", MONEY),
-    ("last_payment_date", "last_pymnt_d", "string"),
-    ("next_payment_date", "next_pymnt_d", "string"),
-)
-
 # Loan fields that must be present; a row missing any of them is dropped.
 REQUIRED_LOAN_INPUTS = (
     "loan_amnt",
@@ -227,8 +150,6 @@ RECORD_DETAILS_SCHEMA = (
     ("inq_last_6mths", "int"),
 )
 
-MEMBER_SCHEMA = (("member_id", "string"),)
-
 # Datasets of the output zones, relative to the output root. Cleaned datasets are
 # published twice, as ``<name>_parquet`` and ``<name>_csv``.
 RAW_CUSTOMERS = "raw/customers_csv"
@@ -270,7 +191,3 @@ OVERVIEW_TABLE = "customers_loan"
 def ddl(schema) -> str:
     """Render a (name, type) tuple list as a Spark DDL column list."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema)
-
-
-def names(schema) -> list[str]:
-    return [name for name, _ in schema]

@@ -96,20 +96,21 @@ def register_external_table(spark: SparkSession, name: str, schema, path: str) -
     )
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table through the catalog."""
-    return spark.table(name)
-
-
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace a persistent view; it is recomputed on every read."""
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {query}")
 
 
-def materialize_table(df: DataFrame, name: str, replace: bool = True) -> None:
-    """Store a snapshot of ``df`` as a managed table, replacing only that table."""
-    df.write.mode("overwrite" if replace else "errorifexists").saveAsTable(name)
+def materialize_table(df: DataFrame, name: str) -> None:
+    """Store a snapshot of ``df`` as a managed table, replacing only that table's rows.
 
-
-def register_temp_view(df: DataFrame, name: str) -> None:
-    df.createOrReplaceTempView(name)
+    The table exists before its rows are written, so a stop within the write leaves
+    no files without a table, and the next run overwrites them.
+    """
+    spark = df.sparkSession
+    wanted = [(f.name, f.dataType) for f in df.schema]
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] != wanted:
+        spark.sql(f"DROP TABLE {quote(name)}")
+    columns = ", ".join(f"`{column}` {kind.simpleString()}" for column, kind in wanted)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({columns}) USING parquet")
+    df.write.insertInto(name, overwrite=True)

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanwise.operators import joins
 from loanwise.plans.frames import LoanFrames
@@ -59,3 +60,35 @@ def test_overview_view_equals_dataframe_overview(spark, fresh_root):
     expected = sorted(spark_rows(frame), key=repr)
     assert sorted(spark_rows(view), key=repr) == expected
     assert sorted(spark_rows(snapshot), key=repr) == expected
+
+
+def test_snapshot_table_survives_a_stopped_write(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lw_snapshot")
+    catalog.materialize_table(spark.range(3), "lw_snapshot.t")
+    stop = F.when(F.col("id") >= 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long")
+    with pytest.raises(Exception, match="stopped"):
+        catalog.materialize_table(spark.range(5).select(stop.alias("id")), "lw_snapshot.t")
+    catalog.materialize_table(spark.range(7), "lw_snapshot.t")
+    assert spark.table("lw_snapshot.t").count() == 7
+    catalog.materialize_table(spark.range(2).selectExpr("id", "'x' AS name"), "lw_snapshot.t")
+    assert spark.table("lw_snapshot.t").columns == ["id", "name"]
+
+
+def test_overview_rows_by_hand(spark):
+    """Repeated keys multiply rows, a missing partner leaves NULLs, in the frame and in the view's SQL."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS lw_by_hand")
+    keys = {"customer": [("m1", None), ("m2", None)], "loan": [("m1", 1), ("m1", 2)], "loan_repayment": [(None, 1), (None, 1)],
+            "loan_defaulter_deling": [("m1", None)], "loan_defaulter_detail_records_enq": [("m2", None), ("m2", None)]}
+    frames = []
+    for name, key, columns in joins.OVERVIEW_TABLES:
+        rows = spark.createDataFrame(keys[name], "member_id string, loan_id long")
+        extra = [F.lit(f"{name}.{c}").alias(c) for c in columns if c != "loan_id"]
+        frames.append(rows.select("member_id", "loan_id", *extra))
+        catalog.materialize_table(frames[-1], f"lw_by_hand.{name}")
+    expected = [
+        ("m1", 1, True, True, False), ("m1", 1, True, True, False), ("m1", 2, False, True, False),
+        ("m2", None, False, False, True), ("m2", None, False, False, True),
+    ]
+    for table in (joins.customer_loan_overview(*frames), spark.sql(joins.overview_sql("lw_by_hand"))):
+        found = [(r.member_id, r.loan_id, r.last_payment_date is not None, r.delinq_amnt is not None, r.pub_rec is not None) for r in table.collect()]
+        assert sorted(found, key=str) == sorted(expected, key=str)
