@@ -13,14 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from loanwise.operators import cleaning, entities, servicing
 from loanwise.streaming import changelog
 
-# Lateness allowed for re-sent extract rows: the span of one delivery quarter.
-EXTRACT_REDELIVERY_SPAN = "120 days"
-
 # Lateness after which a day's update counts are final.
 DAILY_COUNT_LATENESS = "2 days"
 
@@ -75,13 +73,32 @@ def stream_clean_loans(spark: SparkSession, rows: DataFrame, folder: str) -> Dat
     return spark.read.schema(cleaned.schema).parquet(f"{folder}/data")
 
 
-def stream_dedup(spark: SparkSession, rows: DataFrame, folder: str, span: str = EXTRACT_REDELIVERY_SPAN) -> DataFrame:
-    """Pass each (id, batch_id) on once. Copies share ``extract_ts``, so the key
-    includes it and the watermark evicts keys older than ``span``; state stays
-    bounded by the delivery span."""
-    unique = rows.withWatermark("extract_ts", span).dropDuplicates(["id", "batch_id", "extract_ts"])
-    _append_files(unique, folder, "extract_dedup")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/data")
+def stream_dedup(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Pass each (id, batch_id) on once, however late a row comes.
+
+    The sink itself remembers what was passed on: it is partitioned by micro-batch and
+    delivery, and a micro-batch reads only the ids of the deliveries that it brings. A
+    replayed micro-batch overwrites its own partition.
+    """
+    sink, schema = f"{folder}/data", StructType([*rows.schema.fields]).add("epoch", "long")
+
+    def passed_on(session: SparkSession) -> DataFrame:
+        try:
+            return session.read.schema(schema).option("basePath", sink).parquet(f"{sink}/epoch=*")
+        except AnalysisException:
+            return session.createDataFrame([], schema)
+
+    def add_new(batch: DataFrame, epoch: int) -> None:
+        deliveries = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
+        inside = F.col("batch_id").isin(deliveries) | (F.col("batch_id").isNull() & F.lit(None in deliveries))
+        known = passed_on(batch.sparkSession).where(inside & (F.col("epoch") != epoch)).select("id", "batch_id").alias("known")
+        same = F.col("new.id").eqNullSafe(F.col("known.id")) & F.col("new.batch_id").eqNullSafe(F.col("known.batch_id"))
+        new = batch.dropDuplicates(["id", "batch_id"]).alias("new").join(known, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("batch_id").parquet(f"{sink}/epoch={epoch}")
+
+    query = rows.writeStream.foreachBatch(add_new).option("checkpointLocation", _checkpoint(folder))
+    _run(query.trigger(availableNow=True).queryName("extract_dedup").start())
+    return passed_on(spark).select(*rows.columns)
 
 
 def stream_duplicate_members(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

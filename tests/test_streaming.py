@@ -107,3 +107,16 @@ def test_repayment_stream_upsert_equals_snapshot(spark, scratch, extract, update
                                        tempfile.mkdtemp(dir=scratch))
     applicable = servicing.applicable_repayment_updates(versions.latest_status(updates))
     assert _same(out, servicing.merge_repayments(repayments, applicable))
+
+
+def test_dedup_keeps_rows_that_come_months_late(spark, scratch):
+    import datetime as dt
+
+    schema = "id long, batch_id string, extract_ts timestamp"
+    source, folder = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    day = lambda month: dt.datetime(2019, month, 1)
+    found = None
+    for rows in ([(1, "b12", day(12)), (1, "b12", day(12))], [(2, "b01", day(1)), (1, "b12", day(12)), (None, None, None)], [(2, "b01", day(1)), (None, None, None)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        found = jobs.stream_dedup(spark, spark.readStream.schema(schema).parquet(source), folder)
+    assert sorted(((r.id, r.batch_id) for r in found.collect()), key=str) == [(1, "b12"), (2, "b01"), (None, None)]
