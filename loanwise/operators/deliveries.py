@@ -19,9 +19,6 @@ from pyspark.sql.utils import AnalysisException
 
 from loanwise.operators.versions import latest_by
 
-# A batch list is delivery metadata: one entry per weekly delivery.
-MAX_BATCHES = 100_000
-
 
 def applied_batches(spark: SparkSession, target: str) -> set[str]:
     try:
@@ -33,9 +30,7 @@ def applied_batches(spark: SparkSession, target: str) -> set[str]:
 
 def pending_batches(spark: SparkSession, extract: DataFrame, target: str) -> list[str]:
     """Batches of ``extract`` not yet applied to ``target``, in ascending order."""
-    names = extract.select("batch_id").distinct().limit(MAX_BATCHES + 1).collect()
-    if len(names) > MAX_BATCHES:
-        raise ValueError(f"more than {MAX_BATCHES} delivery batches in one extract")
+    names = extract.select("batch_id").distinct().collect()  # one name for each delivery
     done = applied_batches(spark, target)
     return sorted(r.batch_id for r in names if r.batch_id not in done)
 
@@ -65,8 +60,11 @@ def apply_batches(spark: SparkSession, extract: DataFrame, target: str) -> list[
 def current_table(spark: SparkSession, target: str, columns, schema=None) -> DataFrame:
     """The target after all applied batches: per id, its row of the greatest
     applied batch. Empty (with ``schema``) when no batch has been applied."""
+    reader = spark.read.option("basePath", f"{target}/applied")
+    if schema is not None:
+        reader = reader.schema(schema)  # else a batch named 007 would be read as the number 7
     try:
-        applied = spark.read.option("basePath", f"{target}/applied").parquet(f"{target}/applied")
+        applied = reader.parquet(f"{target}/applied")
     except AnalysisException:
         if schema is None:
             raise

@@ -73,14 +73,3 @@ def split_repayments(keyed: DataFrame) -> DataFrame:
 def split_defaulters(keyed: DataFrame) -> DataFrame:
     """Raw credit-history extract: the declared delinquency and record columns."""
     return keyed.select(*RAW_DEFAULTER_COLUMNS)
-
-
-def split_entities(extract: DataFrame) -> dict[str, DataFrame]:
-    """Key the extract and split it into the four raw entity extracts."""
-    keyed = add_member_key(extract)
-    return {
-        "customers": split_customers(keyed),
-        "loans": split_loans(keyed),
-        "repayments": split_repayments(keyed),
-        "defaulters": split_defaulters(keyed),
-    }

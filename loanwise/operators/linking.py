@@ -25,6 +25,8 @@ recomputes one round at most.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,6 @@ from loanwise.functions import member_key
 from loanwise.schemas import KEY_ATTRIBUTES
 
 MIN_FILLED = 5
-MAX_ROUNDS = 100
 
 # Loan ids are shifted into [0, 2^64) and written with 20 digits so that text
 # order equals numeric order; hubs sort after every loan id.
@@ -144,7 +145,7 @@ def is_star_forest(edges: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, work: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, work: str) -> DataFrame:
     """``(node, label)`` with the smallest node of each component as its label.
 
     ``work`` is a folder for the rounds' edge sets.
@@ -153,14 +154,12 @@ def connected_components(edges: DataFrame, work: str, max_rounds: int = MAX_ROUN
     current = _normalized(edges)
     current.write.mode("overwrite").parquet(f"{work}/round=0")
     current = spark.read.parquet(f"{work}/round=0")
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         nxt = _normalized(small_star(large_star(current)))
         nxt.write.mode("overwrite").parquet(f"{work}/round={k}")
         current = spark.read.parquet(f"{work}/round={k}")
         if is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # After convergence every edge joins a node to its component's smallest node.
     labels = current.select(F.col("a").alias("node"), F.col("b").alias("label"))
     centers = current.select(F.col("b").alias("node"), F.col("b").alias("label"))

@@ -34,10 +34,6 @@ GRADE_CUTOFFS = (
 
 PARAMETERS = POINT_LEVELS + GRADE_CUTOFFS
 
-# Largest number of parameter sets a policy table may hold; it is configuration,
-# not data, so a larger table is rejected rather than broadcast or collected.
-MAX_POLICIES = 1000
-
 
 @dataclass(frozen=True)
 class ScoringPolicy:
@@ -118,16 +114,12 @@ def policy_check(policies: DataFrame) -> DataFrame:
 def load_policies(policies: DataFrame, typo_fixes: bool = False) -> dict[str, ScoringPolicy]:
     """Read a policy table into ``{policy_name: ScoringPolicy}``.
 
-    The table is configuration of bounded size (at most ``MAX_POLICIES`` sets of
-    11 values); it is validated first, and an invalid set is an error.
+    The table is configuration: 11 values for each set. Every complete set is read,
+    whatever the order of its values; ``policy_check`` reports unusual orders and the
+    incomplete sets, which cannot be scored.
     """
-    checks = policy_check(policies).limit(MAX_POLICIES + 1).collect()
-    if len(checks) > MAX_POLICIES:
-        raise ValueError(f"a policy table may hold at most {MAX_POLICIES} parameter sets")
-    invalid = sorted(r.policy_name for r in checks if not r.valid)
-    if invalid:
-        raise ValueError(f"invalid scoring policies: {invalid}")
-    rows = policies.select("policy_name", "param_name", "param_value").collect()
+    complete = policy_check(policies).where("complete").select("policy_name")
+    rows = policies.join(complete, "policy_name", "left_semi").select("policy_name", "param_name", "param_value").collect()
     params: dict[str, dict[str, int]] = {}
     for r in rows:
         params.setdefault(r.policy_name, {})[r.param_name] = int(r.param_value)

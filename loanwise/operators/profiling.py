@@ -8,15 +8,6 @@ from pyspark.sql import functions as F
 from loanwise.schemas import KEY_ATTRIBUTES
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def distinct_key_count(df: DataFrame, key: str) -> DataFrame:
-    """Exact number of distinct non-NULL keys."""
-    return df.agg(F.count_distinct(key).alias("distinct_keys"))
-
-
 def duplicate_key_report(counts: DataFrame, key: str = "member_id") -> DataFrame:
     """Keys with more than one row and their counts, largest first, ties by key."""
     return (

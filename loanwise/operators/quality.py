@@ -42,13 +42,6 @@ def union_keys(*frames: DataFrame, key: str = KEY) -> DataFrame:
     return reduce(DataFrame.unionByName, [f.select(key) for f in frames])
 
 
-def bad_members(customers: DataFrame, delinq: DataFrame, details: DataFrame, key: str = KEY) -> DataFrame:
-    """Distinct keys that repeat in any of the three tables."""
-    return union_keys(
-        duplicate_keys(customers, key), duplicate_keys(delinq, key), duplicate_keys(details, key), key=key
-    ).distinct()
-
-
 def heavy_keys(counts: DataFrame, key: str = KEY, limit: int = HEAVY_KEY_SHARE_LIMIT) -> DataFrame:
     """Keys whose count is at least ``1/limit`` of the total; at most ``limit`` rows.
 

@@ -160,8 +160,9 @@ def test_policy_table_check_and_load(spark):
         "x": (False, False, False, False),
     }
     assert load_policies(spark.createDataFrame(good, schema)) == {"p": STANDARD}
-    with pytest.raises(ValueError):
-        load_policies(table)
+    # Every complete set is scored, in whatever order its values are.
+    assert load_policies(table).keys() == {"p", "u"}
+    assert load_policies(table)["u"].bad_grade_pts == 1000
 
 
 def test_reason_codes_rank_weighted_losses(spark):

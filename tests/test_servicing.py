@@ -97,6 +97,15 @@ def test_incremental_merge_resumes_and_replays(spark, scratch):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_batch_names_stay_text(spark, scratch):
+    target = tempfile.mkdtemp(dir=scratch)
+    extract = spark.createDataFrame([(1, "a", "007"), (2, "b", "010")], "id long, v string, batch_id string")
+    assert deliveries.apply_batches(spark, extract, target) == ["007", "010"]
+    assert sorted(map(tuple, deliveries.current_table(spark, target, extract.columns, extract.schema).collect())) == [
+        (1, "a", "007"), (2, "b", "010")
+    ]
+
+
 def test_range_scan_history_equals_window_history(spark, scratch):
     from loanwise.operators.history import status_versions
     from loanwise.sources.tables import read_status_updates
