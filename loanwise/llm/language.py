@@ -31,6 +31,8 @@ PIECE_BYTES = 10
 WORD_BYTES = 32
 #: Added to every count, so that no piece is impossible.
 SMOOTHING = 0.1
+#: Different words cut in one numpy step.
+AT_ONCE = 10_000
 #: Words whose probabilities a task keeps at hand.
 REMEMBERED = 500_000
 UNKNOWN = "und"
@@ -127,7 +129,9 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[p
         language = np.searchsorted(model.languages, batch.column("lang").to_pylist())[words.rows()]
         seen = np.bincount(which * len(model.languages) + language, minlength=len(places) * len(model.languages))
         parts, owner = _cut(words, places)
-        total += Lattice(parts, model.pieces).expected(chances, seen.reshape(len(places), -1)[owner])
+        weights = seen.reshape(len(places), -1)[owner]
+        for k in range(0, len(parts), AT_ONCE):
+            total += Lattice(parts[k : k + AT_ONCE], model.pieces).expected(chances, weights[k : k + AT_ONCE])
     piece, language = np.nonzero(total)
     yield pa.RecordBatch.from_pydict({"piece": piece, "language": language, "n": total[piece, language]})
 
@@ -157,10 +161,11 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
             new = ~np.isin(hashes, known)
             if new.any():
                 parts, owner = _cut(words, places[new])
-                lattice = Lattice(parts, model.pieces)
-                part_logs = np.log(lattice.forward(chances)[lattice.sizes, np.arange(len(parts))])
-                new_logs = np.zeros((new.sum(), part_logs.shape[1]))
-                np.add.at(new_logs, owner, part_logs)
+                new_logs = np.zeros((new.sum(), len(model.languages)))
+                for k in range(0, len(parts), AT_ONCE):
+                    lattice = Lattice(parts[k : k + AT_ONCE], model.pieces)
+                    part_logs = np.log(lattice.forward(chances)[lattice.sizes, np.arange(len(lattice.sizes))])
+                    np.add.at(new_logs, owner[k : k + AT_ONCE], part_logs)
                 order = np.argsort(known := np.r_[known, hashes[new]])
                 known, logs = known[order], np.vstack([logs, new_logs])[order]
             each = logs[np.searchsorted(known, hashes)][which]
