@@ -67,47 +67,54 @@ class Lattice:
 
     def __init__(self, words: list[bytes], pieces: np.ndarray):
         self.sizes = np.array([len(w) for w in words])
-        self.begin = np.cumsum(self.sizes) - self.sizes
+        begin = np.cumsum(self.sizes) - self.sizes
         data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64)
         roll, at = RollingHash(mix(data + np.uint64(1))), np.arange(len(data))
-        room = np.repeat(self.begin + self.sizes, self.sizes) - at
-        # ids[k - 1, i]: the piece of k bytes that starts at byte i, or the number of pieces if there is none.
-        self.ids = np.full((PIECE_BYTES, len(data)), len(pieces))
+        word = np.repeat(np.arange(len(words)), self.sizes)
+        place = (at - begin[word]).astype(np.uint8)
+        room = self.sizes[word] - place
+        # Most strings are no pieces; the leading bits of their hashes already tell.
+        leading = np.zeros(1 << 20, bool)
+        leading[pieces >> np.uint64(44)] = True
+        # cuts[k - 1][i]: the words that have a piece of k bytes at byte i, and these pieces.
+        self.cuts = []
         for k in range(1, PIECE_BYTES + 1):
-            fits = np.flatnonzero(room >= k)
-            hashes = roll(fits, fits + k)
-            found = np.minimum(np.searchsorted(pieces, hashes), len(pieces) - 1)
-            self.ids[k - 1, fits] = np.where(pieces[found] == hashes, found, len(pieces))
+            starts = np.flatnonzero(room >= k)
+            hashes = roll(starts, starts + k)
+            likely = leading[hashes >> np.uint64(44)]
+            starts, hashes = starts[likely], hashes[likely]
+            ids = np.minimum(np.searchsorted(pieces, hashes), len(pieces) - 1)
+            real = pieces[ids] == hashes
+            starts, ids = starts[real], ids[real]
+            order = np.argsort(place[starts], kind="stable")
+            edges = np.cumsum(np.bincount(place[starts], minlength=self.sizes.max()))[:-1]
+            self.cuts.append(list(zip(np.split(word[starts[order]], edges), np.split(ids[order], edges))))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """Row j, word w: the probability of the first j bytes of w in each language."""
         sums = np.zeros((self.sizes.max() + 1, len(self.sizes), chances.shape[1]))
         sums[0] = 1
         for j in range(1, len(sums)):
-            live = np.flatnonzero(self.sizes >= j)
             for k in range(1, min(j, PIECE_BYTES) + 1):
-                sums[j, live] += sums[j - k, live] * chances[self.ids[k - 1, self.begin[live] + j - k]]
+                words, ids = self.cuts[k - 1][j - k]
+                sums[j, words] += sums[j - k, words] * chances[ids]
         return sums
 
     def expected(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece occurs in words seen ``weights`` times, averaged over all ways to cut them."""
         before, n = self.forward(chances), len(self.sizes)
-        total = before[self.sizes, np.arange(n)]
         after = np.zeros((self.sizes.max() + PIECE_BYTES + 1, n, chances.shape[1]))
-        after[self.sizes, np.arange(n)] = weights / total
-        counts = np.zeros_like(chances)
+        after[self.sizes, np.arange(n)] = weights / before[self.sizes, np.arange(n)]
+        pieces, shares = [], []
         for i in range(self.sizes.max() - 1, -1, -1):
-            live = np.flatnonzero(self.sizes > i)
             for k in range(1, PIECE_BYTES + 1):
-                ids = self.ids[k - 1, self.begin[live] + i]
-                real = ids < len(chances) - 1
-                rows, ids = live[real], ids[real]
-                share = chances[ids] * after[i + k, rows]
-                after[i, rows] += share
-                share *= before[i, rows]
-                for language in range(chances.shape[1]):
-                    counts[:, language] += np.bincount(ids, share[:, language], len(counts))
-        return counts
+                words, ids = self.cuts[k - 1][i]
+                share = chances[ids] * after[i + k, words]
+                after[i, words] += share
+                pieces.append(ids)
+                shares.append(share * before[i, words])
+        pieces, shares = np.concatenate(pieces), np.concatenate(shares)
+        return np.column_stack([np.bincount(pieces, share, len(chances)) for share in shares.T])
 
 
 def _cut(words, places: np.ndarray) -> tuple[list[bytes], np.ndarray]:
