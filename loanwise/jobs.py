@@ -40,10 +40,11 @@ JOB_NAMES = (
     "borrower_link_components",
     # servicer feed
     "status_updates_dedup", "loan_status_latest", "orphan_status_updates", "update_lag_report",
-    "status_history_scd2", "status_roll_rates", "loan_status_upsert", "repayment_snapshot_upsert",
+    "servicer_data_quality", "status_history_scd2", "status_roll_rates", "loan_status_upsert", "repayment_snapshot_upsert",
     "rescore_after_updates", "score_changes",
     # deliveries
     "extract_lines_typed", "extract_lines_validated", "extract_lines_rejects", "extract_incremental_merge",
+    "delivered_lines_scoring",
     # streaming
     "extract_stream_clean_loans", "extract_stream_dedup", "duplicate_member_stream_alerts",
     "status_stream_latest", "status_stream_daily_counts", "status_stream_watermarked_counts",

@@ -1,158 +1,58 @@
-"""Status versions of each loan from the servicer feed, without a per-loan window.
+"""Status versions of each loan from the servicer feed.
 
 Consecutive updates of a loan (by event time, then update id) with the same
-status form one version. A window partitioned by loan would sort every update
-of a loan in one task; a loan with a large share of the feed would then hold up
-the whole job. Instead:
-
-1. The feed is range-partitioned on (loan, event time, update id), so a busy
-   loan is split across several partitions, and each partition is sorted.
-2. One pass over each partition (``mapInPandas``) numbers the versions locally,
-   treating the partition's first row as a new version.
-3. A one-row summary per partition (the number of partitions is a setting, so
-   this is bounded) tells how each partition continues the previous one; the
-   driver turns that into a carry table: the version offset for the first loan
-   of each partition, and whether its first row really starts a version.
-4. The carry table is broadcast and applied; versions are then aggregated, and
-   each is joined to its successor on (loan, version number), a key that never
-   concentrates on one task.
+status form one version. A window over whole loans would sort every update of a
+loan in one task, and one loan can hold a large share of the feed. So changes are
+counted within each loan and day, and one summary row per loan and day carries
+the version number from day to day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanwise.operators.versions import status_updates_dedup
 
-SCAN_SCHEMA = (
-    "pid int, seq long, loan_id long, update_id long, update_ts timestamp, loan_status string, local_ver int"
-)
-
-
-def _local_versions_fn():
-    """The per-partition scan. It is built as a closure so that Spark ships the
-    function itself to the Python workers, which need not have this package
-    installed."""
-
-    def local_versions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Number versions within one sorted partition; its first row starts one."""
-        prev_loan, prev_status, ver, seq = None, None, 0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vers, seqs = [], []
-            for loan, status in zip(pdf["loan_id"].tolist(), pdf["loan_status"].tolist()):
-                if loan != prev_loan:
-                    ver = 1
-                elif status != prev_status:
-                    ver += 1
-                vers.append(ver)
-                seqs.append(seq)
-                seq += 1
-                prev_loan, prev_status = loan, status
-            out = pdf[["pid", "loan_id", "update_id", "update_ts", "loan_status"]].copy()
-            out.insert(1, "seq", seqs)
-            out["local_ver"] = pd.Series(vers, dtype="int32").values
-            yield out
-
-    return local_versions
 
-
-def _carry(summaries) -> list[tuple[int, int, int, bool]]:
-    """(pid, first loan, version offset, first row starts a version) per partition."""
-    rows = []
-    prev_loan, prev_status, prev_ver = None, None, 0
-    for s in sorted(summaries, key=lambda r: r.pid):
-        same = s.first_loan == prev_loan
-        starts = (not same) or s.first_status != prev_status
-        offset = (prev_ver - (0 if starts else 1)) if same else 0
-        rows.append((s.pid, s.first_loan, offset, starts))
-        last_ver = s.last_ver + (offset if s.last_loan == s.first_loan else 0)
-        prev_loan, prev_status, prev_ver = s.last_loan, s.last_status, last_ver
-    return rows
-
-
-def status_versions(updates: DataFrame, work: str, partitions: int | None = None) -> DataFrame:
+def status_versions(updates: DataFrame) -> DataFrame:
     """``(loan_id, version_no, loan_status, valid_from, valid_to, is_current,
-    updates)``; ``work`` is a folder for the scanned partitions."""
-    spark = updates.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    updates)``, one row per version; updates without a status are left out."""
     rows = status_updates_dedup(updates).where(F.col("loan_status").isNotNull()).select(
-        "loan_id", "update_id", "update_ts", "loan_status"
+        "loan_id", "update_id", "update_ts", "loan_status", F.to_date("update_ts").alias("day")
     )
-    order = ["loan_id", "update_ts", "update_id"]
-    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    scanned = ranged.withColumn("pid", F.spark_partition_id()).mapInPandas(_local_versions_fn(), SCAN_SCHEMA)
-    scanned.write.mode("overwrite").parquet(f"{work}/scan")
-    scanned = spark.read.parquet(f"{work}/scan")
-
-    last = F.max_by(F.struct("loan_id", "loan_status", "local_ver"), "seq")
-    first = F.min_by(F.struct("loan_id", "loan_status"), "seq")
-    summary = scanned.groupBy("pid").agg(first.alias("f"), last.alias("l")).select(
-        "pid",
-        F.col("f.loan_id").alias("first_loan"),
-        F.col("f.loan_status").alias("first_status"),
-        F.col("l.loan_id").alias("last_loan"),
-        F.col("l.loan_status").alias("last_status"),
-        F.col("l.local_ver").alias("last_ver"),
-    )
-    carry = spark.createDataFrame(
-        _carry(summary.collect()), "pid int, first_loan long, offset int, first_starts boolean"
+    order = Window.partitionBy("loan_id", "day").orderBy("update_ts", "update_id")
+    changed = F.coalesce(F.lag("loan_status").over(order) != F.col("loan_status"), F.lit(False))
+    rows = rows.withColumn("changed", changed.cast("int")).withColumn("changes", F.sum("changed").over(order))
+
+    place = F.struct("update_ts", "update_id")
+    days = rows.groupBy("loan_id", "day").agg(
+        F.min_by("loan_status", place).alias("first"),
+        F.max_by("loan_status", place).alias("last"),
+        F.sum("changed").alias("in_day"),
     )
-    fixed = scanned.join(F.broadcast(carry), "pid").select(
-        "loan_id",
-        "update_id",
-        "update_ts",
-        "loan_status",
-        F.when(F.col("loan_id") == F.col("first_loan"), F.col("local_ver") + F.col("offset"))
-        .otherwise(F.col("local_ver"))
-        .alias("version_no"),
+    by_day = Window.partitionBy("loan_id").orderBy("day")
+    starts = F.coalesce(F.lag("last").over(by_day) != F.col("first"), F.lit(True)).cast("int")
+    days = days.withColumn("starts", starts).select(
+        "loan_id", "day", (F.sum(F.col("starts") + F.col("in_day")).over(by_day) - F.col("in_day")).alias("before")
     )
-    versions = fixed.groupBy("loan_id", "version_no").agg(
-        F.min(F.struct("update_ts", "update_id", "loan_status")).alias("__first"),
+
+    versions = rows.join(days, ["loan_id", "day"]).groupBy(
+        "loan_id", (F.col("before") + F.col("changes")).cast("int").alias("version_no")
+    ).agg(
+        F.min(F.struct("update_ts", "update_id", "loan_status")).alias("start"),
         F.count(F.lit(1)).alias("updates"),
-    ).select(
-        "loan_id",
-        "version_no",
-        F.col("__first.loan_status").alias("loan_status"),
-        F.col("__first.update_ts").alias("valid_from"),
-        "updates",
     )
+    # Each version meets its successor by number, so a loan with many versions stays spread out.
     successor = versions.select(
-        "loan_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+        "loan_id", (F.col("version_no") - 1).alias("version_no"), F.col("start.update_ts").alias("valid_to")
     )
-    out = versions.join(successor, ["loan_id", "version_no"], "left")
-    return out.select(
+    return versions.join(successor, ["loan_id", "version_no"], "left").select(
         "loan_id",
-        F.col("version_no").cast("int"),
-        "loan_status",
-        "valid_from",
+        "version_no",
+        F.col("start.loan_status").alias("loan_status"),
+        F.col("start.update_ts").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
         "updates",
     )
-
-
-# Largest number of updates of one loan that a single task sorts for the window
-# form; a busier loan switches the history to the range-partitioned scan.
-MAX_UPDATES_PER_TASK = 5_000_000
-
-
-def status_history(updates: DataFrame, work: str, max_per_task: int = MAX_UPDATES_PER_TASK) -> DataFrame:
-    """Status versions, choosing the plan from the data: the window form while no
-    loan has more than ``max_per_task`` updates, else :func:`status_versions`.
-
-    The busiest loan is found with one partial aggregation; both forms return
-    the same rows.
-    """
-    from loanwise.operators import servicing
-
-    rows = status_updates_dedup(updates).where(F.col("loan_status").isNotNull())
-    busiest = rows.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if busiest is None or busiest <= max_per_task:
-        return servicing.status_history(updates)
-    return status_versions(updates, work)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanwise.operators import deliveries as merge
+from loanwise.operators import servicing, versions
 from loanwise.plans.context import JobContext
+from loanwise.plans.frames import JOB_COLUMNS, LoanFrames
 from loanwise.plans.publish import publish_parquet
 from loanwise.sources import delivered_csv
-from loanwise.sources.tables import read_extract, read_extract_lines
+from loanwise.sources.tables import read_extract, read_extract_lines, read_followup_lines
 
 VALIDATED = "deliveries/validated_lines"
 REJECTED = "deliveries/rejected_lines"
@@ -37,6 +40,28 @@ def extract_lines_validated(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_parquet(ctx, valid, VALIDATED, "delivered_loans", schema)
 
 
+def delivered_lines_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores before and after the delivered lines of both deliveries replace or add
+    their loans; malformed lines are set aside with their reason.
+
+    Of several lines for one loan the last counts: later delivery, then file and
+    line. The loans on either side are stored once and scored from there.
+    """
+    ctx = JobContext.from_session(spark, source_dir)
+    deliveries = (read_extract_lines(spark, source_dir), read_followup_lines(spark, source_dir))
+    parsed = [delivered_csv.parse_lines(lines).withColumn("delivery", F.lit(i)) for i, lines in enumerate(deliveries)]
+    lines = publish_parquet(ctx, parsed[0].unionByName(parsed[1]), "deliveries/scored_lines")
+    publish_parquet(ctx, delivered_csv.rejected_lines(lines), "deliveries/scored_lines_rejected")
+
+    order = ["delivery", "file_name", "line_no", "line_id"]
+    delivered = versions.latest_by(lines.where("reason is null"), "id", order, JOB_COLUMNS).select(*JOB_COLUMNS)
+    current = versions.extract_latest_version(read_extract(spark, source_dir), JOB_COLUMNS)
+    before = publish_parquet(ctx, current, "deliveries/loans_before")
+    merged = before.join(delivered.select("id"), "id", "left_anti").unionByName(delivered)
+    after = publish_parquet(ctx, merged, "deliveries/loans_after")
+    return servicing.grade_moves(*[LoanFrames(loans, ctx.as_of).loan_scores for loans in (before, after)])
+
+
 def extract_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the extract's weekly batches, in order, as upserts into the loan
     table ``loan_extract_current`` kept under the output root; a rerun applies

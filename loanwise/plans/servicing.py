@@ -46,19 +46,19 @@ def update_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return servicing.update_lag_report(read_status_updates(spark, source_dir), read_extract(spark, source_dir))
 
 
-def _status_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    ctx = JobContext.from_session(spark, source_dir)
-    return history.status_history(read_status_updates(spark, source_dir), ctx.path("work/status_history"))
+def servicer_data_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which servicers send incomplete, repeated or ambiguous updates."""
+    return servicing.servicer_data_quality(read_status_updates(spark, source_dir))
 
 
 def status_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per period a loan's status held, from the servicer feed."""
-    return _status_versions(spark, source_dir)
+    return history.status_versions(read_status_updates(spark, source_dir))
 
 
 def status_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transitions between consecutive status versions."""
-    return servicing.roll_rates(_status_versions(spark, source_dir))
+    return servicing.roll_rates(history.status_versions(read_status_updates(spark, source_dir)))
 
 
 def _published(ctx: JobContext, frames: LoanFrames) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 EXTRACT = "loan_extract"
 STATUS_UPDATES = "status_updates"
 EXTRACT_LINES = "extract_lines"
+FOLLOWUP_LINES = "followup_lines"
 SCORING_POLICIES = "scoring_policies"
 
 
@@ -41,6 +42,11 @@ def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, EXTRACT_LINES)
 
 
+def read_followup_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw CSV text of the delivery after that of :func:`read_extract_lines`."""
+    return read_table(spark, source_dir, FOLLOWUP_LINES)
+
+
 def read_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scoring parameter sets, one row per policy and parameter."""
     return read_table(spark, source_dir, SCORING_POLICIES)

@@ -34,14 +34,11 @@ def test_no_python_in_any_report(spark, fresh_root):
         assert "CartesianProduct" not in plan, name
 
 
-def test_status_history_switches_to_the_scan_for_busy_loans(spark, scratch):
-    import tempfile
-
+def test_status_history_never_sorts_all_updates_of_a_loan(spark):
     from loanwise.operators import history
     from loanwise.sources.tables import read_status_updates
 
-    feed = read_status_updates(spark, data_dir("sf0.001"))
-    small = _plan(history.status_history(feed, tempfile.mkdtemp(dir=scratch)))
-    busy = _plan(history.status_history(feed, tempfile.mkdtemp(dir=scratch), max_per_task=1))
-    assert "Window" in small and "MapInPandas" not in small
-    assert "MapInPandas" not in busy and "Window" not in busy
+    plan = _plan(history.status_versions(read_status_updates(spark, data_dir("sf0.001"))))
+    assert not any(node in plan for node in PYTHON_NODES)
+    by_update = [line for line in plan.splitlines() if " Window " in line and "update_ts" in line]
+    assert by_update and all("day#" in line for line in by_update)

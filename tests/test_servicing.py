@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from loanwise.operators import deliveries, servicing, versions
+from loanwise.operators import deliveries, history, servicing, versions
 from loanwise.sources.tables import read_extract
 from tests.conftest import data_dir
 
@@ -39,7 +39,7 @@ def test_latest_status_ignores_arrival_and_breaks_ties_by_id(spark):
 
 
 def test_status_history_versions(spark):
-    rows = servicing.status_history(_updates(spark)).orderBy("loan_id", "version_no").collect()
+    rows = history.status_versions(_updates(spark)).orderBy("loan_id", "version_no").collect()
     got = [(r.loan_id, r.version_no, r.loan_status, r.updates, r.is_current) for r in rows]
     assert got == [
         (10, 1, "Current", 1, False),
@@ -50,7 +50,7 @@ def test_status_history_versions(spark):
     ]
     assert rows[0].valid_to == rows[1].valid_from and rows[2].valid_to is None
     rates = {(r.from_status, r.to_status): (r.transitions, r.loans) for r in
-             servicing.roll_rates(servicing.status_history(_updates(spark))).collect()}
+             servicing.roll_rates(history.status_versions(_updates(spark))).collect()}
     assert rates[("Current", "Late (16-30 days)")] == (1, 1)
     assert rates[("Fully Paid", "Charged Off")] == (1, 1)
 
@@ -106,22 +106,33 @@ def test_batch_names_stay_text(spark, scratch):
     ]
 
 
-def test_range_scan_history_equals_window_history(spark, scratch):
-    from loanwise.operators.history import status_versions
-    from loanwise.sources.tables import read_status_updates
-
-    feeds = [_updates(spark), read_status_updates(spark, data_dir("odd"))]
-    # Made-up feed where one loan holds a third of the updates.
+def test_history_of_a_busy_loan_equals_a_plain_reading(spark):
+    # Made-up feed where one loan holds a third of the updates, several at the same time.
     rows = [
-        (i, 1 if i % 3 == 0 else 2 + i, dt.datetime(2019, 1, 1) + dt.timedelta(minutes=(i * 7919) % 5000),
-         t(28), ["Current", "Late (16-30 days)", "Current", "Current"][(i * 31) % 4], None, None, None, None,
+        (i, 1 if i % 3 == 0 else 2 + i % 50, dt.datetime(2019, 1, 1) + dt.timedelta(minutes=(i * 7919) % 9000),
+         t(28), ["Current", "Late (16-30 days)", "Current", None][(i * 31 // 7) % 4], None, None, None, None,
          None, None, None, "s")
         for i in range(3000)
     ]
-    feeds.append(spark.createDataFrame(rows, UPD))
-    for feed in feeds:
-        for parts in (3, 16):
-            got = status_versions(feed, tempfile.mkdtemp(dir=scratch), parts)
-            assert sorted(map(tuple, got.collect()), key=repr) == sorted(
-                map(tuple, servicing.status_history(feed).collect()), key=repr
-            )
+    expected, last = [], None
+    for update_id, loan, at, _, status, *_ in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if status is None:
+            continue
+        if last is None or last[0] != loan or last[2] != status:
+            new = last is None or last[0] != loan
+            if not new:
+                last[4] = at
+            last = [loan, 1 if new else last[1] + 1, status, at, None, 0]
+            expected.append(last)
+        last[5] += 1
+    got = history.status_versions(spark.createDataFrame(rows, UPD))
+    found = [tuple(r) for r in got.drop("is_current").collect()]
+    assert sorted(found) == sorted(map(tuple, expected))
+    assert got.where("is_current").count() == len({r[0] for r in expected})
+
+
+def test_data_quality_per_servicer(spark):
+    got = {r.servicer: tuple(r)[1:] for r in servicing.servicer_data_quality(_updates(spark)).collect()}
+    assert got["svc-a"] == (3, 3, 1 / 3, 1 / 3, 0.0, 0.0)
+    assert got["svc-b"] == (3, 2, 0.0, 0.0, 1 / 3, 1.0)
+    assert servicing.servicer_data_quality(_updates(spark).limit(0)).count() == 0
