@@ -2,7 +2,7 @@
 
 Runs one named job over the tables in ``source_dir`` and prints its rows, or
 with ``--list`` prints the job names. The whole batch job is the job
-``loan_scoring_run``.
+``loan_scoring_run``, or ``csv_scoring_run`` for delivered CSV lines.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ def main(argv=None) -> int:
     parser.add_argument("--output-root", default=None, help="folder for the output zones")
     parser.add_argument("--database", default=None, help="catalog database of published tables")
     parser.add_argument("--as-of", default=None, help="as-of time stamped as ingest_date")
+    parser.add_argument("--policy", default=None, help="scoring policy of the batch jobs, by name")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     if args.list:
@@ -39,6 +40,7 @@ def main(argv=None) -> int:
         "spark.loanwise.outputRoot": args.output_root,
         "spark.loanwise.database": args.database,
         "spark.loanwise.asOf": args.as_of,
+        "spark.loanwise.policy": args.policy,
     }
     for key, value in settings.items():
         if value:

@@ -5,6 +5,7 @@
 | ``spark.loanwise.outputRoot`` | Folder that receives the output zones | ``<spark.checkpoint.dir>/loanwise``, else ``<spark.sql.warehouse.dir>/loanwise`` |
 | ``spark.loanwise.database`` | Catalog database of the published tables | ``loanwise`` |
 | ``spark.loanwise.asOf`` | The run's as-of time, stamped as ``ingest_date`` | The latest ``extract_ts`` of the input, to the second, in UTC |
+| ``spark.loanwise.policy`` | Parameter set of ``scoring_policies`` that the batch jobs score with | The job's own default |
 
 Outputs of different inputs go to different sub-folders of the root, so runs over
 two inputs in one session never overwrite each other.
@@ -26,6 +27,7 @@ from loanwise.sources.tables import read_extract
 OUTPUT_ROOT = "spark.loanwise.outputRoot"
 DATABASE = "spark.loanwise.database"
 AS_OF = "spark.loanwise.asOf"
+POLICY = "spark.loanwise.policy"
 DEFAULT_DATABASE = "loanwise"
 
 
@@ -88,6 +90,11 @@ class JobContext:
             _as_of_resolved=_setting(spark, AS_OF) is not None,
         )
 
+    @property
+    def policy(self) -> str | None:
+        """Name of the scoring policy chosen for the session."""
+        return _setting(self.spark, POLICY)
+
     @property
     def as_of(self) -> str | None:
         if not self._as_of_resolved:

@@ -1,7 +1,8 @@
-"""The whole batch job: wide extract in; raw, cleaned, bad, cleaned_final and
+"""The whole batch job: wide extract or delivered CSV lines in; raw, cleaned, bad, cleaned_final and
 processed zones plus catalog tables out; the member scores returned.
 
-Each stage is written and read back before the next one starts. That cuts the
+The columns that the job needs are stored once, with the borrower key, and every
+zone is made from that copy. Each later stage is written and read back before the next one starts. That cuts the
 lineage (a lost executor recomputes from stored files, not from the extract),
 runs every cleaning plan once although its table is published twice, and lets the
 quarantine list be computed once and reused by every exclusion.
@@ -13,16 +14,22 @@ protocol keeps the files of an interrupted write out of the target folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanwise import schemas as S
 from loanwise.operators import entities, joins, quality
-from loanwise.operators.policy import STANDARD, ScoringPolicy
+from loanwise.operators.policy import STANDARD, ScoringPolicy, load_policies
 from loanwise.plans.context import DEFAULT_DATABASE, JobContext
 from loanwise.plans.frames import LoanFrames, use_stored
 from loanwise.plans.publish import prepare_catalog, publish_parquet, run_all
-from loanwise.sources import catalog, files
-from loanwise.sources.tables import read_extract
+from loanwise.sources import catalog, delivered_csv, files
+from loanwise.sources.tables import read_extract, read_extract_lines, read_policies
+
+
+#: The job's columns of the input with the borrower key; all zones are made from it.
+KEYED_EXTRACT = "work/keyed_extract"
 
 
 def write_raw_zone(ctx: JobContext, keyed: DataFrame) -> None:
@@ -116,6 +123,26 @@ def publish_overview(ctx: JobContext) -> None:
     catalog.materialize_table(spark.table(ctx.table(S.OVERVIEW_VIEW)), ctx.table(S.OVERVIEW_TABLE))
 
 
+def policy_named(policies: DataFrame, name: str) -> ScoringPolicy:
+    """The complete parameter set ``name`` of a policy table."""
+    complete = load_policies(policies)
+    if name not in complete:
+        raise ValueError(f"no complete scoring policy {name!r}; there are: {', '.join(complete) or 'none'}")
+    return complete[name]
+
+
+def _run(ctx: JobContext, extract: DataFrame, policy: ScoringPolicy) -> DataFrame:
+    prepare_catalog(ctx)
+    frames = LoanFrames(extract, ctx.as_of)
+    use_stored(frames, "keyed", publish_parquet(ctx, frames.keyed, KEYED_EXTRACT))
+    write_raw_zone(ctx, frames.keyed)
+    write_cleaned_zone(ctx, frames)
+    write_bad_zone(ctx, frames)
+    write_final_zone(ctx, frames)
+    publish_overview(ctx)
+    return publish_parquet(ctx, frames.scores(policy), S.SCORES)
+
+
 def run_pipeline(
     spark: SparkSession,
     input_path: str,
@@ -127,20 +154,33 @@ def run_pipeline(
     """Run the whole job over the extract in ``input_path`` (a folder holding
     ``loan_extract.parquet``) into ``root``; return the stored member scores."""
     ctx = JobContext(spark, input_path, root.rstrip("/"), database, as_of, _as_of_resolved=True)
-    prepare_catalog(ctx)
-    frames = LoanFrames(read_extract(spark, input_path), as_of)
-    write_raw_zone(ctx, frames.keyed)
-    write_cleaned_zone(ctx, frames)
-    write_bad_zone(ctx, frames)
-    write_final_zone(ctx, frames)
-    publish_overview(ctx)
-    return publish_parquet(ctx, frames.scores(policy), S.SCORES)
+    return _run(ctx, read_extract(spark, input_path), policy)
+
+
+def run_csv_pipeline(
+    spark: SparkSession,
+    input_path: str,
+    root: str,
+    policy_name: str,
+    as_of: str | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """:func:`run_pipeline` over the delivered CSV lines in ``input_path`` (a folder
+    holding ``extract_lines.parquet`` and ``scoring_policies.parquet``), read
+    tolerantly. An unknown or incomplete policy ends the job before it writes. The
+    lines carry no extraction time, so ``as_of`` defaults to the time of the call."""
+    as_of = as_of or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    policy = policy_named(read_policies(spark, input_path), policy_name)
+    ctx = JobContext(spark, input_path, root.rstrip("/"), database, as_of, _as_of_resolved=True)
+    lines = delivered_csv.parse_lines(read_extract_lines(spark, input_path))
+    return _run(ctx, delivered_csv.typed_lines(lines), policy)
 
 
 def run_from_session(spark: SparkSession, source_dir: str) -> DataFrame:
-    """:func:`run_pipeline` with the root, database and as-of of the session."""
+    """:func:`run_pipeline` with the root, database, as-of and policy of the session."""
     ctx = JobContext.from_session(spark, source_dir)
-    return run_pipeline(spark, source_dir, ctx.root, STANDARD, ctx.as_of, ctx.database)
+    policy = policy_named(read_policies(spark, source_dir), ctx.policy) if ctx.policy else STANDARD
+    return run_pipeline(spark, source_dir, ctx.root, policy, ctx.as_of, ctx.database)
 
 
 def catalog_row_counts(spark: SparkSession, database: str) -> DataFrame:

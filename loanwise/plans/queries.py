@@ -257,6 +257,14 @@ def loan_scoring_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.run_from_session(spark, source_dir)
 
 
+def csv_scoring_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch job from delivered CSV lines, scored with the session's policy
+    (``strict`` if none is chosen), into a root of its own."""
+    ctx = _ctx(spark, source_dir)
+    root = f"{ctx.root}/from_csv"
+    return pipeline.run_csv_pipeline(spark, source_dir, root, ctx.policy or "strict", ctx.as_of_value, ctx.database)
+
+
 def scoring_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole job twice into the same root, the way a restart after a stop
     or a finished run does; the second run replaces every output of the first."""
