@@ -6,7 +6,7 @@ a forward pass finds position by position. A text is the product of its words.
 
 Each language's piece probabilities are learned from labelled texts: starting from equal ones, every way
 to cut a word counts its pieces in proportion to its probability (forward and backward pass), over a
-sample of bounded size. Spark adds up the counts; at most one number per piece and language reaches the
+sample of bounded size for each language. Spark adds up the counts; at most one number per piece and language reaches the
 driver.
 """
 
@@ -29,8 +29,9 @@ from loanwise.llm.text import RollingHash, mix, split_words, steps, word_hashes
 #: stays within the range of floating-point numbers.
 PIECE_BYTES = 10
 WORD_BYTES = 32
-#: About how many labelled texts are learned from.
-LABELLED = 20_000
+#: About how many labelled texts are learned from, and how many of each language at least, or all if it has
+#: fewer: a rare language is learned as well in a large table as in a small one.
+LABELLED, OF_EACH = 20_000, 5_000
 #: Added to every count, so that no piece is impossible.
 SMOOTHING = 0.1
 #: Different words cut in one numpy step.
@@ -147,10 +148,11 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[p
 
 def learn(labelled: DataFrame, pieces: np.ndarray, rounds: int = 1) -> Model:
     """A model from ``text`` and ``lang`` of rows where both are given: of all, or of a random sample of
-    about ``LABELLED`` if there are more."""
+    about ``LABELLED`` if there are more, raised to about ``OF_EACH`` for languages that would get fewer."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    languages = tuple(sorted(r.lang for r in labelled.select("lang").distinct().collect()))
-    labelled = labelled.sample(min(1.0, LABELLED / max(1, labelled.count())), seed=1)
+    texts = {r.lang: r.texts for r in labelled.groupBy("lang").agg(F.count("*").alias("texts")).collect()}
+    languages, share = tuple(sorted(texts)), LABELLED / max(1, sum(texts.values()))
+    labelled = labelled.sampleBy("lang", {k: min(1.0, max(share, OF_EACH / n)) for k, n in texts.items()}, seed=1)
     model = Model(pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)), languages)
     for _ in range(rounds if languages else 0):
         counts = np.full(model.chances.shape, SMOOTHING)

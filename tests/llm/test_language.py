@@ -42,6 +42,15 @@ def test_held_out_documents_get_their_language(spark):
     assert found.where(F.col("lang_pred") == F.col("lang")).count() >= 0.97 * found.count()
 
 
+def test_rare_languages_are_learned_beside_a_common_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "LABELLED", 20)
+    # Made-up texts: two rare languages with five labelled texts each among thousands of a common one.
+    rows = [("the cat and the dog", "en")] * 4000 + [("hunden og katten", "da"), ("hunden och katten", "sv")] * 5
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"), language.vocabulary([b" og", b" och", b" the"]))
+    docs = spark.createDataFrame([("da", "katten og hunden"), ("sv", "katten och hunden"), ("en", "the dog")], "lang string, text string")
+    assert all(r.lang == r.lang_pred for r in language.predict(docs, model).collect())
+
+
 def test_odd_texts_and_an_empty_training_set(spark):
     docs = spark.createDataFrame(
         [(1, None, "de"), (2, "", "de"), (3, "12 - 5", "en"), (4, "und der " * 9000, "de"), (5, "the of " * 9, "en"), (6, "x" * 90_000, None)],
