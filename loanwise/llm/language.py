@@ -25,10 +25,10 @@ from pyspark.sql.types import StructType
 
 from loanwise.llm.text import RollingHash, mix, split_words, steps, word_hashes
 
-#: Longest piece used, and the number of bytes after which a longer word is cut, so that its probability
-#: stays within the range of floating-point numbers.
-PIECE_BYTES = 10
-WORD_BYTES = 32
+#: Bytes of the public vocabulary's longest piece without white space, and the number of bytes after which a
+#: longer word is cut, so that its probability stays within the range of floating-point numbers.
+PIECE_BYTES = 33
+WORD_BYTES = 33
 #: About how many labelled texts are learned from, and how many of each language at least, or all if it has
 #: fewer: a rare language is learned as well in a large table as in a small one.
 LABELLED, OF_EACH = 20_000, 5_000

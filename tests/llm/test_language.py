@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from loanwise.llm import language
+from loanwise.llm import bpe, language
 from loanwise.llm.jobs import document_languages
 from tests.conftest import data_dir
 
@@ -36,6 +36,15 @@ def test_forward_and_backward_pass_sum_over_all_segmentations():
     assert np.allclose(lattice.expected(chances, weights), counts)
 
 
+def test_the_longest_pieces_of_the_public_vocabulary_count_too():
+    tokens = bpe.read_tokens(bpe.read_ranks())
+    words, pieces = sorted({t.strip() for t in tokens if len(t.split()) == 1}, key=len)[-2000:], language.vocabulary(tokens)
+    # Only these words are possible pieces.
+    chances = np.append(np.isin(pieces, language._hash_pieces(words)), False)[:, None].astype(float)
+    lattice = language.Lattice(words, pieces)
+    assert (lattice.forward(chances)[lattice.sizes, np.arange(len(words))] >= 1).all()
+
+
 def test_held_out_documents_get_their_language(spark):
     labelled = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, data_dir("sf0.01")).where("held_out").join(labelled, "doc_id")
