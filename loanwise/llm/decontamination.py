@@ -11,6 +11,7 @@ size; a large benchmark takes more passes over the documents, not more memory.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -40,9 +41,9 @@ _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 class Items(NamedTuple):
-    """Items with their edit budgets, and all of their substrings sorted by hash."""
+    """Items with the ids of each text, their edit budgets, and all of their substrings sorted by hash."""
 
-    ids: np.ndarray
+    ids: list[list[int | None]]
     texts: list[np.ndarray]
     edits: np.ndarray
     least: np.ndarray
@@ -57,7 +58,7 @@ def _substring_hashes(data: np.ndarray) -> np.ndarray:
     return RollingHash(_VALUES[data])(at, at + Q)
 
 
-def index_items(rows: list[tuple[int, str]]) -> Items:
+def index_items(rows: list[tuple[list[int | None], str]]) -> Items:
     """Items of fewer than ``Q`` bytes say too little to be looked for."""
     found = [(i, _FOLDED[np.frombuffer(t.encode(), np.uint8)]) for i, t in rows]
     found = [(i, t) for i, t in found if len(t) >= Q]
@@ -69,13 +70,12 @@ def index_items(rows: list[tuple[int, str]]) -> Items:
     order = np.argsort(hashes)
     table = np.zeros(1 << TABLE_BITS, bool)
     table[hashes >> np.uint64(64 - TABLE_BITS)] = True
-    ids = np.array([i for i, _ in found], np.int64)
-    return Items(ids, [t for _, t in found], edits, sizes - Q + 1 - edits * Q, hashes[order], item[order], place[order], table)
+    return Items([i for i, _ in found], [t for _, t in found], edits, sizes - Q + 1 - edits * Q, hashes[order], item[order], place[order], table)
 
 
-def align(item: np.ndarray, data: np.ndarray, low: int, high: int) -> tuple[int, int]:
+def align(item: np.ndarray, data: np.ndarray, low: int, high: int) -> tuple[int, np.ndarray]:
     """Fewest edits between ``item`` and a part of ``data`` that begins within the diagonals ``low`` to
-    ``high`` and stays there, and where that part ends."""
+    ``high`` and stays there: of all parts, and of those that end on each diagonal."""
     far, width = len(item) + len(data), high - low + 1
     ramp = np.arange(width)
     at = low + ramp
@@ -88,12 +88,26 @@ def align(item: np.ndarray, data: np.ndarray, low: int, high: int) -> tuple[int,
         step = np.minimum(cost + ~same, np.r_[cost[1:], far] + 1)
         step[(at + 1 < 0) | (at + 1 > len(data))] = far
         cost = np.minimum.accumulate(step - ramp) + ramp
-    best = int(cost.argmin())
-    return int(cost[best]), min(len(item) + low + best, len(data))
-
-
-def find_items(data: np.ndarray, offsets: np.ndarray, items: Items) -> dict[tuple[int, int], tuple[int, int, int]]:
-    """The best place of each item in each row that has it: begin, end, edits."""
+    # Beyond the data no part ends.
+    cost[len(item) + low + ramp > len(data)] = far
+    return int(cost.min()), cost
+
+
+def separate(edits: dict[int, int], size: int) -> list[int]:
+    """Of the places where an item of ``size`` bytes ends, with their edits, those that don't overlap. Of
+    overlapping ones that with the fewest edits stays, then the first."""
+    kept: list[int] = []
+    for end in sorted(edits, key=lambda e: (edits[e], e)):
+        k = bisect(kept, end)
+        # A place may be shorter than the item by as many bytes as it has edits.
+        near = [*kept[max(0, k - 1) : k], end, *kept[k : k + 1]]
+        if all(b - a >= size - edits[b] for a, b in zip(near, near[1:])):
+            kept.insert(k, end)
+    return kept
+
+
+def find_items(data: np.ndarray, offsets: np.ndarray, items: Items) -> dict[tuple[int, int], list[tuple[int, int, int]]]:
+    """All separate places of each item in each row that has it: begin, end, edits."""
     hashes = _substring_hashes(data)
     at = np.flatnonzero(items.table[hashes >> np.uint64(64 - TABLE_BITS)])
     first = np.searchsorted(items.hashes, hashes[at])
@@ -113,16 +127,20 @@ def find_items(data: np.ndarray, offsets: np.ndarray, items: Items) -> dict[tupl
     edge = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]) if keys.shape[1] else np.zeros(0, int)
     counts = np.diff(np.r_[edge, keys.shape[1]])
     regions = keys[:, edge][:, counts >= items.least[keys[1, edge]]]
-    found: dict[tuple[int, int], tuple[int, int, int]] = {}
+    ends: dict[tuple[int, int], dict[int, int]] = {}
     for r, i, b in regions.T.tolist():
         edits, text = int(items.edits[i]), items.texts[i]
         low = b * (edits + 1) - edits
         begin = max(0, low)
         part = data[offsets[r] + begin : min(offsets[r + 1], offsets[r] + low + 4 * edits + 2 + len(text))]
-        cost, end = align(text, part, low - begin, low - begin + 4 * edits + 1)
-        if cost <= edits and cost < found.get((r, i), (0, 0, edits + 1))[2]:
-            found[r, i] = (max(0, begin + end - len(text)), begin + end, cost)
-    return found
+        fewest, costs = align(text, part, low - begin, low - begin + 4 * edits + 1)
+        if fewest <= edits:
+            own = ends.setdefault((r, i), {})
+            for k in np.flatnonzero(costs <= edits).tolist():
+                end = low + k + len(text)
+                own[end] = min(int(costs[k]), own.get(end, edits))
+    sizes = {i: len(items.texts[i]) for _, i in ends}
+    return {(r, i): [(max(0, e - sizes[i]), e, own[e]) for e in separate(own, sizes[i])] for (r, i), own in ends.items()}
 
 
 def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
@@ -130,26 +148,26 @@ def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
     for batch in steps(batches):
         data, offsets = column_bytes(batch.column("text"))
         leaks = [list(known or ()) for known in batch.column("leaks").to_pylist()]
-        for (row, item), (start, end, edits) in sorted(find_items(_FOLDED[data], offsets, items).items()):
-            leaks[row].append({"item_id": int(items.ids[item]), "start": start, "end": end, "edits": edits})
+        for (row, item), places in sorted(find_items(_FOLDED[data], offsets, items).items()):
+            leaks[row] += [{"item_id": i, "start": start, "end": end, "edits": edits} for i in items.ids[item] for start, end, edits in places]
         columns = dict(zip(batch.schema.names, batch.columns))
         yield pa.RecordBatch.from_pydict(columns | {"leaks": pa.array(leaks, batch.schema.field("leaks").type)})
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that each text has, with
-    the bytes from ``start`` to about ``end`` and the number of edits.
+    the bytes from about ``start`` to ``end`` and the number of edits.
 
-    Of items with equal texts the smallest id is told. NULL and empty texts have no leaks and are none. An
+    Every item is told, also of several with equal texts, at each of its places that don't overlap. NULL and empty texts have no leaks and are none. An
     input column ``leaks`` is replaced.
     """
-    items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
-    blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
+    items = benchmark.where("text is not null").groupBy("text").agg(F.sort_array(F.collect_set(F.col("item_id").cast("long"))).alias("ids"))
+    blocks = int((items.agg(F.sum(F.octet_length("text") + 8 * F.size("ids"))).first()[0] or 0) // BLOCK_BYTES) + 1
     docs = docs.drop("leaks")
     schema = StructType([*docs.schema.fields]).add("leaks", DataType.fromDDL(LEAKS))
     docs = docs.withColumn("leaks", F.array().cast(LEAKS))
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).select("item_id", "text").collect()
-        shared = docs.sparkSession.sparkContext.broadcast(index_items(sorted(map(tuple, rows), key=str)))
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).select("ids", "text").collect()
+        shared = docs.sparkSession.sparkContext.broadcast(index_items(sorted(((r.ids or [None], r.text) for r in rows), key=str)))
         docs = docs.mapInArrow(partial(_search, shared=shared), schema)
     return docs

@@ -53,21 +53,31 @@ def test_edited_items_are_found_and_others_are_not(spark, monkeypatch, block):
             if d < 2:
                 expected.add((10 * k + d, k))
     docs += [(900, None), (901, ""), (902, items[3][1].replace(" ", "\n")), (903, items[3][1][: len(items[3][1]) // 2]), (904, "a" * 90_000)]
-    expected.add((902, 3))
+    expected |= {(902, 3)} | {(d, 77) for d, k in expected if k == 0}
     table = spark.createDataFrame(items + [(77, items[0][1]), (78, None), (79, ""), (80, "short")], "item_id int, text string")
     found = with_leaks(spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as leaks"), table)
     assert {(r.doc_id, leak.item_id) for r in found.collect() for leak in r.leaks} == expected
     assert found.where("doc_id >= 900").count() == 5
 
 
+def test_every_id_and_every_separate_place_is_told(spark):
+    text, waves = "how many lentils fit into a jar of two litres, and how many into three?", "ab" * 20
+    items = spark.createDataFrame([(4, text), (2, text), (4, text), (7, waves)], "item_id int, text string")
+    shorter = text.replace("lentils", "lentil").replace("litres", "litre")
+    docs = spark.createDataFrame([(1, f"{text}{shorter} and {text}"), (2, waves * 3)], "doc_id int, text string")
+    found = {r.doc_id: [(k.item_id, k.end, k.edits) for k in r.leaks] for r in with_leaks(docs, items).collect()}
+    n, m = len(text), len(shorter)
+    assert found[1] == [(i, end, edits) for i in (2, 4) for end, edits in ((n, 0), (n + m, 2), (2 * n + m + 5, 0))]
+    assert found[2] == [(7, 40, 0), (7, 80, 0), (7, 120, 0)]
+
+
 def test_exact_copies_in_documents(spark):
     items = spark.read.parquet(f"{data_dir('odd')}/benchmark.parquet").where("text is not null").collect()
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").where("text is not null").collect()
-    ids = {}
-    for r in sorted(items, key=lambda r: -r.item_id):
-        ids[r.text] = r.item_id
-    exact = {(d.doc_id, i) for d in docs for text, i in ids.items() if len(text) >= 12 and text in d.text}
-    found = {(r.doc_id, r.item_id): r.edits for r in benchmark_leaks(spark, data_dir("odd")).collect()}
+    exact = {(d.doc_id, i.item_id) for d in docs for i in items if len(i.text) >= 12 and i.text in d.text}
+    found = {}
+    for r in benchmark_leaks(spark, data_dir("odd")).collect():
+        found[r.doc_id, r.item_id] = min(r.edits, found.get((r.doc_id, r.item_id), r.edits))
     assert exact <= found.keys() and all(found[key] == 0 for key in exact)
     assert all(found[key] > 0 for key in found.keys() - exact)
 
