@@ -28,7 +28,7 @@ WINDOW, STRIDE = 32, 24
 #: Windows scored in one numpy step.
 SCORED = 2_048
 #: Labelled texts of either kind used for training.
-SAMPLE = 1_000
+SAMPLE = 1_500
 WORD_VECTORS, CHAR_VECTORS, SIZE, HIDDEN = 1 << 15, 1 << 15, 8, 8
 #: Lengths of the character substrings, in bytes; a word's start is marked.
 GRAMS = (4, 6)

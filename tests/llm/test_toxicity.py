@@ -37,6 +37,13 @@ def test_windows_cover_every_word_and_overlap():
     assert np.bincount(row).tolist() == [21, 1, 1, 1, 2]
 
 
+def test_up_to_1500_texts_of_each_kind_are_learned_from(spark, monkeypatch):
+    docs, sizes, training = spark.range(3200).selectExpr("id as doc_id", "'a text' as text", "int(id % 2) as toxic"), [], toxicity.Training
+    monkeypatch.setattr(toxicity, "Training", lambda texts, toxic: sizes.append(len(texts)) or training(texts, toxic))
+    toxicity.train(docs, docs)
+    assert sizes == [2400]  # the other fifth calibrates
+
+
 def test_held_out_documents(spark):
     scores = toxicity_scores(spark, data_dir("sf0.1"))
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
