@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 
 from loanwise.llm.text import RollingHash, Words, mix, split_words, steps, word_hashes
 
-#: Words in a window, and words between the starts of neighbouring windows.
-WINDOW, STRIDE = 32, 24
+#: Words in a window, and words between the starts of neighbouring windows: phrases of up to half a window are
+#: always whole in one.
+WINDOW, STRIDE = 32, 16
 #: Windows scored in one numpy step.
 SCORED = 2_048
 #: Labelled texts of either kind used for training.

@@ -34,7 +34,9 @@ def test_windows_cover_every_word_and_overlap():
     words = split_words(pa.array(["a " * 500, None, "", "b " * 32, "c " * 33]))
     at, row = toxicity.windows(words)
     assert set(at[at >= 0].tolist()) == set(range(565)) and (at[:, 0] >= 0).sum() == len(row) - 2
-    assert np.bincount(row).tolist() == [21, 1, 1, 1, 2]
+    assert np.bincount(row).tolist() == [31, 1, 1, 1, 2]
+    together = {(int(w[k]), int(w[k + 15])) for w in at for k in range(17)}
+    assert all((k, k + 15) in together for k in range(485))
 
 
 def test_up_to_1500_texts_of_each_kind_are_learned_from(spark, monkeypatch):
