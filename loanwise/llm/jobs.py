@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import bpe, language, quality_model, quality_rules, sharding, toxicity
+from loanwise.llm import bpe, language, quality_model, quality_rules, sharding, token_counts, toxicity
 from loanwise.llm.decontamination import with_leaks
 from loanwise.llm.passages import remove_repeated_passages
 from loanwise.llm.similar_sets import similar_groups
@@ -16,6 +16,8 @@ URL_RULES = (
     Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"),
 )
 SHARDS = 8
+#: Tokens that a model can read at once.
+CONTEXT_TOKENS = 4096
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,3 +110,13 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = quality_model.train(docs.where(~F.col("held_out")), read_table(spark, source_dir, "labels"))
     scored = quality_model.score(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def token_counts_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for a context of 4,096 tokens."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    counted = documents(spark, source_dir).select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+        token_counts.token_count("text", token_counts.read_model()).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
