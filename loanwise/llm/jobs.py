@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwise.llm import bpe, language, quality_model, quality_rules, sharding, token_counts, toxicity
+from loanwise.llm.collocations import collocations
 from loanwise.llm.decontamination import with_leaks
 from loanwise.llm.passages import remove_repeated_passages
 from loanwise.llm.similar_sets import similar_groups
@@ -120,3 +121,8 @@ def token_counts_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
         token_counts.token_count("text", token_counts.read_model()).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def phrases_by_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(documents(spark, source_dir))
