@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanwise.plans import deliveries, models, queries, reports, servicing, streams
+from loanwise.plans import deliveries, models, outputs, queries, reports, servicing, streams
 
-_MODULES = (queries, reports, servicing, deliveries, streams, models)
+_MODULES = (queries, outputs, reports, servicing, deliveries, streams, models)
 
 JOB_NAMES = (
     # keys, split and cleaning
@@ -29,6 +29,7 @@ JOB_NAMES = (
     "score_reason_codes",
     # publishing and the whole job
     "customer_loan_overview", "catalog_publish", "loan_scoring_run", "csv_scoring_run", "scoring_restart",
+    "csv_readback_check",
     # profiles and reports
     "extract_profile", "member_key_counts", "duplicate_member_report", "top_duplicate_members",
     "purpose_counts", "member_key_collisions", "column_null_profile", "exact_duplicate_extract_rows",

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loanwise import schemas as S
 from loanwise.operators import entities, joins, quality
@@ -32,15 +33,25 @@ from loanwise.sources.tables import read_extract, read_extract_lines, read_polic
 KEYED_EXTRACT = "work/keyed_extract"
 
 
-def write_raw_zone(ctx: JobContext, keyed: DataFrame) -> None:
-    """The four raw entity extracts as headered CSV, written concurrently."""
-    outputs = [
-        (entities.split_customers(keyed), S.RAW_CUSTOMERS),
-        (entities.split_loans(keyed), S.RAW_LOANS),
-        (entities.split_repayments(keyed), S.RAW_REPAYMENTS),
-        (entities.split_defaulters(keyed), S.RAW_DEFAULTERS),
-    ]
-    run_all([lambda df=df, ds=ds: files.write_csv(df, ctx.path(ds)) for df, ds in outputs])
+# Raw entity extracts: name, split of the keyed extract, dataset.
+RAW = (
+    ("customers", entities.split_customers, S.RAW_CUSTOMERS),
+    ("loans", entities.split_loans, S.RAW_LOANS),
+    ("repayments", entities.split_repayments, S.RAW_REPAYMENTS),
+    ("defaulters", entities.split_defaulters, S.RAW_DEFAULTERS),
+)
+
+
+def write_raw_zone(ctx: JobContext, keyed: DataFrame) -> dict[str, int]:
+    """The four raw entity extracts as headered CSV, written concurrently; returns how many rows
+    each write saw."""
+
+    def write(name, split, dataset):
+        written = Observation(f"raw_{name}")
+        files.write_csv(split(keyed).observe(written, F.count(F.lit(1)).alias("rows")), ctx.path(dataset))
+        return name, written.get["rows"]
+
+    return dict(run_all([lambda output=output: write(*output) for output in RAW]))
 
 
 # Cleaned tables: (table of LoanFrames, dataset, catalog table or None, schema).

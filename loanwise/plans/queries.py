@@ -41,10 +41,8 @@ def raw_entity_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the four raw entity extracts as CSV; return each one's row count."""
     ctx = _ctx(spark, source_dir)
     frames = _frames(spark, source_dir)
-    pipeline.write_raw_zone(ctx, frames.keyed)
-    n = frames.extract.count()
-    rows = [(name, n) for name in ("customers", "loans", "repayments", "defaulters")]
-    return spark.createDataFrame(rows, "entity string, row_count bigint")
+    written = pipeline.write_raw_zone(ctx, frames.keyed)
+    return spark.createDataFrame(list(written.items()), "entity string, row_count bigint")
 
 
 # ------------------------------------------------------------------ cleaning
@@ -259,10 +257,10 @@ def loan_scoring_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_scoring_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole batch job from delivered CSV lines, scored with the session's policy
-    (``strict`` if none is chosen), into a root of its own."""
+    (``strict`` if none is chosen), into a root and a database of its own."""
     ctx = _ctx(spark, source_dir)
     root = f"{ctx.root}/from_csv"
-    return pipeline.run_csv_pipeline(spark, source_dir, root, ctx.policy or "strict", ctx.as_of_value, ctx.database)
+    return pipeline.run_csv_pipeline(spark, source_dir, root, ctx.policy or "strict", ctx.as_of_value, f"{ctx.database}_csv")
 
 
 def scoring_restart(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,33 +9,45 @@ sees the partial files of an interrupted write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+#: What stands for NULL in a CSV file, so that it differs from an empty text. A text of such
+#: signs alone gets one more, which the reader takes off again.
+NULL_MARK = "\u2400"
 
 # Quote and escape with a double quote, as RFC 4180 does: a doubled quote inside
 # a quoted field is one quote. Spark's default escape is a backslash.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": NULL_MARK, "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
-def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read a headered CSV file or folder and infer the column types.
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a dataset of :func:`write_csv` with its column types, bound by position.
 
-    Inference costs an extra pass over the data; prefer :func:`read_csv_typed`.
+    The rows equal those that were written. Fields that do not parse become NULL. Values may
+    hold line breaks, so each file is read by one task, as one task wrote it.
     """
-    return spark.read.options(**{**CSV_OPTIONS, "inferSchema": "true", **options}).csv(path)
-
+    df = spark.read.options(**CSV_OPTIONS, multiLine="true", mode="PERMISSIVE").schema(schema).csv(path)
+    return _with_texts(df, f"^{NULL_MARK}{{2,}}\\z", lambda text: F.expr(f"substring({text}, 2)"))
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
-    """Read headered CSV with a fixed schema, binding columns by position.
 
-    Fields that do not parse become NULL (``PERMISSIVE`` mode).
-    """
-    reader = spark.read.options(**{**CSV_OPTIONS, "mode": "PERMISSIVE", **options})
-    return reader.schema(schema).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write headered CSV that :func:`read_csv_typed` reads back unchanged."""
+    marked = _with_texts(df, f"^{NULL_MARK}+\\z", lambda text: F.expr(f"{text} || '{NULL_MARK}'"))
+    marked.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
-    """Write headered CSV."""
-    df.write.mode(mode).options(**{**CSV_OPTIONS, **options}).csv(path)
+def _with_texts(df: DataFrame, pattern: str, change) -> DataFrame:
+    """``df`` with ``change`` applied to the texts that match ``pattern``."""
+    return df.select(*[
+        F.when(F.col(f"`{f.name}`").rlike(pattern), change(f"`{f.name}`")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema
+    ])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
