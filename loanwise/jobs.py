@@ -29,7 +29,7 @@ JOB_NAMES = (
     "score_reason_codes",
     # publishing and the whole job
     "customer_loan_overview", "catalog_publish", "loan_scoring_run", "csv_scoring_run", "scoring_restart",
-    "csv_readback_check",
+    "csv_readback_check", "borrower_erasure",
     # profiles and reports
     "extract_profile", "member_key_counts", "duplicate_member_report", "top_duplicate_members",
     "purpose_counts", "member_key_collisions", "column_null_profile", "exact_duplicate_extract_rows",

@@ -23,16 +23,13 @@ from loanwise import schemas as S
 from loanwise.operators import entities, joins, quality
 from loanwise.operators.policy import STANDARD, ScoringPolicy, load_policies
 from loanwise.plans.context import DEFAULT_DATABASE, JobContext
+from loanwise.plans.erasure import KEYED_EXTRACT, close_erasure
 from loanwise.plans.frames import LoanFrames, use_stored
 from loanwise.plans.publish import prepare_catalog, publish_parquet, run_all
 from loanwise.sources import catalog, delivered_csv, files
 from loanwise.sources.tables import read_extract, read_extract_lines, read_policies
 
 
-#: The job's columns of the input with the borrower key; all zones are made from it.
-KEYED_EXTRACT = "work/keyed_extract"
-
-
 # Raw entity extracts: name, split of the keyed extract, dataset.
 RAW = (
     ("customers", entities.split_customers, S.RAW_CUSTOMERS),
@@ -144,6 +141,7 @@ def policy_named(policies: DataFrame, name: str) -> ScoringPolicy:
 
 def _run(ctx: JobContext, extract: DataFrame, policy: ScoringPolicy) -> DataFrame:
     prepare_catalog(ctx)
+    close_erasure(ctx)
     frames = LoanFrames(extract, ctx.as_of)
     use_stored(frames, "keyed", publish_parquet(ctx, frames.keyed, KEYED_EXTRACT))
     write_raw_zone(ctx, frames.keyed)
