@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanwise.plans import deliveries, models, outputs, queries, reports, servicing, streams
+from loanwise.plans import deliveries, models, monitoring, outputs, queries, reports, servicing, streams
 
-_MODULES = (queries, outputs, reports, servicing, deliveries, streams, models)
+_MODULES = (queries, outputs, reports, monitoring, servicing, deliveries, streams, models)
 
 JOB_NAMES = (
     # keys, split and cleaning
@@ -39,6 +39,8 @@ JOB_NAMES = (
     "late_fee_by_status", "approx_distinct_members", "approx_distinct_members_by_batch",
     "approx_income_quantiles", "approx_score_percentiles", "approx_top_emp_titles",
     "borrower_link_components",
+    # watching deliveries and policies
+    "policy_backtest", "grade_cutoff_search", "batch_drift_report", "batch_grade_migration", "quarantined_loan_scores",
     # servicer feed
     "status_updates_dedup", "loan_status_latest", "orphan_status_updates", "update_lag_report",
     "servicer_data_quality", "status_history_scd2", "status_roll_rates", "loan_status_upsert", "repayment_snapshot_upsert",

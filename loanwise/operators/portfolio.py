@@ -18,14 +18,14 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def bad_status() -> Column:
+def bad_status(status: str = "loan_status") -> Column:
     """A finished loan that ended badly: charged off, or in default."""
-    s = F.lower(F.col("loan_status"))
+    s = F.lower(F.col(status))
     return s.contains("charged off") | (s == "default")
 
 
-def paid_status() -> Column:
-    return F.lower(F.col("loan_status")).contains("fully paid")
+def paid_status(status: str = "loan_status") -> Column:
+    return F.lower(F.col(status)).contains("fully paid")
 
 
 def portfolio_by_subgrade(loans: DataFrame) -> DataFrame:

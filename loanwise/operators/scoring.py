@@ -9,12 +9,14 @@ decimal, so a score on a band edge always lands in the same band.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanwise.functions import first_match
-from loanwise.operators.policy import STANDARD, ScoringPolicy
+from loanwise.operators.policy import GRADE_CUTOFFS, STANDARD, ScoringPolicy
 from loanwise.operators.quality import exclude_keys
 
 # Weights of the three point groups: payment history, default history and
@@ -43,15 +45,6 @@ DEFAULT_POINTS = ("delinq_pts", "public_records_pts", "public_bankruptcies_pts",
 FINANCIAL_POINTS = ("loan_status_pts", "home_pts", "credit_limit_pts", "grade_pts")
 ALL_POINTS = PAYMENT_POINTS + DEFAULT_POINTS + FINANCIAL_POINTS
 
-SCORE_COLUMNS = (
-    "member_id",
-    "payment_history_pts",
-    "defaulters_history_pts",
-    "financial_health_pts",
-    "loan_score",
-    "loan_final_grade",
-)
-
 
 def _d(value: str) -> Column:
     return F.lit(Decimal(value))
@@ -266,16 +259,36 @@ def single_row_inputs(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, h
     join on ``loan_id`` pairs each loan with its repayments. The borrower's
     state, as masked in the final customers, comes along for reports by state.
     """
+    loans = _scoring_rows(exclude_keys(keyed, bad, heavy=heavy)).drop("total_payment_received", "last_payment_amount")
+    pay = repayments.select("loan_id", "total_payment_received", "last_payment_amount")
+    return pay.join(loans, "loan_id")
+
+
+def own_row_inputs(keyed: DataFrame, *keep: str) -> DataFrame:
+    """Scoring inputs of each row of ``keyed`` as though it were the only one, with the columns ``keep``.
+
+    A row then pairs with its own repayment and nothing is quarantined, so no join is needed. Rows that
+    would get no score row are left out.
+    """
+    from loanwise.operators import cleaning
+
+    return _scoring_rows(keyed.where(cleaning.repayment_reject_reason().isNull()), *keep)
+
+
+def _scoring_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """The rows that pass loan cleaning and have a delinquency and an income, with what scoring reads."""
     from loanwise.operators import cleaning
 
-    rows = exclude_keys(keyed, bad, heavy=heavy)
     delinquent = (cleaning.trunc_count("delinq_2yrs", null_as=0) > 0) | (F.col("mths_since_last_delinq") > 0)
     scored = rows.where(cleaning.loan_missing_field().isNull() & delinquent & F.col("annual_inc").isNotNull())
-    loans = scored.select(
-        F.col("id").alias("loan_id"),
+    return scored.select(
+        *keep,
         "member_id",
+        F.col("id").alias("loan_id"),
         cleaning.to_money("funded_amnt").alias("funded_amount"),
         cleaning.to_money("installment").alias("monthly_installment"),
+        cleaning.cleaned_total().alias("total_payment_received"),
+        cleaning.to_money("last_pymnt_amnt").alias("last_payment_amount"),
         "loan_status",
         cleaning.trunc_count("pub_rec", null_as=0).alias("pub_rec"),
         cleaning.trunc_count("pub_rec_bankruptcies", null_as=0).alias("pub_rec_bankruptcies"),
@@ -287,12 +300,6 @@ def single_row_inputs(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, h
         "sub_grade",
         cleaning.mask_overlong("addr_state").alias("address_state"),
     )
-    pay = repayments.select("loan_id", "total_payment_received", "last_payment_amount")
-    return pay.join(loans, "loan_id").select(
-        "member_id", "loan_id", "funded_amount", "monthly_installment", "total_payment_received",
-        "last_payment_amount", "loan_status", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths",
-        "delinq_2yrs", "home_ownership", "total_high_credit_limit", "grade", "sub_grade", "address_state",
-    )
 
 
 def unscored_reasons(keyed: DataFrame, repayments: DataFrame, bad: DataFrame, heavy=None) -> DataFrame:
@@ -330,22 +337,17 @@ def _group(names, weight: Decimal) -> Column:
     return total * F.lit(weight)
 
 
-def score_expr(policy: ScoringPolicy = STANDARD) -> Column:
-    """The exact weighted score under ``policy`` as one expression over the
-    scoring inputs, for comparing policies within a single pass."""
+def group_exprs(policy: ScoringPolicy = STANDARD) -> list[Column]:
+    """The three exact weighted group points under ``policy``, each one expression over the scoring
+    inputs, for comparing policies within a single pass."""
     rule = {n: POINT_RULES[n](policy) for n in ALL_POINTS}
+    groups = ((PAYMENT_POINTS, PAYMENT_WEIGHT), (DEFAULT_POINTS, DEFAULT_WEIGHT), (FINANCIAL_POINTS, FINANCIAL_WEIGHT))
+    return [reduce(Column.__add__, [rule[n] for n in names]) * F.lit(weight) for names, weight in groups]
 
-    def group(names, weight):
-        total = rule[names[0]]
-        for n in names[1:]:
-            total = total + rule[n]
-        return total * F.lit(weight)
 
-    return (
-        group(PAYMENT_POINTS, PAYMENT_WEIGHT)
-        + group(DEFAULT_POINTS, DEFAULT_WEIGHT)
-        + group(FINANCIAL_POINTS, FINANCIAL_WEIGHT)
-    )
+def score_expr(policy: ScoringPolicy = STANDARD) -> Column:
+    """The exact weighted score under ``policy`` as one expression."""
+    return reduce(Column.__add__, group_exprs(policy))
 
 
 def final_grade(score: Column, policy: ScoringPolicy = STANDARD) -> Column:
@@ -389,22 +391,35 @@ def score_members(inputs: DataFrame, policy: ScoringPolicy = STANDARD, keep=())
     return weighted_scores(with_points(inputs, policy), policy, keep)
 
 
-def rescore_policies(inputs: DataFrame, policies: dict[str, ScoringPolicy]) -> DataFrame:
-    """Scores under each named policy, tagged with ``policy_name``.
-
-    Each policy is a projection over the same joined inputs; Spark reuses the
-    joins' shuffles across the union instead of recomputing them.
-    """
+def policy_scores(inputs: DataFrame, policies: dict[str, ScoringPolicy], keep=()) -> DataFrame:
+    """``policy_name``, the columns in ``keep``, the exact group points and their sum ``score``, and the policy's
+    grade cut-offs: a row for each row of ``inputs`` and each policy, from one pass over the inputs."""
     if not policies:
         raise ValueError("no scoring policies given")
-    frames = [
-        score_members(inputs, policy).select(F.lit(name).alias("policy_name"), *SCORE_COLUMNS)
+    groups = ("payment", "default", "financial")
+    each = F.array(*[
+        F.struct(
+            F.lit(name).alias("policy_name"),
+            *[points.alias(group) for group, points in zip(groups, group_exprs(policy))],
+            *[F.lit(getattr(policy, cutoff)).alias(cutoff) for cutoff in GRADE_CUTOFFS],
+        )
         for name, policy in sorted(policies.items())
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    ])
+    return inputs.select(*keep, F.inline(each)).withColumn("score", reduce(Column.__add__, map(F.col, groups)))
+
+
+def rescore_policies(inputs: DataFrame, policies: dict[str, ScoringPolicy]) -> DataFrame:
+    """Scores under each named policy, tagged with ``policy_name``."""
+    cutoffs = SimpleNamespace(**{name: F.col(name) for name in GRADE_CUTOFFS})
+    return policy_scores(inputs, policies, ["member_id"]).select(
+        "policy_name",
+        "member_id",
+        F.col("payment").cast("double").alias("payment_history_pts"),
+        F.col("default").cast("double").alias("defaulters_history_pts"),
+        F.col("financial").cast("double").alias("financial_health_pts"),
+        F.col("score").cast("double").alias("loan_score"),
+        final_grade(F.col("score"), cutoffs).alias("loan_final_grade"),
+    )
 
 
 def null_point_columns(points: DataFrame) -> DataFrame:
