@@ -31,6 +31,8 @@ TOP = 2000
 #: A phrase is dropped if a longer one has this share of its occurrences, in percent.
 COVERED = 80
 UNKNOWN = "und"
+#: Parts of a language whose phrases are ranked apart before the last ranking.
+PARTS = 64
 
 #: Bytes of text that fill one filter, and that one slice of all filters stands for.
 STEP_BYTES = 8 << 20
@@ -313,7 +315,11 @@ def collocations(docs: DataFrame, top: int = TOP, min_count: int = MIN_COUNT) ->
     spelled = kept.select("ids", F.posexplode("ids").alias("at", "id")).join(names.select("id", "lang", "word"), "id")
     spelled = spelled.groupBy("ids").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
     named = kept.join(spelled, "ids").select("lang", F.array_join("words.word", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # The best of each part of a language first, so that no task ranks all phrases of a large one.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    best = named.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
+    best = best.where(F.col("rank") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+    best = best.where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
