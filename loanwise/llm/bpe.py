@@ -31,12 +31,15 @@ from loanwise.llm.text import steps
 #: How texts are cut before merging: contractions, words, numbers and other signs with a space before
 #: them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words and pre-tokens that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_200_000
-#: Bytes of text encoded in one step: the more, the fewer numpy steps for each new pre-token.
-STEP_BYTES = 8 << 20
-#: Rows decoded in one step.
-ROWS_DECODED = 500
+#: Bytes of encoded words and pre-tokens that a Python worker remembers before it starts afresh, and what each
+#: takes beside its text and ids.
+REMEMBERED, ENTRY = 128 << 20, 200
+#: Bytes of text encoded in one step, and of new pre-tokens merged together: the more, the fewer numpy steps for
+#: each new pre-token.
+STEP_BYTES = 4 << 20
+MERGED_BYTES = 1 << 20
+#: Tokens decoded in one step; a longer row is a step of its own.
+TOKENS_DECODED = 1 << 20
 #: Buckets per word of the bitmap.
 WIDTH = 256
 
@@ -103,6 +106,7 @@ class Codec:
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
+        self.held = 0
 
         # The gap between pre-tokens is a token that joins with none.
         self.gap = len(tokens)
@@ -144,10 +148,10 @@ class Codec:
         gaps = np.cumsum([0, *(len(p) + 1 for p in pieces)])
         token = self.byte_ranks[data]
         token[gaps] = self.gap
-        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        after, before = np.arange(1, len(token) + 1, dtype=np.int32), np.arange(-1, len(token) - 1, dtype=np.int32)
         pair = np.r_[self._pair_rank(token[:-1], token[1:]), -1]
         queue = RankQueue(self.gap)
-        queue.push(pair, np.arange(len(pair)))
+        queue.push(pair, np.arange(len(pair), dtype=np.int32))
         while queue.top:
             rank, at = queue.pop()
             at = at[pair[at] == rank]
@@ -175,11 +179,19 @@ class Codec:
         bounds = np.searchsorted(live, gaps)
         return [ids[a + 1 : b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
+    def _remember(self, known: dict[str, bytes], texts: list[str], ids: list[bytes]) -> None:
+        known.update(zip(texts, ids))
+        self.held += sum(map(len, texts)) + sum(map(len, ids)) + ENTRY * len(ids)
+
     def _cut(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, whose new pre-tokens are merged together."""
         cut = list(map(self.split, texts))
-        new = list(set(chain.from_iterable(cut)) - self.pieces.keys())
-        self.pieces.update(zip(new, self.merge([piece.encode() for piece in new])))
+        new, at = list(set(chain.from_iterable(cut)) - self.pieces.keys()), 0
+        ends = np.cumsum([len(piece) for piece in new])
+        while at < len(new):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + MERGED_BYTES)))
+            self._remember(self.pieces, new[at:to], self.merge([piece.encode() for piece in new[at:to]]))
+            at = to
         known, join = self.pieces, b"".join
         return [known[p[0]] if len(p) == 1 else join([known[x] for x in p]) for p in cut]
 
@@ -189,12 +201,13 @@ class Codec:
         No pre-token has a space after another character, unless white space meets white space. So
         where it doesn't, a text may be cut before each space, and known words are looked up.
         """
-        if len(self.pieces) + len(self.spaced) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.pieces.clear()
             self.spaced.clear()
+            self.held = 0
         cut = [[text] if _wide_space(text) else text.split(" ") for text in texts]
         new = list(set(chain.from_iterable(words[1:] for words in cut)) - self.spaced.keys())
-        self.spaced.update(zip(new, self._cut([" " + word for word in new])))
+        self._remember(self.spaced, new, self._cut([" " + word for word in new]))
         firsts = self._cut([words[0] for words in cut])
         known, join = self.spaced.__getitem__, b"".join
         return [np.frombuffer(join([first, *map(known, words[1:])]), np.int32) for first, words in zip(firsts, cut)]
@@ -224,37 +237,45 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _encode(batches: Iterator[pa.RecordBatch], ranks, pattern: str) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], ranks, pattern: str, decoded: bool) -> Iterator[pa.RecordBatch]:
     codec = _codec(ranks.value, pattern)
     for batch in steps(batches, size=STEP_BYTES):
         ids = codec.encode([text or "" for text in batch.column("text").to_pylist()])
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         arrays = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, arrays], names=[*batch.schema.names, "ids"])
+        encoded = pa.RecordBatch.from_arrays([*batch.columns, arrays], names=[*batch.schema.names, "ids"])
+        yield from _decoded(codec, encoded) if decoded else [encoded]
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks, pattern: str) -> Iterator[pa.RecordBatch]:
-    codec = _codec(ranks.value, pattern)
-    for whole in batches:
-        for at in range(0, whole.num_rows, ROWS_DECODED):
-            batch = whole.slice(at, ROWS_DECODED)
-            data, ends = codec.decode(batch.column("ids").flatten().to_numpy(zero_copy_only=False))
-            counts = batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            bounds = np.r_[0, ends][np.r_[0, np.cumsum(counts)]].astype(np.int32)
-            texts = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+    for batch in batches:
+        yield from _decoded(_codec(ranks.value, pattern), batch)
+
+
+def _decoded(codec: Codec, whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``whole`` in batches with column ``decoded``."""
+    done, at = np.cumsum(whole.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), 0
+    while at < whole.num_rows:
+        to = max(at + 1, int(np.searchsorted(done, (done[at - 1] if at else 0) + TOKENS_DECODED)))
+        batch = whole.slice(at, to - at)
+        data, ends = codec.decode(batch.column("ids").flatten().to_numpy(zero_copy_only=False))
+        bounds = np.r_[0, ends][np.r_[0, done[at:to] - (done[at - 1] if at else 0)]].astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), to - at, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+        at = to
 
 
 def _with(schema: StructType, field: str) -> StructType:
     return StructType([*schema.fields, *DataType.fromDDL(field).fields])
 
 
-def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``ids``, the tokens of the whole ``text`` (none for an empty or NULL text). An input
-    column ``ids`` is replaced."""
-    docs = docs.drop("ids")
+def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``ids``, the tokens of the whole ``text`` (none for an empty or NULL text), and if wanted
+    with ``decoded``, the bytes that these stand for. Input columns of these names are replaced."""
+    added = ["ids array<int>", "decoded binary"][: 1 + decoded]
+    docs = docs.drop("ids", *["decoded"][: int(decoded)])
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    return docs.mapInArrow(partial(_encode, ranks=shared, pattern=pattern), _with(docs.schema, "ids array<int>"))
+    return docs.mapInArrow(partial(_encode, ranks=shared, pattern=pattern, decoded=decoded), _with(docs.schema, ", ".join(added)))
 
 
 def decode(encoded: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -41,9 +41,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the number of its byte-level BPE tokens and digests of the ids and of the text that
     decoding them gives."""
-    ranks = bpe.read_ranks()
-    encoded = bpe.encode(documents(spark, source_dir).select("doc_id", "text"), ranks).drop("text")
-    return bpe.decode(encoded, ranks).select(
+    encoded = bpe.encode(documents(spark, source_dir).select("doc_id", "text"), bpe.read_ranks(), decoded=True)
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

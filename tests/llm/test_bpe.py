@@ -27,6 +27,9 @@ def test_ids_equal_the_public_library_and_decode_exactly(spark, public):
     ranks = bpe.read_ranks()
     rows = bpe.decode(bpe.encode(docs, ranks), ranks).collect()
     assert len(rows) == len(ODD) + 1
+    # An input column of the same name gives way.
+    both = bpe.encode(docs.withColumn("decoded", docs.ids), ranks, decoded=True).collect()
+    assert sorted(both, key=repr) == sorted(rows, key=repr)
     for row in rows:
         assert row.ids == public.encode_ordinary(row.text or "")
         assert row.decoded.decode() == (row.text or "")
@@ -34,11 +37,17 @@ def test_ids_equal_the_public_library_and_decode_exactly(spark, public):
 
 def test_forgetting_known_words_changes_nothing(public, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    monkeypatch.setattr(bpe, "MERGED_BYTES", 100)
     codec = bpe.Codec(bpe.read_ranks())
     for _ in range(2):
         assert [ids.tolist() for ids in codec.encode(ODD)] == [public.encode_ordinary(t) for t in ODD]
 
 
+def test_empty_table(spark):
+    empty = spark.createDataFrame([], "text string")
+    assert bpe.encode(empty, bpe.read_ranks(), decoded=True).collect() == []
+
+
 def test_job_on_odd_documents(spark, public):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir('odd')}/documents.parquet").collect()}
     for row in token_ids(spark, data_dir("odd")).collect():
