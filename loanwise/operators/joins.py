@@ -3,7 +3,8 @@ delinquencies and record details."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 OVERVIEW_CUSTOMER_COLUMNS = (
     "member_id",
@@ -92,3 +93,41 @@ def overview_sql(database: str) -> str:
     ]
     joins = "".join(f" LEFT JOIN {table} USING ({key})" for table, key in parts[1:])
     return f"SELECT {', '.join(OVERVIEW_COLUMNS)} FROM {parts[0][0]}{joins}"
+
+
+def _times(*counts: str) -> Column:
+    """The exact product of counts; a table without a match leaves the row as it is."""
+    product = F.lit(1).cast("decimal(1,0)")
+    for count in counts:
+        product = (product * F.coalesce(F.col(count), F.lit(1)).cast("decimal(19,0)")).cast("decimal(38,0)")
+    return product
+
+
+def overview_totals(
+    customers: DataFrame, loans: DataFrame, repayments: DataFrame, delinq: DataFrame, details: DataFrame
+) -> DataFrame:
+    """Totals of :func:`customer_loan_overview` per ``address_state`` and ``loan_purpose``, without its rows.
+
+    The joins multiply a borrower's rows, so the rows of each table are counted and added up per key first,
+    and the counts multiplied. A key with thousands of rows costs one row after that. Counts and sums are
+    exact decimals.
+    """
+    states = customers.groupBy("member_id", "address_state").agg(F.count("*").alias("customer_rows"))
+    paid = repayments.groupBy("loan_id").agg(F.count("*").alias("payments"), F.sum("total_principal_received").alias("principal"))
+    loan = loans.groupBy("member_id", "loan_id", "loan_purpose").agg(F.count("*").alias("copies"), F.sum("funded_amount").alias("funded"))
+    purposes = loan.join(paid, "loan_id", "left").groupBy("member_id", "loan_purpose").agg(
+        F.sum(_times("copies", "payments")).alias("loan_rows"),
+        F.sum(F.col("funded") * F.coalesce("payments", F.lit(1))).alias("funded"),
+        F.sum(F.col("principal") * F.col("copies")).alias("principal"),
+    )
+    late = delinq.groupBy("member_id").agg(F.count("*").alias("late_rows"), F.sum("delinq_amnt").alias("late"))
+    records = details.groupBy("member_id").agg(F.count("*").alias("record_rows"))
+    joined = states.join(purposes, "member_id", "left").join(late, "member_id", "left").join(records, "member_id", "left")
+    total = lambda amount, *counts: F.sum((F.col(amount) * _times(*counts)).cast("decimal(38,2)")).cast("decimal(38,2)")
+    return joined.groupBy("address_state", "loan_purpose").agg(
+        F.sum(_times("customer_rows", "loan_rows", "late_rows", "record_rows")).cast("decimal(38,0)").alias("overview_rows"),
+        F.count("*").alias("members"),
+        total("funded", "customer_rows", "late_rows", "record_rows").alias("funded_total"),
+        total("principal", "customer_rows", "late_rows", "record_rows").alias("principal_total"),
+        total("late", "customer_rows", "loan_rows", "record_rows").alias("delinquent_total"),
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.operators import backtest, drift, migration, scoring, versions
+from loanwise.operators import backtest, drift, joins, migration, scoring, servicing, summaries, versions
 from loanwise.operators.entities import add_member_key
 from loanwise.operators.policy import STANDARD, load_policies
+from loanwise.plans.context import JobContext
 from loanwise.plans.frames import JOB_COLUMNS, LoanFrames
 from loanwise.sources.tables import read_extract, read_policies, read_status_updates
 
@@ -58,3 +59,23 @@ def quarantined_loan_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "loan_id", "member_id", "payment_history_pts", "defaulters_history_pts", "financial_health_pts", "loan_score",
         "loan_final_grade",
     )
+
+
+def member_counts_by_batch_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct borrowers in every range of weekly deliveries, from one stored summary per delivery."""
+    path = JobContext.from_session(spark, source_dir).path("summaries/members")
+    summaries.add_batches(add_member_key(read_extract(spark, source_dir)).select("batch_id", "member_id"), path)
+    return summaries.range_counts(summaries.stored_summaries(spark, path))
+
+
+def customer_overview_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals of the customer overview per state and loan purpose."""
+    f = LoanFrames(read_extract(spark, source_dir))
+    return joins.overview_totals(
+        f.customers_clean, f.loans_clean, f.repayments_clean, f.delinquencies_clean, f.record_details_clean
+    )
+
+
+def delivery_servicer_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The servicer status already known when each loan was delivered, and whether the delivery was out of date."""
+    return servicing.status_at_delivery(read_extract(spark, source_dir), read_status_updates(spark, source_dir))
