@@ -7,4 +7,4 @@ remaining borrower a weighted score with a grade from A to F. Every step is a la
 only at the edges (``loanwise.sources``) and in the batch job (``loanwise.plans``).
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -208,10 +208,12 @@ def stream_repayment_upsert(spark: SparkSession, updates: DataFrame, repayments:
     latest = _latest_per_loan(updates)
     seed = base.withColumn("updated_ts", F.lit(None).cast("timestamp"))
     schema = seed.schema
+    # A table may be there and lack rows, if an earlier first copy was stopped: only the mark tells.
     try:
-        spark.read.parquet(table).limit(1).collect()
+        spark.read.parquet(f"{folder}/copied").limit(1).collect()
     except AnalysisException:
         seed.write.mode("overwrite").partitionBy("bucket").parquet(table)
+        spark.range(1).write.mode("overwrite").parquet(f"{folder}/copied")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         changelog.epoch_writer(log)(batch, batch_id)

@@ -120,3 +120,22 @@ def test_dedup_keeps_rows_that_come_months_late(spark, scratch):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
         found = jobs.stream_dedup(spark, spark.readStream.schema(schema).parquet(source), folder)
     assert sorted(((r.id, r.batch_id) for r in found.collect()), key=str) == [(1, "b12"), (2, "b01"), (None, None)]
+
+
+def test_repayment_stream_upsert_after_a_stopped_first_copy(spark, scratch, extract, updates):
+    src, folder = _landing(spark, updates, 2, scratch), tempfile.mkdtemp(dir=scratch) + "/up"
+    repayments = LoanFrames(extract, "2019-04-01 00:00:00").repayments_clean
+    # What a stop leaves: some buckets of the table, and nothing else.
+    half = repayments.withColumn("updated_ts", F.lit(None).cast("timestamp")).withColumn("bucket", jobs._bucket()).where("bucket < 20")
+    half.write.partitionBy("bucket").parquet(f"{folder}/table")
+    out = jobs.stream_repayment_upsert(spark, _stream(spark, src, updates.schema, 2), repayments, folder)
+    applicable = servicing.applicable_repayment_updates(versions.latest_status(updates))
+    assert _same(out, servicing.merge_repayments(repayments, applicable).select(*out.columns))
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_a_single_file_is_streamed_from_any_file_system(spark, scratch, updates, scheme):
+    path = f"{scheme}{data_dir('sf0.001')}/status_updates.parquet"
+    out = jobs.stream_late_alerts(spark, _stream(spark, path, updates.schema), tempfile.mkdtemp(dir=scratch) + "/late")
+    late = updates.where(F.unix_micros("received_ts") - F.unix_micros("update_ts") > 3 * 86400 * 1_000_000)
+    assert out.count() == late.select("update_id").distinct().count() > 0
