@@ -33,7 +33,7 @@ from loanwise.llm.text import steps
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of encoded words and pre-tokens that a Python worker remembers before it starts afresh, and what each
 #: takes beside its text and ids.
-REMEMBERED, ENTRY = 128 << 20, 200
+REMEMBERED, ENTRY = 64 << 20, 200
 #: Bytes of text encoded in one step, and of new pre-tokens merged together: the more, the fewer numpy steps for
 #: each new pre-token.
 STEP_BYTES = 4 << 20
@@ -179,6 +179,12 @@ class Codec:
         bounds = np.searchsorted(live, gaps)
         return [ids[a + 1 : b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
+    def forget(self) -> None:
+        """Drop the ids of all known words and pre-tokens."""
+        self.pieces.clear()
+        self.spaced.clear()
+        self.held = 0
+
     def _remember(self, known: dict[str, bytes], texts: list[str], ids: list[bytes]) -> None:
         known.update(zip(texts, ids))
         self.held += sum(map(len, texts)) + sum(map(len, ids)) + ENTRY * len(ids)
@@ -202,9 +208,7 @@ class Codec:
         where it doesn't, a text may be cut before each space, and known words are looked up.
         """
         if self.held > REMEMBERED:
-            self.pieces.clear()
-            self.spaced.clear()
-            self.held = 0
+            self.forget()
         cut = [[text] if _wide_space(text) else text.split(" ") for text in texts]
         new = list(set(chain.from_iterable(words[1:] for words in cut)) - self.spaced.keys())
         self._remember(self.spaced, new, self._cut([" " + word for word in new]))
@@ -245,6 +249,8 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks, pattern: str, decoded: boo
         arrays = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
         encoded = pa.RecordBatch.from_arrays([*batch.columns, arrays], names=[*batch.schema.names, "ids"])
         yield from _decoded(codec, encoded) if decoded else [encoded]
+    # Spark keeps its Python workers, and later tasks may need the memory for other work.
+    codec.forget()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks, pattern: str) -> Iterator[pa.RecordBatch]:
