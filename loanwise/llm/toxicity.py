@@ -6,14 +6,16 @@ attention decides which words matter. A text is as toxic as its worst window; a
 that into a probability.
 
 Labels mark whole texts, so training looks for the windows that earn them: first those with the words
-most typical of toxic texts, then those that the network itself rates highest. Training is plain numpy on
-the driver over a sample of bounded size; scoring covers every word of every text.
+most typical of toxic texts, then those that the network itself rates highest. Training is plain numpy in
+one task over a sample of bounded size; scoring covers every word of every text.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import partial
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
@@ -250,16 +252,8 @@ def calibrated(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(theta[0]), float(theta[1])
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Weights | None:
-    """Weights learned from the ``text`` of ``docs`` and the ``toxic`` (0 or 1) of ``labels``, joined by
-    ``doc_id``. At most ``SAMPLE`` labels of each kind are used, picked by a hash of the id; a fifth of them
-    only calibrates. None if a kind is missing."""
-    # The sample is picked from the labels alone, so texts are neither shuffled nor sorted.
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for k in (0, 1)]
-    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-    sample = texts.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    text, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64)
+def learn(text: pa.Array, toxic: np.ndarray) -> Weights | None:
+    """Weights learned from four fifths of the texts and calibrated on the others; None if a label is missing."""
     if not 0 < toxic.sum() < len(toxic):
         return None
     place = np.arange(len(toxic))
@@ -272,6 +266,33 @@ def train(docs: DataFrame, labels: DataFrame) -> Weights | None:
     return weights
 
 
+def _learn(sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by("doc_id")
+    text, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64)
+    # In a process of its own, which gives its memory back; Spark keeps its Python workers for later stages.
+    with get_context("fork").Pool(1) as pool:
+        return pa.table({"weights": [pickle.dumps(pool.apply(learn, (text, toxic)))]})
+
+
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of at most ``SAMPLE`` labelled texts of each kind, picked by a hash of the
+    id."""
+    # The sample is picked from the labels alone, so texts are neither shuffled nor sorted.
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for k in (0, 1)]
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    return texts.dropDuplicates(["doc_id"])
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Weights | None:
+    """Weights learned from the ``text`` of ``docs`` and the ``toxic`` (0 or 1) of ``labels``, joined by
+    ``doc_id``. Training is one task over a sample of bounded size, so that the driver needs no memory for it.
+    None if a kind is missing."""
+    sample = training_sample(docs, labels).groupBy(F.lit(0).alias("all"))
+    learned = sample.applyInArrow(_learn, "weights binary").first()
+    return learned and pickle.loads(learned.weights)
+
+
 def _score(batches: Iterator[pa.RecordBatch], weights: Weights) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches, size=4 << 20):
         scale, shift = weights["scale"]

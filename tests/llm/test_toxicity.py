@@ -42,7 +42,8 @@ def test_windows_cover_every_word_and_overlap():
 def test_up_to_1500_texts_of_each_kind_are_learned_from(spark, monkeypatch):
     docs, sizes, training = spark.range(3200).selectExpr("id as doc_id", "'a text' as text", "int(id % 2) as toxic"), [], toxicity.Training
     monkeypatch.setattr(toxicity, "Training", lambda texts, toxic: sizes.append(len(texts)) or training(texts, toxic))
-    toxicity.train(docs, docs)
+    sample = toxicity.training_sample(docs, docs).toArrow()
+    toxicity.learn(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
     assert sizes == [2400]  # the other fifth calibrates
 
 
