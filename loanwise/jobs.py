@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanwise.plans import deliveries, models, monitoring, outputs, queries, reports, servicing, streams
+from loanwise.plans import cycle, deliveries, models, monitoring, outputs, queries, reports, servicing, streams
 
-_MODULES = (queries, outputs, reports, monitoring, servicing, deliveries, streams, models)
+_MODULES = (queries, outputs, reports, monitoring, servicing, cycle, deliveries, streams, models)
 
 JOB_NAMES = (
     # keys, split and cleaning
@@ -45,7 +45,7 @@ JOB_NAMES = (
     # servicer feed
     "status_updates_dedup", "loan_status_latest", "orphan_status_updates", "update_lag_report",
     "servicer_data_quality", "status_history_scd2", "status_roll_rates", "loan_status_upsert", "repayment_snapshot_upsert",
-    "rescore_after_updates", "score_changes",
+    "rescore_after_updates", "score_changes", "servicing_cycle_run",
     # deliveries
     "extract_lines_typed", "extract_lines_validated", "extract_lines_rejects", "extract_incremental_merge",
     "delivered_lines_scoring",

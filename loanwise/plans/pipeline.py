@@ -139,7 +139,8 @@ def policy_named(policies: DataFrame, name: str) -> ScoringPolicy:
     return complete[name]
 
 
-def _run(ctx: JobContext, extract: DataFrame, policy: ScoringPolicy) -> DataFrame:
+def write_zones(ctx: JobContext, extract: DataFrame, policy: ScoringPolicy = STANDARD) -> DataFrame:
+    """Write every zone and catalog table for the loans of ``extract``; return the stored member scores."""
     prepare_catalog(ctx)
     close_erasure(ctx)
     frames = LoanFrames(extract, ctx.as_of)
@@ -163,7 +164,7 @@ def run_pipeline(
     """Run the whole job over the extract in ``input_path`` (a folder holding
     ``loan_extract.parquet``) into ``root``; return the stored member scores."""
     ctx = JobContext(spark, input_path, root.rstrip("/"), database, as_of, _as_of_resolved=True)
-    return _run(ctx, read_extract(spark, input_path), policy)
+    return write_zones(ctx, read_extract(spark, input_path), policy)
 
 
 def run_csv_pipeline(
@@ -182,7 +183,7 @@ def run_csv_pipeline(
     policy = policy_named(read_policies(spark, input_path), policy_name)
     ctx = JobContext(spark, input_path, root.rstrip("/"), database, as_of, _as_of_resolved=True)
     lines = delivered_csv.parse_lines(read_extract_lines(spark, input_path))
-    return _run(ctx, delivered_csv.typed_lines(lines), policy)
+    return write_zones(ctx, delivered_csv.typed_lines(lines), policy)
 
 
 def run_from_session(spark: SparkSession, source_dir: str) -> DataFrame:
