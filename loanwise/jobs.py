@@ -42,6 +42,7 @@ JOB_NAMES = (
     # watching deliveries and policies
     "policy_backtest", "grade_cutoff_search", "batch_drift_report", "batch_grade_migration", "quarantined_loan_scores",
     "member_counts_by_batch_range", "customer_overview_totals", "delivery_servicer_status",
+    "column_dependency_violations", "portfolio_status_forecast",
     # servicer feed
     "status_updates_dedup", "loan_status_latest", "orphan_status_updates", "update_lag_report",
     "servicer_data_quality", "status_history_scd2", "status_roll_rates", "loan_status_upsert", "repayment_snapshot_upsert",

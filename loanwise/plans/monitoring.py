@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.operators import backtest, drift, joins, migration, scoring, servicing, summaries, versions
+from loanwise.operators import backtest, dependencies, drift, forecast, joins, migration, scoring, servicing, summaries, versions
 from loanwise.operators.entities import add_member_key
 from loanwise.operators.policy import STANDARD, load_policies
 from loanwise.plans.context import JobContext
 from loanwise.plans.frames import JOB_COLUMNS, LoanFrames
+from loanwise.plans.publish import publish_parquet
 from loanwise.sources.tables import read_extract, read_policies, read_status_updates
 
 
@@ -79,3 +82,37 @@ def customer_overview_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_servicer_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """The servicer status already known when each loan was delivered, and whether the delivery was out of date."""
     return servicing.status_at_delivery(read_extract(spark, source_dir), read_status_updates(spark, source_dir))
+
+
+def column_dependency_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of the extract that break a rule by which one text column determines another; the rules
+    themselves, unbroken ones too, are published as table ``column_dependencies``."""
+    ctx = JobContext.from_session(spark, source_dir)
+    extract = read_extract(spark, source_dir)
+    texts = [name for name, kind in extract.dtypes if kind == "string" and name != "batch_id"]
+    loans = publish_parquet(ctx, versions.extract_latest_version(extract, ["id", *texts]), "dependencies/loans")
+    counts = publish_parquet(ctx, dependencies.pair_counts(loans, texts), "dependencies/pair_counts")
+    rules = dependencies.column_dependencies(counts)
+    rules = publish_parquet(ctx, rules, "dependencies/rules", "column_dependencies", rules.dtypes)
+    # At most one row for each two columns.
+    broken = rules.where("exceptions > 0").select("determinant", "dependent").collect()
+    return dependencies.violations(loans, [tuple(pair) for pair in broken])
+
+
+#: The year whose month-ends the forecast rests on, and how many months it looks ahead.
+FORECAST_YEAR, MONTHS_AHEAD = 2019, 12
+
+
+def portfolio_status_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans by status for the coming months, if they go on moving as they did between the year's month-ends;
+    each loan's statuses at these are published as table ``loan_month_ends``."""
+    ctx = JobContext.from_session(spark, source_dir)
+    history = forecast.month_end_statuses(read_extract(spark, source_dir), read_status_updates(spark, source_dir), FORECAST_YEAR)
+    history = publish_parquet(ctx, history, "forecast/month_ends", "loan_month_ends", history.dtypes)
+    shares = publish_parquet(ctx, forecast.transition_shares(history), "forecast/shares")
+    # Each month is stored, so that the next one doesn't compute it again.
+    months = [publish_parquet(ctx, forecast.last_counts(history), "forecast/month_0")]
+    for ahead in range(1, MONTHS_AHEAD + 1):
+        months.append(publish_parquet(ctx, forecast.month_later(months[-1], shares), f"forecast/month_{ahead}"))
+    numbered = [df.select(F.lit(ahead).alias("months_ahead"), "status", "loans") for ahead, df in enumerate(months)]
+    return reduce(DataFrame.unionByName, numbered)
