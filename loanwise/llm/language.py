@@ -12,13 +12,13 @@ driver.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,7 +40,7 @@ AT_ONCE = 10_000
 REMEMBERED = 500_000
 UNKNOWN = "und"
 
-_has_letter = re.compile(r"[^\W\d_]").search
+_has_letter = regex.compile(r"\p{L}").search
 
 
 class Model(NamedTuple):

@@ -62,11 +62,12 @@ def test_rare_languages_are_learned_beside_a_common_one(spark, monkeypatch):
 
 def test_odd_texts_and_an_empty_training_set(spark):
     docs = spark.createDataFrame(
-        [(1, None, "de"), (2, "", "de"), (3, "12 - 5", "en"), (4, "und der " * 9000, "de"), (5, "the of " * 9, "en"), (6, "x" * 90_000, None)],
+        [(1, None, "de"), (2, "", "de"), (3, "12 - 5", "en"), (4, "und der " * 9000, "de"), (5, "the of " * 9, "en"), (6, "x" * 90_000, None),
+         (7, "½ ² ٣", "de")],
         "doc_id long, text string, lang string")
     pieces = language.vocabulary([b" the", b"der", b"und"])
     rows = {r.doc_id: r for r in language.predict(docs, language.learn(docs, pieces)).collect()}
-    assert [rows[k].lang_pred for k in (1, 2, 3, 4, 5)] == ["und", "und", "und", "de", "en"]
+    assert [rows[k].lang_pred for k in (1, 2, 3, 4, 5, 7)] == ["und", "und", "und", "de", "en", "und"]
     assert all(0 <= r.score <= 1 for r in rows.values())
     nothing = language.learn(docs.where("lang is null"), pieces)
     assert {r.lang_pred for r in language.predict(docs, nothing).collect()} == {"und"}
