@@ -29,6 +29,8 @@ Q = 12
 ERRORS = 0.05
 #: Bytes of items in one pass over the documents.
 BLOCK_BYTES = 4 << 20
+#: Bytes of items and diagonals aligned in one numpy step.
+ALIGNED_BYTES = 1 << 19
 #: Bits of the table that tells at once that most substrings are in no item.
 TABLE_BITS = 24
 
@@ -73,24 +75,35 @@ def index_items(rows: list[tuple[list[int | None], str]]) -> Items:
     return Items([i for i, _ in found], [t for _, t in found], edits, sizes - Q + 1 - edits * Q, hashes[order], item[order], place[order], table)
 
 
-def align(item: np.ndarray, data: np.ndarray, low: int, high: int) -> tuple[int, np.ndarray]:
-    """Fewest edits between ``item`` and a part of ``data`` that begins within the diagonals ``low`` to
-    ``high`` and stays there: of all parts, and of those that end on each diagonal."""
-    far, width = len(item) + len(data), high - low + 1
-    ramp = np.arange(width)
-    at = low + ramp
-    cost = np.where((at >= 0) & (at <= len(data)), 0, far)
-    padded = np.r_[data.astype(np.int16), np.int16(-1)]
-    for row, byte in enumerate(item, 1):
+def align(items: list[np.ndarray], parts: list[np.ndarray], low: np.ndarray, width: int) -> np.ndarray:
+    """For each item and its part of a text: the fewest edits between the item and a stretch of the part that
+    begins within ``width`` diagonals from ``low`` and stays there, by the diagonal on which it ends.
+
+    All are aligned at once, row by row of the items; give them from the longest item to the shortest.
+    """
+    sizes, ends = np.array([len(i) for i in items]), np.array([len(p) for p in parts])
+    rows = np.full((sizes[0], len(items)), -2, np.int16)
+    for k, item in enumerate(items):
+        rows[: len(item), k] = item
+    # Each part stands between two signs that equal no byte.
+    data = np.concatenate([side for part in parts for side in ([-1], part, [-1])]).astype(np.int16)
+    begin = (np.cumsum(ends + 2) - ends - 1)[:, None]
+    ramp = np.arange(width, dtype=np.int32)
+    far = np.int32(sizes[0] + ends.max() + 1)
+    ends, at = ends[:, None], np.asarray(low)[:, None] + ramp
+    cost = np.where((at >= 0) & (at <= ends), np.int32(0), far)
+    left = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), side="right")
+    for row, n in enumerate(left.tolist()):
         # Moving along a diagonal compares bytes; leaving it upward skips one of the item.
-        at = row - 1 + low + ramp
-        same = padded[np.clip(at, -1, len(data))] == byte
-        step = np.minimum(cost + ~same, np.r_[cost[1:], far] + 1)
-        step[(at + 1 < 0) | (at + 1 > len(data))] = far
-        cost = np.minimum.accumulate(step - ramp) + ramp
-    # Beyond the data no part ends.
-    cost[len(item) + low + ramp > len(data)] = far
-    return int(cost.min()), cost
+        here, old = at[:n] + row, cost[:n]
+        differs = data[begin[:n] + np.clip(here, -1, ends[:n])] != rows[row, :n, None]
+        step = old + differs
+        np.minimum(step[:, :-1], old[:, 1:] + 1, out=step[:, :-1])
+        step[(here + 1 < 0) | (here + 1 > ends[:n])] = far
+        cost[:n] = np.minimum.accumulate(step - ramp, axis=1) + ramp
+    # Beyond the data no stretch ends.
+    cost[sizes[:, None] + at > ends] = far
+    return cost
 
 
 def separate(edits: dict[int, int], size: int) -> list[int]:
@@ -128,19 +141,27 @@ def find_items(data: np.ndarray, offsets: np.ndarray, items: Items) -> dict[tupl
     counts = np.diff(np.r_[edge, keys.shape[1]])
     regions = keys[:, edge][:, counts >= items.least[keys[1, edge]]]
     ends: dict[tuple[int, int], dict[int, int]] = {}
-    for r, i, b in regions.T.tolist():
-        edits, text = int(items.edits[i]), items.texts[i]
+    sizes, budget = np.array([len(t) for t in items.texts], np.int64), items.edits[regions[1]]
+    regions = regions[:, np.lexsort([-sizes[regions[1]], budget])]
+    budget = items.edits[regions[1]]
+    start = 0
+    while start < regions.shape[1]:
+        # Regions with equal budgets, as many as fit into one step.
+        edits = int(budget[start])
+        most = max(1, ALIGNED_BYTES // int(sizes[regions[1, start]] + 4 * edits + 2))
+        stop = min(start + most, int(np.searchsorted(budget, edits, side="right")))
+        r, i, b = regions[:, start:stop]
         low = b * (edits + 1) - edits
-        begin = max(0, low)
-        part = data[offsets[r] + begin : min(offsets[r + 1], offsets[r] + low + 4 * edits + 2 + len(text))]
-        fewest, costs = align(text, part, low - begin, low - begin + 4 * edits + 1)
-        if fewest <= edits:
-            own = ends.setdefault((r, i), {})
-            for k in np.flatnonzero(costs <= edits).tolist():
-                end = low + k + len(text)
-                own[end] = min(int(costs[k]), own.get(end, edits))
-    sizes = {i: len(items.texts[i]) for _, i in ends}
-    return {(r, i): [(max(0, e - sizes[i]), e, own[e]) for e in separate(own, sizes[i])] for (r, i), own in ends.items()}
+        begin = np.maximum(0, low)
+        end = np.minimum(offsets[r + 1], offsets[r] + low + 4 * edits + 2 + sizes[i])
+        parts = [data[x:y] for x, y in zip((offsets[r] + begin).tolist(), end.tolist())]
+        costs = align([items.texts[k] for k in i.tolist()], parts, low - begin, 4 * edits + 2)
+        for region, k in np.argwhere(costs <= edits).tolist():
+            own = ends.setdefault((int(r[region]), int(i[region])), {})
+            at = int(low[region] + k + sizes[i[region]])
+            own[at] = min(int(costs[region, k]), own.get(at, edits))
+        start = stop
+    return {(r, i): [(max(0, e - int(sizes[i])), e, own[e]) for e in separate(own, int(sizes[i]))] for (r, i), own in ends.items()}
 
 
 def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:

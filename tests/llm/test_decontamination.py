@@ -1,6 +1,7 @@
 """Benchmark items are found with as many edits as allowed, and nothing else is."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -30,11 +31,26 @@ def fewest_edits(item, text):
 
 def test_alignment_equals_the_full_table():
     rng = random.Random(5)
+    to_array = lambda s: np.frombuffer(s.encode(), np.uint8)
+    pairs = []
     for _ in range(60):
         item = "".join(rng.choice("abc") for _ in range(rng.randint(5, 30)))
-        text = "".join(rng.choice("abc") for _ in range(rng.randint(0, 9))) + edit(rng, item, 3) + "ab"
-        to_array = lambda s: np.frombuffer(s.encode(), np.uint8)
-        assert align(to_array(item), to_array(text), -40, 60)[0] == fewest_edits(item, text)
+        pairs.append((item, "".join(rng.choice("abc") for _ in range(rng.randint(0, 9))) + edit(rng, item, 3) + "ab"))
+    pairs.sort(key=lambda pair: -len(pair[0]))
+    items, texts = zip(*pairs)
+    costs = align([to_array(i) for i in items], [to_array(t) for t in texts], np.full(60, -40), 101)
+    assert costs.min(axis=1).tolist() == [fewest_edits(*pair) for pair in pairs]
+
+
+def test_a_prompt_that_thousands_of_items_share_is_aligned_quickly():
+    prompt = "Read the passage and answer the question with one of the letters given below it. "
+    items = decontamination.index_items([([k], f"{prompt}Question {k * 7919 % 10007} of the set") for k in range(5000)])
+    text = np.frombuffer(f"{prompt}question 7919 of the set".lower().encode(), np.uint8)
+    begin = time.process_time()
+    found = decontamination.find_items(text, np.array([0, len(text)]), items)
+    assert time.process_time() - begin < 10
+    fewest = {items.ids[i][0]: min(edits for *_, edits in places) for (_, i), places in found.items()}
+    assert fewest[1] == 0 and [k for k, edits in fewest.items() if edits == 0] == [1]
 
 
 @pytest.mark.parametrize("block", [4 << 20, 300])
