@@ -31,6 +31,8 @@ ERRORS = 0.05
 BLOCK_BYTES = 4 << 20
 #: Bytes of items and diagonals aligned in one numpy step.
 ALIGNED_BYTES = 1 << 19
+#: Shared substrings counted in one numpy step.
+HITS = 500_000
 #: Bits of the table that tells at once that most substrings are in no item.
 TABLE_BITS = 24
 
@@ -43,7 +45,11 @@ _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 class Items(NamedTuple):
-    """Items with the ids of each text, their edit budgets, and all of their substrings sorted by hash."""
+    """Items with the ids of each text, their edit budgets, and all of their substrings sorted by hash.
+
+    Equal substrings at successive places, as in a line of dashes, are one entry of ``length`` places, one
+    more than the edit budget at most.
+    """
 
     ids: list[list[int | None]]
     texts: list[np.ndarray]
@@ -52,6 +58,7 @@ class Items(NamedTuple):
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    length: np.ndarray
     table: np.ndarray
 
 
@@ -69,10 +76,16 @@ def index_items(rows: list[tuple[list[int | None], str]]) -> Items:
     hashes = np.concatenate([_substring_hashes(t) for _, t in found] or [np.zeros(0, np.uint64)])
     item = np.repeat(np.arange(len(found)), sizes - Q + 1)
     place = np.concatenate([np.arange(n - Q + 1) for n in sizes] or [np.zeros(0, np.int64)])
-    order = np.argsort(hashes)
+    order = np.lexsort([place, item, hashes])
+    hashes, item, place = hashes[order], item[order], place[order]
+    apart = np.r_[True, (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1]) | (place[1:] != place[:-1] + 1)][: len(place)]
+    run = np.flatnonzero(apart)
+    nth = np.arange(len(place)) - np.repeat(run, np.diff(np.r_[run, len(place)]))
+    entry = np.flatnonzero(nth % (edits[item] + 1) == 0)
+    length = np.diff(np.r_[entry, len(place)])
     table = np.zeros(1 << TABLE_BITS, bool)
     table[hashes >> np.uint64(64 - TABLE_BITS)] = True
-    return Items([i for i, _ in found], [t for _, t in found], edits, sizes - Q + 1 - edits * Q, hashes[order], item[order], place[order], table)
+    return Items([i for i, _ in found], [t for _, t in found], edits, sizes - Q + 1 - edits * Q, hashes[entry], item[entry], place[entry], length, table)
 
 
 def align(items: list[np.ndarray], parts: list[np.ndarray], low: np.ndarray, width: int) -> np.ndarray:
@@ -119,31 +132,49 @@ def separate(edits: dict[int, int], size: int) -> list[int]:
     return kept
 
 
+def _sum_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of ``keys``, and the sum of the ``counts`` of each."""
+    if not len(counts):
+        return keys, counts
+    order = np.lexsort(keys[::-1])
+    keys, counts = keys[:, order], counts[order]
+    edge = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+    return keys[:, edge], np.add.reduceat(counts, edge)
+
+
+def _shared(row: np.ndarray, place: np.ndarray, first: np.ndarray, hits: np.ndarray, items: Items):
+    """How many substrings each row shares with each item in each band of diagonals, where the substring at
+    ``place`` of a row equals ``hits`` entries of the items from ``first`` on."""
+    entry = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+    row, item, length = np.repeat(row, hits), items.item[entry], items.length[entry]
+    step = items.edits[item] + 1
+    # An entry's places lie on successive diagonals, the first place on the highest: in one band or two.
+    diagonal = np.repeat(place, hits) - items.place[entry]
+    band = np.floor_divide(diagonal, step)
+    upper = np.minimum(length, diagonal - band * step + 1)
+    two = upper < length
+    row, item, band = np.r_[row, row[two]], np.r_[item, item[two]], np.r_[band, band[two] - 1]
+    counts = np.r_[upper, (length - upper)[two]]
+    # Bands are twice as wide as the step between them, so edits can't part a region's substrings.
+    return _sum_up(np.stack([np.r_[row, row], np.r_[item, item], np.r_[band, band - 1]]), np.r_[counts, counts])
+
+
 def find_items(data: np.ndarray, offsets: np.ndarray, items: Items) -> dict[tuple[int, int], list[tuple[int, int, int]]]:
     """All separate places of each item in each row that has it: begin, end, edits."""
     hashes = _substring_hashes(data)
     at = np.flatnonzero(items.table[hashes >> np.uint64(64 - TABLE_BITS)])
-    first = np.searchsorted(items.hashes, hashes[at])
-    hits = np.searchsorted(items.hashes, hashes[at], side="right") - first
-    entry = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-    at = np.repeat(at, hits)
     row = np.searchsorted(offsets, at, side="right") - 1
     inside = at + Q <= offsets[row + 1]
-    at, row, entry = at[inside], row[inside], entry[inside]
-    item = items.item[entry]
-    # Bands are twice as wide as the step between them, so edits can't part a region's substrings.
-    step = items.edits[item] + 1
-    diagonal = at - offsets[row] - items.place[entry]
-    band = np.floor_divide(diagonal, step)
-    keys = np.stack([np.r_[row, row], np.r_[item, item], np.r_[band, band - 1]])
-    keys = keys[:, np.lexsort(keys[::-1])]
-    edge = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]) if keys.shape[1] else np.zeros(0, int)
-    counts = np.diff(np.r_[edge, keys.shape[1]])
-    regions = keys[:, edge][:, counts >= items.least[keys[1, edge]]]
-    ends: dict[tuple[int, int], dict[int, int]] = {}
-    sizes, budget = np.array([len(t) for t in items.texts], np.int64), items.edits[regions[1]]
-    regions = regions[:, np.lexsort([-sizes[regions[1]], budget])]
-    budget = items.edits[regions[1]]
+    at, row = at[inside], row[inside]
+    first = np.searchsorted(items.hashes, hashes[at])
+    hits = np.searchsorted(items.hashes, hashes[at], side="right") - first
+    steps_of = np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(hits) // HITS)) + 1)
+    shared = [_shared(row[k], at[k] - offsets[row[k]], first[k], hits[k], items) for k in steps_of]
+    keys, counts = _sum_up(np.hstack([keys for keys, _ in shared]), np.concatenate([counts for _, counts in shared]))
+    regions = keys[:, counts >= items.least[keys[1]]]
+    sizes = np.array([len(t) for t in items.texts], np.int64)
+    regions = regions[:, np.lexsort([-sizes[regions[1]], items.edits[regions[1]]])]
+    budget, ends = items.edits[regions[1]], [np.zeros((4, 0), np.int64)]
     start = 0
     while start < regions.shape[1]:
         # Regions with equal budgets, as many as fit into one step.
@@ -154,14 +185,28 @@ def find_items(data: np.ndarray, offsets: np.ndarray, items: Items) -> dict[tupl
         low = b * (edits + 1) - edits
         begin = np.maximum(0, low)
         end = np.minimum(offsets[r + 1], offsets[r] + low + 4 * edits + 2 + sizes[i])
-        parts = [data[x:y] for x, y in zip((offsets[r] + begin).tolist(), end.tolist())]
-        costs = align([items.texts[k] for k in i.tolist()], parts, low - begin, 4 * edits + 2)
-        for region, k in np.argwhere(costs <= edits).tolist():
-            own = ends.setdefault((int(r[region]), int(i[region])), {})
-            at = int(low[region] + k + sizes[i[region]])
-            own[at] = min(int(costs[region, k]), own.get(at, edits))
+        # Equal passages are aligned once.
+        different: dict[tuple[int, int, bytes], int] = {}
+        which = [
+            different.setdefault((item, lead, data[x:y].tobytes()), len(different))
+            for item, lead, x, y in zip(i.tolist(), (low - begin).tolist(), (offsets[r] + begin).tolist(), end.tolist())
+        ]
+        item, lead, parts = zip(*different)
+        parts = [np.frombuffer(part, np.uint8) for part in parts]
+        costs = align([items.texts[k] for k in item], parts, np.array(lead), 4 * edits + 2)[which]
+        region, k = np.nonzero(costs <= edits)
+        ends.append(np.stack([r[region], i[region], low[region] + k + sizes[i[region]], costs[region, k]]))
         start = stop
-    return {(r, i): [(max(0, e - int(sizes[i])), e, own[e]) for e in separate(own, int(sizes[i]))] for (r, i), own in ends.items()}
+    found = np.hstack(ends)
+    found = found[:, np.lexsort(found[::-1])]
+    # Of one end found in several bands, the fewest edits come first.
+    found = found[:, np.r_[True, (found[:3, 1:] != found[:3, :-1]).any(axis=0)][: found.shape[1]]]
+    edge = np.flatnonzero(np.r_[True, (found[:2, 1:] != found[:2, :-1]).any(axis=0)][: found.shape[1]])
+    places = {}
+    for r, i, own in zip(*found[:2, edge].tolist(), np.split(found[2:], edge[1:], axis=1)) if len(edge) else ():
+        edits_of, size = dict(own.T.tolist()), int(sizes[i])
+        places[r, i] = [(max(0, e - size), e, edits_of[e]) for e in separate(edits_of, size)]
+    return places
 
 
 def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:

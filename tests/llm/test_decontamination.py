@@ -103,3 +103,18 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert with_leaks(docs, none).first().leaks == []
     assert with_leaks(docs.limit(0), none).count() == 0
+
+
+def test_long_runs_of_one_sign_are_counted_together(monkeypatch):
+    items = decontamination.index_items([([1], "-" * 300), ([2], "abc " * 40 + "what is this " + "-" * 60), ([3], "a plain question about nothing")])
+    text = "some words " + "-" * 4000 + " a plain question about nothinng " + "abc " * 40 + "what is this " + "-" * 60
+    data = np.frombuffer(text.encode(), np.uint8)
+    found = decontamination.find_items(data, np.array([0, len(data)]), items)
+    assert len(found[0, 0]) == 4000 // 300 and [edits for *_, edits in found[0, 1]] == [0] and [edits for *_, edits in found[0, 2]] == [1]
+    with monkeypatch.context() as small:
+        small.setattr(decontamination, "HITS", 500)
+        assert decontamination.find_items(data, np.array([0, len(data)]), items) == found
+    dashes = np.full(200_000, ord("-"), np.uint8)
+    begin = time.process_time()
+    assert len(decontamination.find_items(dashes, np.array([0, len(dashes)]), items)[0, 0]) == 200_000 // 300
+    assert time.process_time() - begin < 10
