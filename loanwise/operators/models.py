@@ -7,8 +7,8 @@ the same on every run and does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -86,6 +86,17 @@ def default_risk_pipeline() -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def _log_odds(model: LogisticRegressionModel) -> Column:
+    """The model's log-odds of label 1 for column ``features``.
+
+    Computed from the coefficients, because a fitted model carries its training summary, and with it the
+    session, into the tasks; a session that has observed a query can't be sent there.
+    """
+    weights = F.array(*[F.lit(float(c)) for c in model.coefficients])
+    terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + F.lit(float(model.intercept))
+
+
 def default_risk(loans: DataFrame) -> tuple[DataFrame, float]:
     """Fit the chance that a finished loan ends charged off; score open loans.
 
@@ -100,15 +111,17 @@ def default_risk(loans: DataFrame) -> tuple[DataFrame, float]:
     )
     held = holdout_flag(F.col("id"))
     train, test = finished.where(~held), finished.where(held)
-    model = default_risk_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        model.transform(test)
-    )
+    *preparing, classifier = default_risk_pipeline().fit(train).stages
+    prepare = PipelineModel(preparing)
+    log_odds = _log_odds(classifier)
+    auc = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="log_odds", metricName="areaUnderROC"
+    ).evaluate(prepare.transform(test).select("label", log_odds.alias("log_odds")))
     open_loans = features.where(~(bad_status() | paid_status()))
-    scored = model.transform(open_loans).select(
+    scored = prepare.transform(open_loans).select(
         F.col("id").alias("loan_id"),
         "loan_status",
-        vector_to_array("probability")[1].alias("p_charged_off"),
+        (1 / (1 + F.exp(-log_odds))).alias("p_charged_off"),
     )
     return scored, auc
 

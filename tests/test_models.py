@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from loanwise.operators import models
 from loanwise.plans.frames import LoanFrames
 from loanwise.operators import scoring
@@ -39,3 +42,19 @@ def test_group_weights_are_a_valid_split(spark):
     assert all(w >= 0 for w in weights) and abs(sum(weights) - 1) < 1e-9
     assert [r.standard_weight for r in rows] == [0.20, 0.45, 0.35]
     assert rows[0].fitted_auc >= rows[0].standard_auc - 0.02
+
+
+def test_default_risk_in_a_session_that_observed_a_query(spark):
+    # Made-up loans, paid and charged off in turn; every fourth one is open.
+    rows = [(i, "Current" if i % 4 == 0 else ("Fully Paid", "Charged Off")[i % 2], 10000.0, 5.0 + i % 20, 300.0, 60000.0,
+             "2 years", " 36 months", 0.0, 0.0, 0.0, 1.0, 50000.0, "B", "RENT", "car", "Verified") for i in range(200)]
+    schema = ("id bigint, loan_status string, loan_amnt double, int_rate double, installment double, "
+              "annual_inc double, emp_length string, term string, delinq_2yrs double, pub_rec double, "
+              "pub_rec_bankruptcies double, inq_last_6mths double, tot_hi_cred_lim double, grade string, "
+              "home_ownership string, purpose string, verification_status string")
+    loans = spark.createDataFrame(rows, schema)
+    observed = Observation()
+    loans.observe(observed, F.count("*").alias("rows")).collect()
+    assert observed.get == {"rows": 200}
+    scored, _ = models.default_risk(loans)
+    assert scored.count() == 50
