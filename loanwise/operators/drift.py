@@ -50,25 +50,33 @@ def batch_drift(extract: DataFrame) -> DataFrame:
     totals = counts.groupBy("batch_id", "column_name").agg(F.sum("n").alias("all"), filled.alias("filled"))
     totals = totals.withColumns({"next": F.lead("batch_id").over(batches), "before": F.lag("filled").over(batches)})
 
-    # Each share counts for its own batch, and against the next one.
-    share = F.col("n") / F.col("filled")
-    shares = counts.where("not missing").join(totals, ["batch_id", "column_name"]).select(
+    # Each share counts for its own batch, and against the next one. NULLs have no share; they stay, as a
+    # filter would make Spark count all values a second time.
+    share = F.when(~F.col("missing"), F.col("n") / F.col("filled"))
+    shares = counts.join(F.broadcast(totals), ["batch_id", "column_name"], "left").select(
         "column_name", "text", "number",
         F.inline(F.array(F.struct(F.col("batch_id"), share.alias("share")), F.struct(F.col("next").alias("batch_id"), (-share).alias("share")))),
     )
     gaps = shares.where("batch_id is not null").groupBy("batch_id", "column_name", "text", "number").agg(F.sum("share").alias("gap"))
 
-    of_texts = gaps.where("text is not null").groupBy("batch_id", "column_name").agg((F.sum(F.abs("gap")) / 2).alias("drift"))
-    numbers = gaps.where("number is not null").withColumn("range", _range(F.col("number")))
-    ranges = numbers.groupBy("batch_id", "column_name", "range").agg(F.sum("gap").alias("sum"))
-    earlier = Window.partitionBy("batch_id", "column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select("batch_id", "column_name", "range", F.coalesce(F.sum("sum").over(earlier), F.lit(0.0)).alias("start"))
+    # Texts are added up in parts too, by their hash.
+    part = F.when(F.col("text").isNotNull(), F.pmod("text.a", F.lit(RANGES)).cast("int")).otherwise(_range(F.col("number")))
     upto = Window.partitionBy("batch_id", "column_name", "range").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    running = numbers.withColumn("upto", F.sum("gap").over(upto)).join(ranges, ["batch_id", "column_name", "range"])
-    of_numbers = running.groupBy("batch_id", "column_name").agg(F.max(F.abs(F.col("start") + F.col("upto"))).alias("drift"))
+    running = gaps.withColumn("range", part).withColumn("upto", F.sum("gap").over(upto))
+    ranges = running.groupBy("batch_id", "column_name", "range").agg(
+        F.sum("gap").alias("sum"), F.min("upto").alias("least"), F.max("upto").alias("most"),
+        F.sum(F.when(F.col("text").isNotNull(), F.abs("gap"))).alias("of_texts"),
+    )
+    earlier = Window.partitionBy("batch_id", "column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("sum").over(earlier), F.lit(0.0))
+    # Within a range the distance is largest at its least or greatest running sum.
+    largest = F.greatest(F.abs(start + F.col("least")), F.abs(start + F.col("most")))
+    drifts = ranges.withColumn("of_numbers", largest).groupBy("batch_id", "column_name").agg(
+        F.coalesce(F.sum("of_texts") / 2, F.max("of_numbers")).alias("drift")
+    )
 
     drift = F.when((F.col("filled") > 0) & (F.col("before") > 0), F.least("drift", F.lit(1.0)))
     null_share = (F.col("all") - F.coalesce("filled", F.lit(0))) / F.col("all")
-    return totals.join(of_texts.unionByName(of_numbers), ["batch_id", "column_name"], "left").select(
+    return totals.join(drifts, ["batch_id", "column_name"], "left").select(
         "batch_id", "column_name", null_share.alias("null_share"), drift.alias("drift")
     )

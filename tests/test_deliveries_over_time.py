@@ -71,6 +71,13 @@ def test_drift_of_odd_values(spark):
     assert same == {"x": 0.0, "t": 0.0}
 
 
+def test_drift_joins_only_totals(spark):
+    # Values are never joined, as one side of such a join may be sent to every task.
+    rows = spark.createDataFrame([(1, "a", "x", 1.0), (2, "b", "y", 2.0)], "id bigint, batch_id string, t string, n double")
+    plan = batch_drift(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
+
+
 def full_rescoring(extract):
     """Score the whole view after each batch and compare each borrower's state with the one before."""
     states, out = {}, Counter()
