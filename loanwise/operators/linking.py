@@ -25,8 +25,12 @@ recomputes one round at most.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +39,9 @@ from loanwise.schemas import KEY_ATTRIBUTES
 
 MIN_FILLED = 5
 
+#: Bits of the bitmap of blocks: 32 MB, whatever the number of loans. More let fewer tuples pass for nothing.
+BITMAP_BITS = 28
+
 # Loan ids are shifted into [0, 2^64) and written with 20 digits so that text
 # order equals numeric order; hubs sort after every loan id.
 _SHIFT = 9223372036854775808
@@ -53,6 +60,11 @@ def _hub_node(key: Column) -> Column:
     return F.concat(F.lit("1:"), key)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _masked_tuples(rows: DataFrame, attrs, min_filled: int) -> DataFrame:
     """Distinct attribute tuples with at least ``min_filled`` non-NULL values,
     with their borrower key and non-NULL mask."""
@@ -68,14 +80,89 @@ def _masked_tuples(rows: DataFrame, attrs, min_filled: int) -> DataFrame:
     )
 
 
-def block_edges(rows: DataFrame, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_FILLED) -> DataFrame:
-    """Edges ``(a, b)`` from borrower-key hubs to live block hubs."""
+def _by_hash(mask: np.ndarray, hashes: np.ndarray, order: list[int], wanted) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For the tuples of each mask and each other mask for which ``wanted(own place, other place)`` holds in
+    ``order``: the other mask, the tuples' rows, and 64-bit hashes of the blocks they share with it."""
+    place = {m: at for at, m in enumerate(order)}
+    for own in np.unique(mask).tolist():
+        rows = np.flatnonzero(mask == own)
+        values = hashes[:, rows]
+        for other in order:
+            if other != own and wanted(place[own], place[other]):
+                common = [i for i in range(len(hashes)) if own & other & 1 << i]
+                salt = np.uint64((min(own, other) << 16 | max(own, other)) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+                x = values[common].sum(axis=0, dtype=np.uint64) + salt
+                x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+                yield other, rows, x ^ (x >> np.uint64(33))
+
+
+def _bits(blocks: np.ndarray) -> list[np.ndarray]:
+    """The places of each block in the bitmap."""
+    return [
+        (blocks * np.uint64(odd) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+        for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+    ]
+
+
+def _columns(batch: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    mask, *hashes = [column.to_numpy(zero_copy_only=False) for column in batch]
+    return mask, np.stack(hashes).view(np.uint64)
+
+
+def _lists(rows: list[np.ndarray], values: list[np.ndarray], n: int, kind: pa.DataType) -> pa.Array:
+    """One list for each of ``n`` rows, of the values that belong to it."""
+    rows, values = np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.int64), *values])
+    ends = np.r_[0, np.cumsum(np.bincount(rows, minlength=n))].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[np.argsort(rows, kind="stable")], kind))
+
+
+def _with_candidates(tuples: DataFrame, attrs) -> DataFrame:
+    """``tuples`` once for each ``other`` mask with which they may share a block.
+
+    Nearly all tuples have one of a few masks, and nearly all masks are rare. So of two masks, the tuples of
+    the rarer one note their blocks in a bitmap of fixed size, and those of the commoner one only go on where
+    the bitmap has their block. It may let a few others pass but loses none.
+    """
+    order = [row["mask"] for row in tuples.groupBy("mask").count().orderBy(F.desc("count"), "mask").collect()]
+    hashes = [F.when(F.col(a).isNotNull(), F.xxhash64(F.lit(i), F.col(a))).otherwise(F.lit(0)) for i, a in enumerate(attrs)]
+
+    @F.arrow_udf("array<bigint>")
+    def noted(*batch: pa.Array) -> pa.Array:
+        mask, values = _columns(batch)
+        found = [(rows, bits) for _, rows, blocks in _by_hash(mask, values, order, operator.gt) for bits in _bits(blocks)]
+        return _lists([rows for rows, _ in found], [bits for _, bits in found], len(mask), pa.int64())
+
+    places = tuples.where(F.col("mask") != (order[0] if order else 0)).select(F.explode(noted("mask", *hashes)).alias("bit"))
+    # Spark's bitmaps count from 1.
+    parts = places.select((F.col("bit") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    bitmap = bytearray(1 << BITMAP_BITS - 3)
+    for row in parts.toLocalIterator():
+        bitmap[(row.part - 1) * len(row.bits) : row.part * len(row.bits)] = row.bits
+    shared = tuples.sparkSession.sparkContext.broadcast(bytes(bitmap))
+
+    @F.arrow_udf("array<int>")
+    def candidates(*batch: pa.Array) -> pa.Array:
+        mask, values = _columns(batch)
+        bitmap = np.frombuffer(shared.value, np.uint8)
+        found = [(rows, np.full(len(rows), other)) for other, rows, _ in _by_hash(mask, values, order, operator.gt)]
+        for other, rows, blocks in _by_hash(mask, values, order, operator.lt):
+            for at in range(3):
+                bits = _bits(blocks)[at]
+                there = (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+                rows, blocks = rows[there], blocks[there]
+            found.append((rows, np.full(len(rows), other)))
+        return _lists([rows for rows, _ in found], [others for _, others in found], len(mask), pa.int32())
+
+    return tuples.select("*", F.explode(candidates("mask", *hashes)).alias("other"))
+
+
+def block_edges(rows: DataFrame, work: str, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_FILLED) -> DataFrame:
+    """Edges ``(a, b)`` from borrower-key hubs to live block hubs; ``work`` is a folder for steps between."""
     attrs = list(attrs)
-    tuples = _masked_tuples(rows, attrs, min_filled)
-    # The qualifying masks present in the data, as one array (at most 256
-    # entries) computed once by a scalar subquery.
-    masks = tuples.agg(F.collect_set("mask")).scalar()
-    paired = tuples.select("*", F.explode(F.array_remove(masks, F.col("mask"))).alias("other"))
+    tuples = _stored(_masked_tuples(rows, attrs, min_filled), f"{work}/tuples")
+    paired = _with_candidates(tuples, attrs)
     common = F.col("mask").bitwiseAND(F.col("other"))
     projected = F.array(
         *[F.when(common.bitwiseAND(F.lit(1 << i)) != 0, F.col(a)) for i, a in enumerate(attrs)]
@@ -83,24 +170,24 @@ def block_edges(rows: DataFrame, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_FIL
     block = F.struct(
         F.least("mask", "other").alias("lo"), F.greatest("mask", "other").alias("hi"), projected.alias("v")
     )
-    sides = paired.select("member_id", "mask", block.alias("block"))
+    sides = paired.select("member_id", "mask", F.sha2(F.to_json(block), 256).alias("block"))
+    sides = _stored(sides, f"{work}/sides")
     # A block links tuples only when both of its masks are present.
     live = sides.groupBy("block").agg(F.min("mask").alias("m0"), F.max("mask").alias("m1")).where(
         F.col("m0") != F.col("m1")
     )
     return sides.join(live.select("block"), "block").select(
-        _hub_node(F.col("member_id")).alias("a"),
-        _hub_node(F.concat(F.lit("b"), F.sha2(F.to_json("block"), 256))).alias("b"),
+        _hub_node(F.col("member_id")).alias("a"), _hub_node(F.concat(F.lit("b"), F.col("block"))).alias("b")
     )
 
 
-def link_edges(extract: DataFrame, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_FILLED) -> DataFrame:
+def link_edges(extract: DataFrame, work: str, attrs=KEY_ATTRIBUTES, min_filled: int = MIN_FILLED) -> DataFrame:
     """Undirected edges ``(a, b)`` between loan nodes and hub nodes: every loan to
     its borrower key, and borrower keys to the blocks that link them."""
     attrs = list(attrs)
     rows = extract.select("id", *attrs).withColumn("member_id", member_key(*attrs))
     member_edges = rows.select(_id_node(F.col("id")).alias("a"), _hub_node(F.col("member_id")).alias("b"))
-    return member_edges.unionByName(block_edges(rows, attrs, min_filled)).distinct()
+    return member_edges.unionByName(block_edges(rows, work, attrs, min_filled)).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -181,7 +268,7 @@ def borrower_components(extract: DataFrame, work: str) -> DataFrame:
     pairs = rows.select("id", _hub_node(F.col("member_id")).alias("key")).distinct()
     multi = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
     id_edges = pairs.join(multi, "id").select(_id_node(F.col("id")).alias("a"), F.col("key").alias("b"))
-    graph = block_edges(rows, attrs).unionByName(id_edges).distinct()
+    graph = block_edges(rows, work, attrs).unionByName(id_edges).distinct()
     labels = connected_components(graph, work)
     keyed = pairs.join(labels.withColumnRenamed("node", "key"), "key", "left").select(
         "id", F.coalesce("label", "key").alias("component")

@@ -110,3 +110,18 @@ def test_components_of_random_graphs(spark, scratch):
                 parent[max(ra, rb)] = min(ra, rb)
         got = {r.node: r.label for r in connected_components(edges(pairs), tempfile.mkdtemp(dir=scratch)).collect()}
         assert got == {n: find(n) for n in parent}
+
+
+def test_rare_gaps_cost_little(spark, scratch):
+    # Made-up applicants: very many complete ones, and one for each missing attribute.
+    def applicant(i):
+        return {a: float(i) if a == "annual_inc" else f"{a} {i}" for a in KEY_ATTRIBUTES}
+
+    rows = [{"id": i, **applicant(i)} for i in range(2000)]
+    rows += [{"id": 3000 + i, **applicant(i), a: None} for i, a in enumerate(KEY_ATTRIBUTES)]
+    schema = "id bigint, " + ", ".join(f"{a} {'double' if a == 'annual_inc' else 'string'}" for a in KEY_ATTRIBUTES)
+    work = tempfile.mkdtemp(dir=scratch)
+    df = spark.createDataFrame([tuple(r[c] for c in ["id", *KEY_ATTRIBUTES]) for r in rows], schema)
+    out = {r.id: r.component_id for r in borrower_components(df, work).collect()}
+    assert out == {r["id"]: r["id"] % 3000 for r in rows}
+    assert spark.read.parquet(f"{work}/sides").count() < 100
