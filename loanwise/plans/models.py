@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loanwise.operators import models, scoring, versions
 from loanwise.operators.policy import STANDARD
+from loanwise.plans.context import JobContext
 from loanwise.plans.frames import LoanFrames
+from loanwise.plans.publish import publish_parquet
 from loanwise.sources.tables import read_extract
 
 MODEL_COLUMNS = (
@@ -32,4 +34,6 @@ def score_weight_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     points = scoring.with_points(frames.scoring_inputs, STANDARD).select(
         "member_id", "loan_status", *scoring.ALL_POINTS
     )
-    return models.fit_group_weights(points)
+    # The fit and its measurement read the points many times.
+    stored = publish_parquet(JobContext.from_session(spark, source_dir), points, "work/score_points")
+    return models.fit_group_weights(stored)

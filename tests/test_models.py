@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from loanwise.jobs import job
 from loanwise.operators import models
 from loanwise.plans.frames import LoanFrames
 from loanwise.operators import scoring
@@ -58,3 +59,11 @@ def test_default_risk_in_a_session_that_observed_a_query(spark):
     assert observed.get == {"rows": 200}
     scored, _ = models.default_risk(loans)
     assert scored.count() == 50
+
+
+def test_group_weights_are_fitted_on_stored_points(spark, monkeypatch, fresh_root):
+    # The fit reads its input many times, so the scoring joins must not be part of it.
+    monkeypatch.setattr(models, "fit_group_weights", lambda points: points)
+    points = job("score_weight_fit")(spark, data_dir("sf0.001"))
+    assert points.count() > 0
+    assert "Join" not in points._jdf.queryExecution().optimizedPlan().toString()
