@@ -1,5 +1,7 @@
 """Quarantine laws and skew handling."""
 
+from collections import Counter
+
 from loanwise.operators import quality
 from loanwise.plans.frames import LoanFrames
 from loanwise.sources.tables import read_extract
@@ -57,3 +59,22 @@ def test_row_conflicts_count_null_as_value(spark):
     )
     got = {r.member_id: (r.rows, r.differing_columns) for r in quality.row_conflicts(df, ["a", "b"]).collect()}
     assert got == {"m": (2, ["b"]), "n": (2, [])}
+
+
+def test_only_rows_that_may_be_listed_are_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("'k' || id % 15000 AS member_id", "id % 3 AS n")
+    listed = spark.range(0, 15_000, 50).selectExpr("'k' || id AS member_id")
+    possible, others = quality.split_by_keys(rows, listed)
+    assert possible.count() + others.count() == 20_000
+    assert possible.count() < 1_000
+    assert others.join(listed, "member_id").count() == 0
+    keys = {r.member_id for r in listed.collect()}
+    kept = Counter(r for r in rows.collect() if r.member_id not in keys)
+    assert Counter(quality.exclude_keys(rows, listed).collect()) == kept
+    assert quality.exclude_keys(rows, listed.where("false")).count() == 20_000
+
+
+def test_repeats_are_removed_among_rows_of_repeated_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), ("c", None), ("c", None)], "member_id string, n int")
+    repeated = quality.key_counts(rows).where("rows > 1")
+    assert sorted(quality.distinct_rows(rows, repeated).collect(), key=repr) == sorted(rows.distinct().collect(), key=repr)
