@@ -110,6 +110,7 @@ def bad_members_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the duplicate-key lists and their union; return the union."""
     ctx = _ctx(spark, source_dir)
     frames = _frames(spark, source_dir, ctx)
+    pipeline.store_loans(ctx, frames)
     return pipeline.write_bad_zone(ctx, frames)
 
 
@@ -235,6 +236,7 @@ def customer_loan_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     table; return the snapshot."""
     ctx = _ctx(spark, source_dir)
     frames = _frames(spark, source_dir, ctx)
+    pipeline.store_loans(ctx, frames)
     pipeline.write_cleaned_zone(ctx, frames)
     pipeline.publish_overview(ctx)
     return spark.table(ctx.table(S.OVERVIEW_TABLE))
@@ -244,6 +246,7 @@ def catalog_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the cleaned and quarantined tables; return each table's row count."""
     ctx = _ctx(spark, source_dir)
     frames = _frames(spark, source_dir, ctx)
+    pipeline.store_loans(ctx, frames)
     pipeline.write_cleaned_zone(ctx, frames)
     pipeline.write_bad_zone(ctx, frames)
     pipeline.write_final_zone(ctx, frames)
