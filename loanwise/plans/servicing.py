@@ -14,6 +14,7 @@ from loanwise.operators import history, scoring, servicing, versions
 from loanwise.operators.policy import STANDARD
 from loanwise.plans.context import JobContext
 from loanwise.plans.frames import LoanFrames
+from loanwise.plans.pipeline import store_loans
 from loanwise.plans.publish import publish_dual, publish_parquet
 from loanwise.sources.tables import read_extract, read_status_updates
 
@@ -104,18 +105,14 @@ def repayment_snapshot_upsert(spark: SparkSession, source_dir: str) -> DataFrame
 def _rescored(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     ctx = JobContext.from_session(spark, source_dir)
     frames = LoanFrames(read_extract(spark, source_dir), ctx.as_of)
-    old = frames.scores(STANDARD)
+    store_loans(ctx, frames)
     loans, repayments = _published(ctx, frames)
+    old = frames.scores(STANDARD)
     updates = read_status_updates(spark, source_dir)
-    merged_loans = merge_loan_status(ctx, loans, updates).drop("status_updated_ts")
-    merged_repayments = merge_repayment_figures(ctx, repayments, updates).drop("updated_ts")
-    pairs = scoring.loan_payment_pairs(
-        merged_repayments, merged_loans, frames.bad_members, heavy=frames.heavy_members
-    )
-    inputs = scoring.scoring_inputs(
-        pairs, frames.record_details_final, frames.delinquencies_final, frames.customers_final
-    )
-    return old, scoring.score_members(inputs, STANDARD)
+    merged_loans = merge_loan_status(ctx, loans, updates)
+    merged_repayments = merge_repayment_figures(ctx, repayments, updates)
+    inputs = scoring.single_row_inputs(frames.keyed, merged_repayments, frames.bad_members, heavy=frames.heavy_members)
+    return old, scoring.score_members(servicing.with_merged_status(inputs, merged_loans), STANDARD)
 
 
 def rescore_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -136,3 +136,14 @@ def test_data_quality_per_servicer(spark):
     assert got["svc-a"] == (3, 3, 1 / 3, 1 / 3, 0.0, 0.0)
     assert got["svc-b"] == (3, 2, 0.0, 0.0, 1 / 3, 1.0)
     assert servicing.servicer_data_quality(_updates(spark).limit(0)).count() == 0
+
+
+def test_merged_statuses_reach_every_row_of_a_loan(spark):
+    # Made-up loans; one has two borrowers.
+    loans = spark.createDataFrame(
+        [(10, "a", "Issued"), (10, "b", "Issued"), (99, "c", "Issued")], "loan_id bigint, member_id string, loan_status string"
+    )
+    merged = servicing.merge_status(loans, versions.latest_status(_updates(spark)))
+    got = servicing.with_merged_status(loans, merged).select(loans.columns).collect()
+    assert sorted(got) == sorted(merged.select(loans.columns).collect())
+    assert {r.loan_status for r in got if r.loan_id == 10} != {"Issued"}
