@@ -13,7 +13,7 @@ from loanwise import schemas as S
 from loanwise.operators import history, scoring, servicing, versions
 from loanwise.operators.policy import STANDARD
 from loanwise.plans.context import JobContext
-from loanwise.plans.frames import LoanFrames
+from loanwise.plans.frames import LoanFrames, use_stored
 from loanwise.plans.pipeline import store_loans
 from loanwise.plans.publish import publish_dual, publish_parquet
 from loanwise.sources.tables import read_extract, read_status_updates
@@ -107,6 +107,7 @@ def _rescored(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFram
     frames = LoanFrames(read_extract(spark, source_dir), ctx.as_of)
     store_loans(ctx, frames)
     loans, repayments = _published(ctx, frames)
+    use_stored(frames, "repayments_clean", repayments)
     old = frames.scores(STANDARD)
     updates = read_status_updates(spark, source_dir)
     merged_loans = merge_loan_status(ctx, loans, updates)
