@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwise.operators import deliveries as merge
-from loanwise.operators import servicing, versions
+from loanwise.operators import quality, scoring, servicing, versions
 from loanwise.plans.context import JobContext
-from loanwise.plans.frames import JOB_COLUMNS, LoanFrames
+from loanwise.plans.frames import JOB_COLUMNS, LoanFrames, use_stored
 from loanwise.plans.publish import publish_parquet
 from loanwise.sources import delivered_csv
 from loanwise.sources.tables import read_extract, read_extract_lines, read_followup_lines
@@ -57,9 +57,18 @@ def delivered_lines_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     delivered = versions.latest_by(lines.where("reason is null"), "id", order, JOB_COLUMNS).select(*JOB_COLUMNS)
     current = versions.extract_latest_version(read_extract(spark, source_dir), JOB_COLUMNS)
     before = publish_parquet(ctx, current, "deliveries/loans_before")
-    merged = before.join(delivered.select("id"), "id", "left_anti").unionByName(delivered)
+    replaced = lines.where("reason is null").select("id").distinct()
+    merged = quality.exclude_keys(before, replaced, "id").unionByName(delivered)
     after = publish_parquet(ctx, merged, "deliveries/loans_after")
-    return servicing.grade_moves(*[LoanFrames(loans, ctx.as_of).loan_scores for loans in (before, after)])
+    return servicing.grade_moves(*[_scores_of_versions(ctx, loans, side) for loans, side in ((before, "before"), (after, "after"))])
+
+
+def _scores_of_versions(ctx: JobContext, loans: DataFrame, side: str) -> DataFrame:
+    """Scores of ``loans`` that have one row for each id, so that every row pairs with its own repayment."""
+    frames = LoanFrames(loans, ctx.as_of)
+    use_stored(frames, "repeated_members", publish_parquet(ctx, frames.repeated_members, f"deliveries/repeated_members_{side}"))
+    use_stored(frames, "scoring_inputs", scoring.own_row_inputs(frames.exclude_bad(frames.keyed)))
+    return frames.loan_scores
 
 
 def extract_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
