@@ -42,9 +42,14 @@ def _expected(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*PAIR, "a").agg(F.sum("rows").alias("rows"), best.alias("most"))
 
 
+def _digest(text: Column) -> Column:
+    """128 bits of a text as two numbers, so that Spark counts and compares them without sorting."""
+    return F.when(text.isNotNull(), F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y")))
+
+
 def pair_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many rows have which two values, as digests, for each two of ``columns``."""
-    return _value_counts(table, list(combinations(columns, 2)), lambda text: F.unhex(F.md5(text.cast("binary"))))
+    return _value_counts(table, list(combinations(columns, 2)), _digest)
 
 
 def column_dependencies(once: DataFrame) -> DataFrame:
@@ -53,12 +58,14 @@ def column_dependencies(once: DataFrame) -> DataFrame:
     turned = once.select(F.col("dependent").alias("determinant"), F.col("determinant").alias("dependent"),
                          F.col("b").alias("a"), F.col("a").alias("b"), "rows")
     counts = once.unionByName(turned)
-    expected = _expected(counts)
+    expected = counts.groupBy(*PAIR, "a").agg(
+        F.sum("rows").alias("rows"), F.max("rows").alias("most"), F.min("b.x").alias("x"), F.min("b.y").alias("y")
+    )
     rules = expected.where("rows > 1").groupBy(*PAIR).agg(
-        F.sum("rows").alias("loans"), F.sum(F.col("rows") + F.col("most.less")).alias("exceptions")
+        F.sum("rows").alias("loans"), F.sum(F.col("rows") - F.col("most")).alias("exceptions")
     )
     # Rows of a dependent value, less those whose determining value occurs once.
-    single = expected.where("rows = 1").select(*PAIR, F.col("most.b").alias("b"), F.lit(-1).cast("long").alias("rows"))
+    single = expected.where("rows = 1").select(*PAIR, F.struct("x", "y").alias("b"), F.lit(-1).cast("long").alias("rows"))
     answers = counts.select(*PAIR, "b", "rows").unionByName(single).groupBy(*PAIR, "b").agg(F.sum("rows").alias("rows"))
     fixed = answers.groupBy(*PAIR).agg(F.max("rows").alias("fixed"))
     missed: Column = F.col("loans") - F.col("fixed")
